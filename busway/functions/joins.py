@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +26,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The side is persisted and counted first, so the decision rests on its real
-    size; a larger side is returned unmarked and the join shuffles instead.
+    The side is counted first (stopping after ``max_rows + 1`` rows), so the
+    decision rests on its real size; a larger side is returned unmarked and the
+    join shuffles instead.  Callers pass sides that are materialised already
+    (checkpointed stages or small input tables), so the count is cheap.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

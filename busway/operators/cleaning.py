@@ -54,24 +54,35 @@ def quarantined_pings(pings: DataFrame) -> DataFrame:
     return pings.withColumn("reason", bad_position()).where(F.col("reason").isNotNull())
 
 
+PING_ORDER = ["captured_ts", "lat", "lon"]
+
+
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One row per (vehicle_id, ts): earliest captured_ts, then lowest lat, then lowest lon.
 
     Written as a min over a struct so the choice is pre-aggregated on the map
-    side before the shuffle by (vehicle_id, ts).
+    side before the shuffle by (vehicle_id, ts); any split of the rows into
+    batches keeps the same row.
     """
-    keep = F.min(F.struct("captured_ts", "lat", "lon", "date", "service", "speed_kmh", "place_type"))
+    keep = F.min(F.struct(*PING_ORDER, "date", "service", "speed_kmh", "place_type"))
     return (pings.groupBy("vehicle_id", "ts").agg(keep.alias("k"))
                  .select("vehicle_id", "ts", "k.captured_ts", "k.date", "k.service", "k.lat", "k.lon",
                          "k.speed_kmh", "k.place_type"))
 
 
+def valid_pings(pings: DataFrame) -> DataFrame:
+    """Raw pings with a usable position and key."""
+    return pings.where(bad_position().isNull() & F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull())
+
+
 def clean_pings(pings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Valid, deduplicated pings with alias-mapped service and UTM metres."""
-    valid = pings.where(bad_position().isNull()
-                        & F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull())
-    d = dedupe_pings(valid)
-    d = remap_aliases(d, aliases, "service")
+    """Valid, deduplicated pings with alias-mapped service and UTM metres.
+
+    Aliases are mapped row by row before deduplication, so the kept row does not
+    depend on how the input is split (the streaming cleaner relies on this).
+    """
+    d = remap_aliases(valid_pings(pings), aliases, "service")
+    d = dedupe_pings(d)
     d = with_utm(d, "lon", "lat", "x_m", "y_m")
     return d.select(*PING_COLUMNS)
 
@@ -85,14 +96,20 @@ def direction_code(col: str = "direction"):
     return F.when(F.col(col).isNull(), F.lit(None)).when(F.col(col) == "V", F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+TRIP_ORDER = ["arrival_ts", "departure_ts"]
+
+
 def clean_recorded_trips(trips: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per journey_id (earliest arrival_ts, then lowest departure_ts), alias-mapped."""
-    keep = F.min(F.struct("arrival_ts", "departure_ts", "vehicle_id", "date", "declared_service",
-                          "service", "shape_id", "direction"))
-    d = (trips.where(F.col("journey_id").isNotNull())
-              .groupBy("journey_id").agg(keep.alias("k"))
-              .select("journey_id", "k.*"))
+    """One row per journey_id (earliest arrival_ts, then lowest departure_ts), alias-mapped.
+
+    Aliases and the integer direction are applied row by row first, so the
+    result is the same for any split of the input (see ``upsert_recorded_trips``).
+    """
+    d = trips.where(F.col("journey_id").isNotNull())
     d = remap_aliases(d, aliases, "service")
     d = remap_aliases(d, aliases, "declared_service")
-    d = d.withColumn("direction_id", direction_code())
-    return d.select(*TRIP_COLUMNS)
+    d = d.withColumn("direction_id", direction_code()).select(*TRIP_COLUMNS)
+    keep = F.min(F.struct(*TRIP_ORDER, "vehicle_id", "date", "declared_service", "service", "shape_id",
+                          "direction_id"))
+    return (d.groupBy("journey_id").agg(keep.alias("k"))
+             .select("journey_id", "k.*").select(*TRIP_COLUMNS))

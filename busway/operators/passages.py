@@ -59,9 +59,9 @@ def closest_passages(matched: DataFrame, targets: DataFrame, eligible: DataFrame
     cand = cand.join(el, keys + ["stop_id", "service", "direction_id"], "left_semi")
     best = (cand.groupBy(*keys, "journey_id", "stop_id")
                 .agg(F.min(F.struct(F.col("dist_m").alias("distance_m"), "ts", "service", "direction_id",
-                                    "vehicle_id", "date", "ping_service")).alias("b")))
+                                    "vehicle_id", "date", "ping_service", "trip_date")).alias("b")))
     return best.select(*keys, "journey_id", "stop_id", "b.service", "b.direction_id", "b.vehicle_id", "b.ts",
-                       "b.date", F.hour("b.ts").alias("hour"), "b.distance_m", "b.ping_service")
+                       "b.date", F.hour("b.ts").alias("hour"), "b.distance_m", "b.ping_service", "b.trip_date")
 
 
 def study_days(clean_trips: DataFrame) -> int:

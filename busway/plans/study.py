@@ -7,30 +7,52 @@ covers all corridors, stops and days at once.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busway.operators import cleaning, coach, corridor, feed, geometry, passages, planned, reports, speed
+from busway.session import ensure_checkpoint_dir
+from busway.sources.store import store_once
 from busway.sources.tables import Tables
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Stages of a corridor study over the tables of ``data_dir``.
+
+    Network-level stages (timetable lines, shapes, corridor axes and stops) are
+    small and feed many later joins, so each is written once as a Parquet table
+    under ``stage_dir`` and read back.  Stored stages cut the lineage (so plans
+    stay small), survive lost executors, give the planner exact sizes, and let a
+    stopped study resume: stages already stored with a success marker are read,
+    not recomputed.  ``stage_dir`` defaults to a fresh folder under the session's
+    checkpoint folder.
+    Observation-level stages (pings, trips, passages) stay lazy so each query
+    plans only the work behind it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
+        root = ensure_checkpoint_dir(spark).rstrip("/")
+        self.stage_dir = (stage_dir or f"{root}/busway-stages/{uuid.uuid4().hex}").rstrip("/")
+
+    def _keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Store a small shared stage as Parquet under ``stage_dir`` and read it back."""
+        return store_once(df, f"{self.stage_dir}/{name or uuid.uuid4().hex}")
 
     # ------------------------------------------------------------ inputs
     @cached_property
     def aliases(self) -> DataFrame:
-        return self.t.alias_map
+        return self._keep(self.t.alias_map, "aliases")
 
     @cached_property
     def trips(self) -> DataFrame:
         """Timetable trips with the alias-mapped service code."""
-        return feed.trip_service(self.t.trips, self.aliases)
+        return self._keep(feed.trip_service(self.t.trips, self.aliases), "trips")
 
     @cached_property
     def stop_times(self) -> DataFrame:
@@ -38,11 +60,11 @@ class Study:
 
     @cached_property
     def mun_stops(self) -> DataFrame:
-        return feed.municipal_stops(self.t.stops)
+        return self._keep(feed.municipal_stops(self.t.stops), "mun_stops")
 
     @cached_property
     def boarding(self) -> DataFrame:
-        return feed.boarding_stops(self.t.stops)
+        return self._keep(feed.boarding_stops(self.t.stops), "boarding")
 
     @cached_property
     def mun_boarding(self) -> DataFrame:
@@ -68,7 +90,7 @@ class Study:
     # ------------------------------------------------------------ timetable
     @cached_property
     def stop_lines(self) -> DataFrame:
-        return feed.stopping_lines(self.t.trips, self.stop_times, self.aliases)
+        return self._keep(feed.stopping_lines(self.t.trips, self.stop_times, self.aliases), "stop_lines")
 
     @cached_property
     def stop_lines_mun(self) -> DataFrame:
@@ -76,17 +98,17 @@ class Study:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return feed.label_shapes(self.t.trips, self.aliases)
+        return self._keep(feed.label_shapes(self.t.trips, self.aliases), "labels")
 
     # ------------------------------------------------------------ geometry
     @cached_property
     def shape_edges(self) -> DataFrame:
-        return geometry.shape_edges(self.t.shapes)
+        return self._keep(geometry.shape_edges(self.t.shapes), "shape_edges")
 
     @cached_property
     def labelled_edges(self) -> DataFrame:
-        return self.shape_edges.join(self.labels.select("shape_id", "mode", "service", "direction_id"),
-                                     ["shape_id", "mode"])
+        return self._keep(self.shape_edges.join(self.labels.select("shape_id", "mode", "service", "direction_id"),
+                                     ["shape_id", "mode"]), "labelled_edges")
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -98,13 +120,15 @@ class Study:
 
     @cached_property
     def base(self) -> DataFrame:
-        return geometry.base_shape(self.corridors, self.trips)
+        return self._keep(geometry.base_shape(self.corridors, self.trips), "base")
 
     @cached_property
     def _cut(self):
-        base_samples = self.samples.join(self.base.select("shape_id").distinct(), "shape_id", "left_semi")
-        base_edges = self.shape_edges.join(self.base.select("shape_id").distinct(), "shape_id", "left_semi")
-        return geometry.cut_corridors(self.corridors, self.base, base_edges, base_samples)
+        base_edges = (self.shape_edges.where(F.col("mode") == feed.MUNICIPAL)
+                      .join(self.base.select("shape_id").distinct(), "shape_id", "left_semi"))
+        base_samples = geometry.sample_lines(base_edges, ["shape_id", "mode"])
+        axes, axis_edges = geometry.cut_corridors(self.corridors, self.base, base_edges, base_samples)
+        return self._keep(axes, "axes"), self._keep(axis_edges, "axis_edges")
 
     @property
     def axes(self) -> DataFrame:
@@ -116,52 +140,57 @@ class Study:
 
     @cached_property
     def dense(self) -> DataFrame:
-        return geometry.densify_lines(self.axis_edges)
+        return self._keep(geometry.densify_lines(self.axis_edges), "dense")
 
     @cached_property
     def extent(self) -> DataFrame:
-        return geometry.corridor_extent(self.axis_edges)
+        return self._keep(geometry.corridor_extent(self.axis_edges), "extent")
 
     # ------------------------------------------------------------ corridor stops
     @cached_property
     def near(self) -> DataFrame:
-        return corridor.stops_near_axis(self.mun_boarding, self.axis_edges)
+        return self._keep(corridor.stops_near_axis(self.mun_boarding, self.axis_edges), "near")
 
     @cached_property
     def refined(self) -> DataFrame:
-        return corridor.refine_stops(self.near, self.corridors, self.trips, self.stop_times)
+        return self._keep(corridor.refine_stops(self.near, self.corridors, self.trips, self.stop_times), "refined")
 
     @cached_property
     def cover(self) -> DataFrame:
-        return corridor.covering_lines(self.refined, self.stop_lines_mun)
+        return self._keep(corridor.covering_lines(self.refined, self.stop_lines_mun), "cover")
 
     @cached_property
     def covered(self) -> DataFrame:
-        return corridor.covered_stops(self.refined, self.cover, self.trips, self.stop_times, self.mun_stops)
+        return self._keep(corridor.covered_stops(self.refined, self.cover, self.trips, self.stop_times, self.mun_stops), "covered")
 
     @cached_property
     def seq_stops(self) -> DataFrame:
-        return corridor.sequence_stops(self.covered, self.dense, self.mun_stops)
+        return self._keep(corridor.sequence_stops(self.covered, self.dense, self.mun_stops), "seq_stops")
 
     @cached_property
     def passing(self) -> DataFrame:
-        return corridor.passing_lines(self.seq_stops, self.near, self.corridors, self.labelled_edges,
-                                      self.stop_lines_mun)
+        return self._keep(corridor.passing_lines(self.seq_stops, self.near, self.corridors, self.labelled_edges,
+                                      self.stop_lines_mun), "passing")
 
     @cached_property
     def corridor_lines(self) -> DataFrame:
-        return corridor.corridor_passing_lines(self.seq_stops, self.near, self.labelled_edges)
+        return self._keep(corridor.corridor_passing_lines(self.seq_stops, self.near, self.labelled_edges), "corridor_lines")
 
     # ------------------------------------------------------------ observed
     @cached_property
     def matched(self) -> DataFrame:
         return passages.match_pings_to_trips(self.pings, self.recorded)
 
+    def stop_passages_for(self, trips: DataFrame) -> DataFrame:
+        """Closest ping per (trip of ``trips``, stop its line calls at)."""
+        targets = self.mun_stops.join(self.stop_lines_mun.select("stop_id").distinct(), "stop_id", "left_semi")
+        matched = passages.match_pings_to_trips(self.pings, trips)
+        return passages.closest_passages(matched, targets, self.stop_lines_mun)
+
     @cached_property
     def stop_passages(self) -> DataFrame:
         """Closest ping per (recorded trip, stop its line calls at)."""
-        targets = self.mun_stops.join(self.stop_lines_mun.select("stop_id").distinct(), "stop_id", "left_semi")
-        return passages.closest_passages(self.matched, targets, self.stop_lines_mun)
+        return self.stop_passages_for(self.recorded)
 
     @cached_property
     def passing_passages(self) -> DataFrame:
@@ -188,8 +217,8 @@ class Study:
     # ------------------------------------------------------------ planned
     @cached_property
     def arrivals(self) -> DataFrame:
-        return feed.planned_arrivals(self.t.trips, self.stop_times, self.t.frequencies, self.t.calendar,
-                                     self.aliases)
+        return self._keep(feed.planned_arrivals(self.t.trips, self.stop_times, self.t.frequencies, self.t.calendar,
+                                     self.aliases), "arrivals")
 
     @cached_property
     def planned_stopping(self) -> DataFrame:
@@ -197,7 +226,7 @@ class Study:
 
     @cached_property
     def borrowed(self) -> DataFrame:
-        return planned.borrow_schedule(self.seq_stops, self.near, self.shape_edges, self.trips, self.stop_times)
+        return self._keep(planned.borrow_schedule(self.seq_stops, self.near, self.shape_edges, self.trips, self.stop_times), "borrowed")
 
     @cached_property
     def planned_pass(self) -> DataFrame:
@@ -265,17 +294,17 @@ class Study:
     def speed_stops(self) -> DataFrame:
         """Corridor stops used to cut speed segments: those away from road tunnels."""
         kept = speed.drop_tunnel_stops(self.mun_boarding.select("stop_id", "x_m", "y_m"), self.t.roads)
-        return self.seq_stops.join(kept.select("stop_id"), "stop_id", "left_semi")
+        return self._keep(self.seq_stops.join(kept.select("stop_id"), "stop_id", "left_semi"), "speed_stops")
 
     @cached_property
     def segments(self) -> DataFrame:
         feet = self.near.join(self.speed_stops.select("corridor_id", "stop_id"), ["corridor_id", "stop_id"],
                               "left_semi")
-        return speed.split_at_stops(self.axes, feet)
+        return self._keep(speed.split_at_stops(self.axes, feet), "segments")
 
     @cached_property
     def bounds(self) -> DataFrame:
-        return speed.segment_bounds(self.segments, self.axes)
+        return self._keep(speed.segment_bounds(self.segments, self.axes), "bounds")
 
     @cached_property
     def pieces(self) -> DataFrame:
@@ -318,15 +347,15 @@ class Study:
 
     @cached_property
     def dominant(self) -> DataFrame:
-        return feed.dominant_shapes(self.t.routes, self.t.trips, self.t.frequencies, self.t.calendar)
+        return self._keep(feed.dominant_shapes(self.t.routes, self.t.trips, self.t.frequencies, self.t.calendar), "dominant")
 
     @cached_property
     def representative(self) -> DataFrame:
-        return feed.representative_trips(self.dominant)
+        return self._keep(feed.representative_trips(self.dominant), "representative")
 
     @cached_property
     def terminals(self) -> DataFrame:
-        return feed.service_terminals(self.representative, self.stop_times, self.t.stops)
+        return self._keep(feed.service_terminals(self.representative, self.stop_times, self.t.stops), "terminals")
 
     @cached_property
     def zoned(self) -> DataFrame:
@@ -350,7 +379,7 @@ class Study:
 
     @cached_property
     def lengths(self) -> DataFrame:
-        return geometry.line_lengths(self.t.shapes)
+        return self._keep(geometry.line_lengths(self.t.shapes), "lengths")
 
     @cached_property
     def inferred_pings(self) -> DataFrame:
