@@ -101,7 +101,7 @@ def with_lonlat(df: DataFrame, x: str, y: str, lon_out: str, lat_out: str,
         tcol = F.col(prev)
         sigma = F.sinh(F.lit(_E) * F.atanh(F.lit(_E) * tcol / F.sqrt(F.lit(1.0) + tcol * tcol)))
         taup_i = tcol * F.sqrt(F.lit(1.0) + sigma * sigma) - sigma * F.sqrt(F.lit(1.0) + tcol * tcol)
-        step = ((F.col(tp) - taup_i) / (F.lit(1.0) + taup_i * taup_i)
+        step = ((F.col(tp) - taup_i) / F.sqrt(F.lit(1.0) + taup_i * taup_i)
                 * (F.lit(1.0) + F.lit(1 - _E2) * tcol * tcol)
                 / (F.lit(1 - _E2) * F.sqrt(F.lit(1.0) + tcol * tcol)))
         df = df.withColumn(tau, tcol + step)

@@ -176,7 +176,7 @@ def expand_headways(stop_times: DataFrame, frequencies: DataFrame, include_end:
                .agg(F.min(F.struct("stop_sequence", "arrival_secs")).alias("f"))
                .select("trip_id", "mode", F.col("f.arrival_secs").alias("first_secs")))
     deps = template_departures(frequencies, include_end)
-    templates = deps.select("trip_id", "mode").distinct()
+    templates = frequencies.select("trip_id", "mode").distinct()
     st = st.join(first, ["trip_id", "mode"])
     timed = (st.join(templates, ["trip_id", "mode"], "left_anti")
                .withColumn("departure_secs", F.col("first_secs")))
