@@ -1,3 +1,3 @@
 -- Planned arrivals per feed, stop and hour of day.
 -- Reference query in DuckDB SQL over the input tables registered as views under their names.
-WITH svc AS (SELECT DISTINCT service_id, mode FROM calendar WHERE monday = 1 AND tuesday = 1), tr AS (SELECT t.* FROM trips t JOIN svc ON svc.service_id = t.service_id AND svc.mode = t.mode WHERE NOT (t.mode = 'municipal' AND contains(t.service_id, 'DESAT'))), st AS (SELECT s.trip_id, s.mode, s.stop_id, s.stop_sequence, CASE WHEN regexp_full_match(trim(s.arrival_time), '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN CAST(split_part(trim(s.arrival_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(s.arrival_time), ':', 2) AS INTEGER) * 60 + CAST(split_part(trim(s.arrival_time), ':', 3) AS INTEGER) END AS arr FROM stop_times s JOIN tr ON tr.trip_id = s.trip_id AND tr.mode = s.mode), fst AS (SELECT trip_id, mode, arg_min(arr, stop_sequence) AS first_arr FROM st GROUP BY trip_id, mode), fr AS (SELECT f.trip_id, f.mode, CASE WHEN regexp_full_match(trim(f.start_time), '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN CAST(split_part(trim(f.start_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(f.start_time), ':', 2) AS INTEGER) * 60 + CAST(split_part(trim(f.start_time), ':', 3) AS INTEGER) END AS s, CASE WHEN regexp_full_match(trim(f.end_time), '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN CAST(split_part(trim(f.end_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(f.end_time), ':', 2) AS INTEGER) * 60 + CAST(split_part(trim(f.end_time), ':', 3) AS INTEGER) END AS e, f.headway_secs FROM frequencies f JOIN tr ON tr.trip_id = f.trip_id AND tr.mode = f.mode), tmpl AS (SELECT DISTINCT trip_id, mode FROM fr), deps AS (SELECT DISTINCT trip_id, mode, unnest(generate_series(s, e - 1, headway_secs)) AS dep FROM fr WHERE headway_secs > 0 AND e - 1 >= s), arrivals AS (SELECT st.trip_id, st.mode, st.stop_id, st.arr AS a FROM st ANTI JOIN tmpl ON tmpl.trip_id = st.trip_id AND tmpl.mode = st.mode UNION ALL SELECT st.trip_id, st.mode, st.stop_id, d.dep + st.arr - f.first_arr AS a FROM st JOIN fst f ON f.trip_id = st.trip_id AND f.mode = st.mode JOIN deps d ON d.trip_id = st.trip_id AND d.mode = st.mode) SELECT mode, stop_id, CAST((a % 86400) // 3600 AS INTEGER) AS hour, count(*) AS planned FROM arrivals WHERE a IS NOT NULL GROUP BY mode, stop_id, hour
+WITH svc AS (SELECT DISTINCT service_id, mode FROM calendar WHERE monday = 1 AND tuesday = 1), tr AS (SELECT t.* FROM trips t JOIN svc ON svc.service_id = t.service_id AND svc.mode = t.mode WHERE NOT (t.mode = 'municipal' AND contains(t.service_id, 'DESAT'))), st AS (SELECT s.trip_id, s.mode, s.stop_id, s.stop_sequence, CASE WHEN regexp_full_match(trim(s.arrival_time), '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN CAST(split_part(trim(s.arrival_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(s.arrival_time), ':', 2) AS INTEGER) * 60 + CAST(split_part(trim(s.arrival_time), ':', 3) AS INTEGER) END AS arr FROM stop_times s JOIN tr ON tr.trip_id = s.trip_id AND tr.mode = s.mode), fst AS (SELECT trip_id, mode, arg_min_null(arr, stop_sequence) AS first_arr FROM st GROUP BY trip_id, mode), fr AS (SELECT f.trip_id, f.mode, CASE WHEN regexp_full_match(trim(f.start_time), '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN CAST(split_part(trim(f.start_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(f.start_time), ':', 2) AS INTEGER) * 60 + CAST(split_part(trim(f.start_time), ':', 3) AS INTEGER) END AS s, CASE WHEN regexp_full_match(trim(f.end_time), '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN CAST(split_part(trim(f.end_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(f.end_time), ':', 2) AS INTEGER) * 60 + CAST(split_part(trim(f.end_time), ':', 3) AS INTEGER) END AS e, f.headway_secs FROM frequencies f JOIN tr ON tr.trip_id = f.trip_id AND tr.mode = f.mode), tmpl AS (SELECT DISTINCT trip_id, mode FROM fr), deps AS (SELECT DISTINCT trip_id, mode, unnest(generate_series(s, e - 1, headway_secs)) AS dep FROM fr WHERE headway_secs > 0 AND e - 1 >= s), arrivals AS (SELECT st.trip_id, st.mode, st.stop_id, st.arr AS a FROM st ANTI JOIN tmpl ON tmpl.trip_id = st.trip_id AND tmpl.mode = st.mode UNION ALL SELECT st.trip_id, st.mode, st.stop_id, d.dep + st.arr - f.first_arr AS a FROM st JOIN fst f ON f.trip_id = st.trip_id AND f.mode = st.mode JOIN deps d ON d.trip_id = st.trip_id AND d.mode = st.mode) SELECT mode, stop_id, CAST((a % 86400) // 3600 AS INTEGER) AS hour, count(*) AS planned FROM arrivals WHERE a IS NOT NULL GROUP BY mode, stop_id, hour
