@@ -169,7 +169,8 @@ def worst_hour(corr_speeds: DataFrame) -> DataFrame:
 
 
 def worst_hour_segments(seg_speeds: DataFrame, worst: DataFrame) -> DataFrame:
-    return seg_speeds.join(worst.select("corridor_id", "hour"), ["corridor_id", "hour"], "left_semi")
+    return (seg_speeds.join(worst.select("corridor_id", "hour"), ["corridor_id", "hour"], "left_semi")
+                      .select("corridor_id", "segment_id", "hour", "speed_kmh", "samples"))
 
 
 def speed_layer(segments: DataFrame, axis_edges: DataFrame, worst: DataFrame, worst_segs: DataFrame,

@@ -91,6 +91,19 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.save(path)
+    mark_complete(df.sparkSession, path)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the success marker at the folder's root once a write has committed.
+
+    Dynamic partition overwrite commits partition by partition and leaves no
+    marker at the root, so it is added here; readers use it to tell a stored
+    table from one never written.
+    """
+    p, fs = _fs_path(spark, f"{path.rstrip('/')}/{SUCCESS_MARK}")
+    if not fs.exists(p):
+        fs.create(p, True).close()
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
