@@ -57,17 +57,21 @@ def quarantined_pings(pings: DataFrame) -> DataFrame:
 PING_ORDER = ["captured_ts", "lat", "lon"]
 
 
-def dedupe_pings(pings: DataFrame) -> DataFrame:
+PING_CARRIED = ("date", "service", "speed_kmh", "place_type")
+
+
+def dedupe_pings(pings: DataFrame, carried: tuple[str, ...] = PING_CARRIED) -> DataFrame:
     """One row per (vehicle_id, ts): earliest captured_ts, then lowest lat, then lowest lon.
 
     Written as a min over a struct so the choice is pre-aggregated on the map
     side before the shuffle by (vehicle_id, ts); any split of the rows into
-    batches keeps the same row.
+    batches keeps the same row.  ``carried`` lists the other columns kept, in
+    tie-break order; a prefix of the full list keeps the same winner's values,
+    so callers that need fewer columns let the scan skip the rest.
     """
-    keep = F.min(F.struct(*PING_ORDER, "date", "service", "speed_kmh", "place_type"))
+    keep = F.min(F.struct(*PING_ORDER, *carried))
     return (pings.groupBy("vehicle_id", "ts").agg(keep.alias("k"))
-                 .select("vehicle_id", "ts", "k.captured_ts", "k.date", "k.service", "k.lat", "k.lon",
-                         "k.speed_kmh", "k.place_type"))
+                 .select("vehicle_id", "ts", *[F.col(f"k.{c}").alias(c) for c in PING_ORDER + list(carried)]))
 
 
 def valid_pings(pings: DataFrame) -> DataFrame:
@@ -75,16 +79,18 @@ def valid_pings(pings: DataFrame) -> DataFrame:
     return pings.where(bad_position().isNull() & F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def clean_pings(pings: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_pings(pings: DataFrame, aliases: DataFrame, carried: tuple[str, ...] = PING_CARRIED) -> DataFrame:
     """Valid, deduplicated pings with alias-mapped service and UTM metres.
 
     Aliases are mapped row by row before deduplication, so the kept row does not
     depend on how the input is split (the streaming cleaner relies on this).
+    With a shorter ``carried`` (a prefix of the default) only those columns are
+    kept besides the key, time and position.
     """
     d = remap_aliases(valid_pings(pings), aliases, "service")
-    d = dedupe_pings(d)
+    d = dedupe_pings(d, carried)
     d = with_utm(d, "lon", "lat", "x_m", "y_m")
-    return d.select(*PING_COLUMNS)
+    return d.select(*[c for c in PING_COLUMNS if c in d.columns])
 
 
 TRIP_COLUMNS = ["journey_id", "vehicle_id", "date", "declared_service", "service", "shape_id",

@@ -50,13 +50,13 @@ def closest_passages(matched: DataFrame, targets: DataFrame, eligible: DataFrame
     service, direction_id, vehicle_id, ts, date, hour, distance_m, ping_service).
     """
     keys = list(keys)
-    tg = targets.select(*keys, "stop_id", F.col("x_m").alias("x1"), F.col("y_m").alias("y1"),
-                        F.col("x_m").alias("x2"), F.col("y_m").alias("y2"))
+    lines = eligible.select(*keys, "stop_id", "service", "direction_id").distinct()
+    tg = (targets.select(*keys, "stop_id", F.col("x_m").alias("x1"), F.col("y_m").alias("y1"),
+                         F.col("x_m").alias("x2"), F.col("y_m").alias("y2"))
+          .join(lines, keys + ["stop_id"]))
+    # Line and direction join with the grid cell, so a ping meets only stops of its own line nearby.
     cand = grid_join(matched.where(F.col("direction_id").isNotNull()), tg, radius, cell=radius,
-                     max_broadcast_rows=HOT_PATH_BROADCAST_ROWS)
-    el = bounded_broadcast(eligible.select(*keys, "stop_id", "service", "direction_id").distinct(),
-                           HOT_PATH_BROADCAST_ROWS)
-    cand = cand.join(el, keys + ["stop_id", "service", "direction_id"], "left_semi")
+                     keys=["service", "direction_id"], max_broadcast_rows=HOT_PATH_BROADCAST_ROWS)
     best = (cand.groupBy(*keys, "journey_id", "stop_id")
                 .agg(F.min(F.struct(F.col("dist_m").alias("distance_m"), "ts", "service", "direction_id",
                                     "vehicle_id", "date", "ping_service", "trip_date")).alias("b")))

@@ -266,14 +266,14 @@ def match_pings_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def pings_near_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ping and municipal boarding stop pairs within 500 m."""
     s = _study(spark, data_dir)
-    return passages.pings_near_stops(s.pings, s.mun_boarding)
+    return passages.pings_near_stops(s.track_pings, s.mun_boarding)
 
 
 def scan_pings_near(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned pings of municipal services within 500 m of a corridor axis."""
     s = _study(spark, data_dir)
     services = s.t.routes.where(F.col("mode") == feed.MUNICIPAL).select(F.col("route_short_name").alias("service"))
-    p = s.pings.join(services.distinct(), "service", "left_semi").select("vehicle_id", "ts", "service", "x_m", "y_m")
+    p = s.track_pings.join(services.distinct(), "service", "left_semi").select("vehicle_id", "ts", "service", "x_m", "y_m")
     pairs = grid_join(p, s.axis_edges, 500.0, cell=500.0)
     best = pairs.groupBy("corridor_id", "vehicle_id", "ts", "service").agg(F.min("dist_m").alias("distance_m"))
     return best.select("corridor_id", "vehicle_id", "ts", "service", "distance_m")
@@ -515,7 +515,7 @@ def corridor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned pings within 30 m of an axis with their metre marker."""
     s = _study(spark, data_dir)
-    return speed.locate_pings(s.pings, s.axis_edges, s.axes)
+    return speed.locate_pings(s.track_pings, s.axis_edges, s.axes)
 
 
 def drop_tunnel_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,14 @@ class Study:
     # ------------------------------------------------------------ cleaning
     @cached_property
     def pings(self) -> DataFrame:
+        """Cleaned pings with every column."""
         return cleaning.clean_pings(self.t.pings, self.aliases)
 
+    @cached_property
+    def track_pings(self) -> DataFrame:
+        """Cleaned pings with only what passages and speeds use (date and service besides position)."""
+        return cleaning.clean_pings(self.t.pings, self.aliases, carried=("date", "service"))
+
     @cached_property
     def recorded(self) -> DataFrame:
         return cleaning.clean_recorded_trips(self.t.recorded_trips, self.aliases)
@@ -179,12 +185,12 @@ class Study:
     # ------------------------------------------------------------ observed
     @cached_property
     def matched(self) -> DataFrame:
-        return passages.match_pings_to_trips(self.pings, self.recorded)
+        return passages.match_pings_to_trips(self.track_pings, self.recorded)
 
     def stop_passages_for(self, trips: DataFrame) -> DataFrame:
         """Closest ping per (trip of ``trips``, stop its line calls at)."""
         targets = self.mun_stops.join(self.stop_lines_mun.select("stop_id").distinct(), "stop_id", "left_semi")
-        matched = passages.match_pings_to_trips(self.pings, trips)
+        matched = passages.match_pings_to_trips(self.track_pings, trips)
         return passages.closest_passages(matched, targets, self.stop_lines_mun)
 
     @cached_property
