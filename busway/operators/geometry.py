@@ -97,13 +97,14 @@ def base_shape(corridors: DataFrame, trips_with_service: DataFrame, mode: str =
     return j.groupBy("corridor_id").agg(F.min("shape_id").alias("shape_id"))
 
 
-def cut_corridors(corridors: DataFrame, base: DataFrame, edges: DataFrame, samples: DataFrame,
-                  mode: str = "municipal") -> tuple[DataFrame, DataFrame]:
-    """Cut each corridor's axis from its base shape between two samples.
-
-    Returns ``(axes, axis_edges)``: one row per corridor with the cut positions,
-    length and ordered vertices, and the axis as an edge table whose positions
-    start at 0 at the first cut point.
+def axis_points(corridors: DataFrame, base: DataFrame, edges: DataFrame, samples: DataFrame,
+                mode: str = "municipal") -> DataFrame:
+    """Ordered vertices of each corridor's axis cut from its base shape between two samples.
+
+    One row per vertex: (corridor_id, shape_id, lo, hi, ord, pos, x_m, y_m), where
+    lo and hi are the cut positions on the base shape, ord orders the vertices
+    and pos is the distance from the first cut point.  The cut points are the
+    first and last vertices.
     """
     e = edges.where(F.col("mode") == mode).drop("mode")
     s = samples.where(F.col("mode") == mode).drop("mode")
@@ -140,6 +141,17 @@ def cut_corridors(corridors: DataFrame, base: DataFrame, edges: DataFrame, sampl
     last = c.select("corridor_id", F.lit(1e18).alias("ord"), (F.col("hi") - F.col("lo")).alias("pos"),
                     F.col("hi_x").alias("x_m"), F.col("hi_y").alias("y_m"))
     pts = first.unionByName(inner).unionByName(last)
+    info = c.select("corridor_id", "shape_id", "lo", "hi")
+    return pts.join(info, "corridor_id").select("corridor_id", "shape_id", "lo", "hi", "ord", "pos", "x_m", "y_m")
+
+
+def axes_from_points(pts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(axes, axis_edges)`` from :func:`axis_points`.
+
+    ``axes`` has one row per corridor with the cut positions, length and ordered
+    vertices; ``axis_edges`` is the axis as an edge table whose positions start
+    at 0 at the first cut point.
+    """
     w = Window.partitionBy("corridor_id").orderBy("ord")
     ax_edges = (pts.withColumn("x2", F.lead("x_m").over(w)).withColumn("y2", F.lead("y_m").over(w))
                    .withColumn("end_m", F.lead("pos").over(w)).withColumn("seq", F.row_number().over(w))
@@ -147,17 +159,22 @@ def cut_corridors(corridors: DataFrame, base: DataFrame, edges: DataFrame, sampl
                    .select("corridor_id", F.col("seq").cast("int").alias("seq"), F.col("x_m").alias("x1"),
                            F.col("y_m").alias("y1"), "x2", "y2", F.col("pos").alias("start_m"),
                            (F.col("end_m") - F.col("pos")).alias("length_m"), "end_m"))
-    vert_list = (pts.groupBy("corridor_id")
-                    .agg(F.array_sort(F.collect_list(F.struct("ord", "x_m", "y_m"))).alias("v"))
-                    .select("corridor_id", F.transform("v", lambda s: F.struct(s["x_m"].alias("x_m"),
-                                                                               s["y_m"].alias("y_m"))).alias("vertices")))
-    axes = (c.join(vert_list, "corridor_id")
-             .select("corridor_id", "shape_id", F.col("lo").alias("axis_start_m"), F.col("hi").alias("axis_end_m"),
-                     (F.col("hi") - F.col("lo")).alias("length_m"),
-                     F.floor(F.col("hi") - F.col("lo")).cast("long").alias("length_int"), "vertices"))
+    axes = (pts.groupBy("corridor_id", "shape_id", "lo", "hi")
+               .agg(F.array_sort(F.collect_list(F.struct("ord", "x_m", "y_m"))).alias("v"))
+               .select("corridor_id", "shape_id", F.col("lo").alias("axis_start_m"), F.col("hi").alias("axis_end_m"),
+                       (F.col("hi") - F.col("lo")).alias("length_m"),
+                       F.floor(F.col("hi") - F.col("lo")).cast("long").alias("length_int"),
+                       F.transform("v", lambda p: F.struct(p["x_m"].alias("x_m"), p["y_m"].alias("y_m")))
+                        .alias("vertices")))
     return axes, ax_edges
 
 
+def cut_corridors(corridors: DataFrame, base: DataFrame, edges: DataFrame, samples: DataFrame,
+                  mode: str = "municipal") -> tuple[DataFrame, DataFrame]:
+    """Cut each corridor's axis from its base shape between two samples: ``(axes, axis_edges)``."""
+    return axes_from_points(axis_points(corridors, base, edges, samples, mode))
+
+
 def densify_lines(axis_edges: DataFrame, max_m: float = DENSIFY_MAX_M) -> DataFrame:
     """Vertices of each axis with every edge split into ceil(l / max_m) equal parts."""
     parts = F.greatest(F.ceil(F.col("length_m") / max_m), F.lit(1)).cast("int")

@@ -133,7 +133,8 @@ class Study:
         base_edges = (self.shape_edges.where(F.col("mode") == feed.MUNICIPAL)
                       .join(self.base.select("shape_id").distinct(), "shape_id", "left_semi"))
         base_samples = geometry.sample_lines(base_edges, ["shape_id", "mode"])
-        axes, axis_edges = geometry.cut_corridors(self.corridors, self.base, base_edges, base_samples)
+        pts = self._keep(geometry.axis_points(self.corridors, self.base, base_edges, base_samples), "axis_points")
+        axes, axis_edges = geometry.axes_from_points(pts)
         return self._keep(axes, "axes"), self._keep(axis_edges, "axis_edges")
 
     @property
@@ -195,14 +196,15 @@ class Study:
 
     @cached_property
     def stop_passages(self) -> DataFrame:
-        """Closest ping per (recorded trip, stop its line calls at)."""
-        return self.stop_passages_for(self.recorded)
+        """Closest ping per (recorded trip, stop its line calls at), stored once per study."""
+        return self._keep(self.stop_passages_for(self.recorded), "stop_passages")
 
     @cached_property
     def passing_passages(self) -> DataFrame:
         """Closest ping per (corridor, stop, recorded trip of a passing line)."""
         targets = self.seq_stops.select("corridor_id", "stop_id", "x_m", "y_m")
-        return passages.closest_passages(self.matched, targets, self.passing, keys=["corridor_id"])
+        return self._keep(passages.closest_passages(self.matched, targets, self.passing, keys=["corridor_id"]),
+                          "passing_passages")
 
     @cached_property
     def observed_stopping(self) -> DataFrame:
@@ -365,7 +367,7 @@ class Study:
 
     @cached_property
     def zoned(self) -> DataFrame:
-        return coach.classify_zones(self.coach_pings, self.terminals)
+        return self._keep(coach.classify_zones(self.coach_pings, self.terminals), "zoned")
 
     @cached_property
     def zone_runs(self) -> DataFrame:
@@ -381,7 +383,7 @@ class Study:
 
     @cached_property
     def inferred_bounds(self) -> DataFrame:
-        return coach.trip_bounds(self.directed_runs, self.representative)
+        return self._keep(coach.trip_bounds(self.directed_runs, self.representative), "inferred_bounds")
 
     @cached_property
     def lengths(self) -> DataFrame:
@@ -393,12 +395,13 @@ class Study:
 
     @cached_property
     def trip_metrics(self) -> DataFrame:
-        return coach.trip_metrics(self.inferred_pings, self.lengths)
+        return self._keep(coach.trip_metrics(self.inferred_pings, self.lengths), "trip_metrics")
 
     @cached_property
     def kept_trip_pings(self) -> DataFrame:
         """Pings of trips with more than the minimum number of pings."""
-        return self.inferred_pings.join(self.trip_metrics.select("trip_id"), "trip_id", "left_semi")
+        return self._keep(self.inferred_pings.join(self.trip_metrics.select("trip_id"), "trip_id", "left_semi"),
+                          "kept_trip_pings")
 
     @cached_property
     def garage(self) -> DataFrame:
