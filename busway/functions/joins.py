@@ -72,6 +72,14 @@ def grid_join(points: DataFrame, segments: DataFrame, radius: float, cell: float
     return joined.where(F.col("dist_m") <= r)
 
 
+TIME_BUCKET = "__b"
+
+
+def time_bucket(ts: str = "ts", bucket_secs: int = 3600):
+    """Bucket number of a wall-clock timestamp: whole ``bucket_secs`` periods since 1970."""
+    return F.floor(epoch_secs(ts) / F.lit(bucket_secs))
+
+
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
                   ts: str = "ts", start: str = "departure_ts", end: str = "arrival_ts",
                   bucket_secs: int = 3600) -> DataFrame:
@@ -80,14 +88,14 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     Bounds are inclusive.  Intervals are exploded to the hour buckets they span
     and points carry their own bucket, so the equi-join key is (keys, bucket):
     each pair is produced once and no single task sees a key's whole history.
+    Points that already carry the bucket column (see ``clean_pings`` with
+    ``cluster_by_hour``) keep it, so a shuffle they had by (keys, bucket) is reused.
     """
-    b = F.lit(bucket_secs)
-    iv = intervals.withColumn("__b", F.explode(F.sequence(
-        F.floor(epoch_secs(start) / b), F.greatest(
-            F.floor(epoch_secs(start) / b), F.floor(epoch_secs(end) / b)))))
-    pts = points.withColumn("__b", F.floor(epoch_secs(ts) / b))
-    joined = pts.join(iv, list(keys) + ["__b"])
-    return joined.where((F.col(start) <= F.col(ts)) & (F.col(ts) <= F.col(end))).drop("__b")
+    iv = intervals.withColumn(TIME_BUCKET, F.explode(F.sequence(
+        time_bucket(start, bucket_secs), F.greatest(time_bucket(start, bucket_secs), time_bucket(end, bucket_secs)))))
+    pts = points if TIME_BUCKET in points.columns else points.withColumn(TIME_BUCKET, time_bucket(ts, bucket_secs))
+    joined = pts.join(iv, list(keys) + [TIME_BUCKET])
+    return joined.where((F.col(start) <= F.col(ts)) & (F.col(ts) <= F.col(end))).drop(TIME_BUCKET)
 
 
 def range_join_1d(left: DataFrame, right: DataFrame, keys: Sequence[str],

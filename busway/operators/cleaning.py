@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busway.functions.geo import with_utm
-from busway.functions.joins import bounded_broadcast
+from busway.functions.joins import TIME_BUCKET, bounded_broadcast, time_bucket
 
 ALIAS_BROADCAST_ROWS = 1_000_000
 
@@ -60,7 +60,8 @@ PING_ORDER = ["captured_ts", "lat", "lon"]
 PING_CARRIED = ("date", "service", "speed_kmh", "place_type")
 
 
-def dedupe_pings(pings: DataFrame, carried: tuple[str, ...] = PING_CARRIED) -> DataFrame:
+def dedupe_pings(pings: DataFrame, carried: tuple[str, ...] = PING_CARRIED,
+                 extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (vehicle_id, ts): earliest captured_ts, then lowest lat, then lowest lon.
 
     Written as a min over a struct so the choice is pre-aggregated on the map
@@ -70,8 +71,9 @@ def dedupe_pings(pings: DataFrame, carried: tuple[str, ...] = PING_CARRIED) -> D
     so callers that need fewer columns let the scan skip the rest.
     """
     keep = F.min(F.struct(*PING_ORDER, *carried))
-    return (pings.groupBy("vehicle_id", "ts").agg(keep.alias("k"))
-                 .select("vehicle_id", "ts", *[F.col(f"k.{c}").alias(c) for c in PING_ORDER + list(carried)]))
+    return (pings.groupBy("vehicle_id", *extra_keys, "ts").agg(keep.alias("k"))
+                 .select("vehicle_id", "ts", *[F.col(f"k.{c}").alias(c) for c in PING_ORDER + list(carried)],
+                         *extra_keys))
 
 
 def valid_pings(pings: DataFrame) -> DataFrame:
@@ -79,18 +81,28 @@ def valid_pings(pings: DataFrame) -> DataFrame:
     return pings.where(bad_position().isNull() & F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def clean_pings(pings: DataFrame, aliases: DataFrame, carried: tuple[str, ...] = PING_CARRIED) -> DataFrame:
+def clean_pings(pings: DataFrame, aliases: DataFrame, carried: tuple[str, ...] = PING_CARRIED,
+                cluster_by_hour: bool = False) -> DataFrame:
     """Valid, deduplicated pings with alias-mapped service and UTM metres.
 
     Aliases are mapped row by row before deduplication, so the kept row does not
     depend on how the input is split (the streaming cleaner relies on this).
     With a shorter ``carried`` (a prefix of the default) only those columns are
     kept besides the key, time and position.
+
+    With ``cluster_by_hour`` the pings are shuffled once by (vehicle_id, hour
+    bucket of ts) and keep the bucket column: the deduplication (the bucket is a
+    function of ts) and a later interval join on (vehicle_id, bucket) both use
+    that one shuffle instead of one each.
     """
     d = remap_aliases(valid_pings(pings), aliases, "service")
-    d = dedupe_pings(d, carried)
+    extra: tuple[str, ...] = ()
+    if cluster_by_hour:
+        d = d.withColumn(TIME_BUCKET, time_bucket("ts")).repartition("vehicle_id", TIME_BUCKET)
+        extra = (TIME_BUCKET,)
+    d = dedupe_pings(d, carried, extra)
     d = with_utm(d, "lon", "lat", "x_m", "y_m")
-    return d.select(*[c for c in PING_COLUMNS if c in d.columns])
+    return d.select(*[c for c in PING_COLUMNS if c in d.columns], *extra)
 
 
 TRIP_COLUMNS = ["journey_id", "vehicle_id", "date", "declared_service", "service", "shape_id",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busway.functions.clock import round_half_even
-from busway.functions.joins import bounded_broadcast, grid_join, interval_join
+from busway.functions.joins import TIME_BUCKET, bounded_broadcast, grid_join, interval_join
 
 PING_TO_STOP_M = 500.0
 HOT_PATH_BROADCAST_ROWS = 5_000_000
@@ -25,7 +25,9 @@ def match_pings_to_trips(pings: DataFrame, trips: DataFrame) -> DataFrame:
     Service is not compared; a ping inside two overlapping trips appears twice.
     Keeps the ping's own service as ``ping_service``.
     """
-    p = pings.select("vehicle_id", "ts", "date", F.col("service").alias("ping_service"), "lat", "lon", "x_m", "y_m")
+    extra = [TIME_BUCKET] if TIME_BUCKET in pings.columns else []
+    p = pings.select("vehicle_id", "ts", "date", F.col("service").alias("ping_service"), "lat", "lon", "x_m", "y_m",
+                     *extra)
     t = trips.select("journey_id", "vehicle_id", "service", "direction_id", "departure_ts", "arrival_ts",
                      F.col("date").alias("trip_date"))
     return interval_join(p, t, ["vehicle_id"])

@@ -350,7 +350,8 @@ def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     coach = s.coach_services.join(wanted, "corridor_id", "left_semi").select(
         "corridor_id", F.explode("coach_services").alias("service"))
     if coach.limit(1).count() > 0:
-        infer_coach_trips_job(spark, data_dir, f"{root}/coach", resume, study=s)
+        wanted_coach = Study(spark, data_dir, stage_dir=f"{root}/coach_stages", coach_services=coach)
+        infer_coach_trips_job(spark, data_dir, f"{root}/coach", resume, study=wanted_coach)
     put(spark, f"{root}/observed", "stop_frequency", s.observed_stopping, ["hour"], resume)
     put(spark, f"{root}/observed", "passing_frequency", s.observed_passing, ["corridor_id"], resume)
     put(spark, f"{root}/planned", "stop_frequency", s.planned_stopping, ["mode"], resume)

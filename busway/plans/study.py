@@ -33,9 +33,11 @@ class Study:
     plans only the work behind it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stage_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, stage_dir: str | None = None,
+                 coach_services: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._coach_services = coach_services
         self.t = Tables(spark, data_dir)
         root = ensure_checkpoint_dir(spark).rstrip("/")
         self.stage_dir = (stage_dir or f"{root}/busway-stages/{uuid.uuid4().hex}").rstrip("/")
@@ -78,8 +80,9 @@ class Study:
 
     @cached_property
     def track_pings(self) -> DataFrame:
-        """Cleaned pings with only what passages and speeds use (date and service besides position)."""
-        return cleaning.clean_pings(self.t.pings, self.aliases, carried=("date", "service"))
+        """Cleaned pings with only what passages and speeds use (date and service besides position),
+        clustered by vehicle and hour for the join with trips."""
+        return cleaning.clean_pings(self.t.pings, self.aliases, carried=("date", "service"), cluster_by_hour=True)
 
     @cached_property
     def recorded(self) -> DataFrame:
@@ -347,6 +350,9 @@ class Study:
     # ------------------------------------------------------------ coach trips
     @cached_property
     def coach_names(self) -> DataFrame:
+        """Coach services whose trips are inferred: all of them unless the study was given a list."""
+        if self._coach_services is not None:
+            return self._coach_services.select("service").distinct()
         return coach.coach_service_names(self.t.routes)
 
     @cached_property
