@@ -93,7 +93,9 @@ def clean_pings(pings: DataFrame, aliases: DataFrame, carried: tuple[str, ...] =
     With ``cluster_by_hour`` the pings are shuffled once by (vehicle_id, hour
     bucket of ts) and keep the bucket column: the deduplication (the bucket is a
     function of ts) and a later interval join on (vehicle_id, bucket) both use
-    that one shuffle instead of one each.
+    that one shuffle instead of one each.  The price is that the deduplication
+    then runs after the shuffle, without map-side pre-aggregation, so use it only
+    where repeated rows are known to be few.
     """
     d = remap_aliases(valid_pings(pings), aliases, "service")
     extra: tuple[str, ...] = ()

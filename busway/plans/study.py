@@ -80,9 +80,12 @@ class Study:
 
     @cached_property
     def track_pings(self) -> DataFrame:
-        """Cleaned pings with only what passages and speeds use (date and service besides position),
-        clustered by vehicle and hour for the join with trips."""
-        return cleaning.clean_pings(self.t.pings, self.aliases, carried=("date", "service"), cluster_by_hour=True)
+        """Cleaned pings with only what passages and speeds use (date and service besides position).
+
+        The deduplication pre-aggregates on the map side before its shuffle, so
+        even a large group of repeated rows never reaches one task whole.
+        """
+        return cleaning.clean_pings(self.t.pings, self.aliases, carried=("date", "service"))
 
     @cached_property
     def recorded(self) -> DataFrame:
