@@ -20,6 +20,8 @@ from busway.sources.store import (is_complete, key_bucket, merge_keyed, output_r
                                   write_partitioned)
 from busway.sources.tables import Tables
 
+# Tasks that share the rows of one output partition when writing, so one busy key is not one task's work.
+WRITE_SPREAD = 4
 PASSAGE_COLUMNS = ["journey_id", "stop_id", "service", "direction_id", "vehicle_id", "ts", "date", "hour",
                    "distance_m"]
 TRIP_SCHEMA_DDL = (
@@ -54,7 +56,9 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     path = _out(spark, data_dir, out_dir, "planned_stop_frequency_csv")
     planned = Study(spark, data_dir).planned_stopping.select(*schema(PLANNED_SCHEMA_DDL).fieldNames())
-    ordered = planned.repartition("mode").sortWithinPartitions("mode", "stop_id", "hour")
+    # A few tasks per mode, split by stop, so the larger feed is not written by one task.
+    ordered = (planned.repartition("mode", key_bucket(["stop_id"], WRITE_SPREAD))
+                      .sortWithinPartitions("mode", "stop_id", "hour"))
     write_partitioned(ordered, path, ["mode"], fmt="csv", options={"header": "true"})
     back = read_stored(spark, path, schema(PLANNED_SCHEMA_DDL), fmt="csv", options={"header": "true"})
     return back.select(*schema(PLANNED_SCHEMA_DDL).fieldNames())
@@ -63,12 +67,14 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def write_by_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write observed stop passages into one folder per stop and read them back.
 
-    Rows are shuffled by stop first so each stop's folder gets one file per
-    write; a rerun replaces the folders of the stops it writes.
+    Rows are shuffled by stop (and a journey bucket) first, so each stop's
+    folder gets a few files per write; a rerun replaces the folders of the
+    stops it writes.
     """
     path = _out(spark, data_dir, out_dir, "passages_by_stop")
     p = Study(spark, data_dir).stop_passages.select(*PASSAGE_COLUMNS)
-    write_partitioned(p.repartition("stop_id"), path, ["stop_id"])
+    # Rows of a stop go to a few tasks (split by journey), so a busy stop is not one task's work.
+    write_partitioned(p.repartition("stop_id", key_bucket(["journey_id"], WRITE_SPREAD)), path, ["stop_id"])
     return read_stored(spark, path, schema(PASSAGE_SCHEMA_DDL)).select(*PASSAGE_COLUMNS)
 
 
