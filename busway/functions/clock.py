@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLOCK_PATTERN = r"^(\d+):([0-5]\d):([0-5]\d)$"
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def clock_secs(col: Column | str) -> Column:
@@ -30,16 +29,20 @@ def hour_of_secs(secs: Column) -> Column:
 
 
 def epoch_secs(col: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock (NTZ) timestamp, time-zone free."""
-    c = col if isinstance(col, str) else None
-    if c is not None:
-        return F.expr(f"timestampdiff(SECOND, {EPOCH_NTZ}, `{c}`)")
-    return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), col)
+    """Whole seconds since 1970-01-01 00:00 of a wall-clock (NTZ) timestamp.
+
+    Built from the day number and the time of day, so it never passes through
+    the session time zone (a plain difference of timestamps would, and would
+    shift by an hour across daylight-saving changes).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def secs_between(start: Column, end: Column) -> Column:
-    """Whole seconds from start to end."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from start to end (wall-clock timestamps)."""
+    return epoch_secs(end) - epoch_secs(start)
 
 
 def round_half_even(col: Column, digits: int = 0) -> Column:

@@ -21,16 +21,31 @@ from busway.functions.clock import epoch_secs
 from busway.functions.geo import lerp, seg_param
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+ESTIMATE_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when it has none."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    The side is counted first (stopping after ``max_rows + 1`` rows), so the
-    decision rests on its real size; a larger side is returned unmarked and the
-    join shuffles instead.  Callers pass sides that are materialised already
-    (checkpointed stages or small input tables), so the count is cheap.
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = ESTIMATE_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when its size is proven small.
+
+    A side whose optimizer estimate (file sizes carried through filters,
+    projections and aggregates, the bound Spark's own broadcast threshold uses)
+    is at most ``max_bytes`` is marked at once.  Otherwise, and whenever the plan
+    explodes rows (the estimate does not bound those), the side is counted,
+    stopping after ``max_rows + 1`` rows; a larger side is returned unmarked and
+    the join shuffles instead.
     """
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes and "Generate" not in df._jdf.queryExecution().optimizedPlan().toString():
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

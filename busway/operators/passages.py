@@ -16,7 +16,7 @@ from busway.functions.clock import round_half_even
 from busway.functions.joins import TIME_BUCKET, bounded_broadcast, grid_join, interval_join
 
 PING_TO_STOP_M = 500.0
-HOT_PATH_BROADCAST_ROWS = 5_000_000
+HOT_PATH_BROADCAST_ROWS = 2_000_000
 
 
 def match_pings_to_trips(pings: DataFrame, trips: DataFrame) -> DataFrame:

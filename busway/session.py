@@ -6,10 +6,15 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Settings for large inputs: adaptive execution coalesces small shuffle partitions and splits skewed
+# join partitions at run time, so ``shuffle_partitions`` can be sized for the largest stage (pings)
+# without flooding the small network stages with empty tasks.  Scans read large splits.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
