@@ -118,6 +118,11 @@ def filter_feed_by_route(routes: DataFrame, trips: DataFrame, stop_times: DataFr
         "trip_id", "stop_sequence", "mode", "stop_id", "route_id", "service")
 
 
+def filter_feed_by_trip(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Stop times of the listed (trip_id, mode) pairs."""
+    return stop_times.join(trips.select("trip_id", "mode").distinct(), ["trip_id", "mode"], "left_semi")
+
+
 def filter_feed_by_stop(stop_times: DataFrame, stop_ids: DataFrame) -> DataFrame:
     """All stop times of trips that call at any listed stop."""
     hit = stop_times.join(stop_ids.select("stop_id").distinct(), "stop_id", "left_semi").select("trip_id", "mode").distinct()
