@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a folder holds a committed Spark write (its success marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARK}")
