@@ -74,3 +74,42 @@ def test_split_at_stops_segments_cover_the_axis(spark):
     assert sum(r.end_m - r.start_m for r in seg) == 1000.0
     b = speed.segment_bounds(speed.split_at_stops(axes, feet), axes).orderBy("segment_id").collect()
     assert b[0].lo == 3 and b[-1].hi == 998
+
+
+def test_segment_bounds_equal_marker_enumeration(spark):
+    rng = np.random.default_rng(11)
+    length = 1234.567
+    cuts = np.sort(rng.uniform(5, length - 5, size=12))
+    axes = spark.createDataFrame([("C", length)], "corridor_id string, length_m double")
+    feet = spark.createDataFrame([("C", f"s{i}", float(c)) for i, c in enumerate(cuts)],
+                                 "corridor_id string, stop_id string, along_m double")
+    segs = speed.split_at_stops(axes, feet)
+    got = {r.segment_id: (r.lo, r.hi) for r in speed.segment_bounds(segs, axes).collect()}
+    n = int(np.floor(length))
+    pos = (np.arange(1, n + 1) - 0.5) * length / n
+    for r in segs.collect():
+        inside = np.nonzero((pos >= r.start_m - 2) & (pos <= r.end_m + 2))[0] + 1
+        assert got[r.segment_id] == (inside.min() + 2, inside.max() - 2)
+
+
+def test_locate_pings_markers_and_radius(spark):
+    length = 1000.5
+    edges = spark.createDataFrame([("C", 1, 0.0, 0.0, 600.0, 0.0, 0.0, 600.0, 600.0),
+                                   ("C", 2, 600.0, 0.0, 600.0, 400.5, 600.0, 400.5, 1000.5)],
+                                  "corridor_id string, seq int, x1 double, y1 double, x2 double, y2 double, "
+                                  "start_m double, length_m double, end_m double")
+    axes = spark.createDataFrame([("C", length)], "corridor_id string, length_m double")
+    pts = [("V", i, float(x), float(y)) for i, (x, y) in
+           enumerate([(0.0, 10.0), (300.2, -29.9), (599.0, 5.0), (620.0, 200.0), (100.0, 31.0), (1000.0, 0.0),
+                      (600.0, 400.5)])]
+    pings = spark.createDataFrame(pts, "vehicle_id string, ts int, x_m double, y_m double")
+    got = {r.ts: (r.marker, round(r.s_m, 6)) for r in speed.locate_pings(pings, edges, axes).collect()}
+    n = int(np.floor(length))
+
+    def marker(s):
+        return min(n, int(np.floor(s * n / length)) + 1)
+    assert 4 not in got and 5 not in got
+    assert got[0] == (marker(0.0), 0.0)
+    assert got[1] == (marker(300.2), 300.2)
+    assert got[3] == (marker(800.0), 800.0)
+    assert got[6] == (n, 1000.5)
