@@ -214,11 +214,12 @@ class Study:
 
     @cached_property
     def observed_stopping(self) -> DataFrame:
-        return passages.observed_frequency(self.stop_passages, self.n_days)
+        return self._keep(passages.observed_frequency(self.stop_passages, self.n_days), "observed_stopping")
 
     @cached_property
     def observed_passing(self) -> DataFrame:
-        return passages.observed_frequency(self.passing_passages, self.n_days, keys=["corridor_id"])
+        return self._keep(passages.observed_frequency(self.passing_passages, self.n_days, keys=["corridor_id"]),
+                          "observed_passing")
 
     @cached_property
     def stopping_by_service(self) -> DataFrame:
@@ -236,7 +237,7 @@ class Study:
 
     @cached_property
     def planned_stopping(self) -> DataFrame:
-        return feed.planned_stop_frequency(self.arrivals)
+        return self._keep(feed.planned_stop_frequency(self.arrivals), "planned_stopping")
 
     @cached_property
     def borrowed(self) -> DataFrame:
@@ -244,7 +245,7 @@ class Study:
 
     @cached_property
     def planned_pass(self) -> DataFrame:
-        return planned.planned_passing(self.borrowed, self.arrivals)
+        return self._keep(planned.planned_passing(self.borrowed, self.arrivals), "planned_pass")
 
     # ------------------------------------------------------------ reports
     @cached_property
@@ -257,8 +258,8 @@ class Study:
 
     @cached_property
     def stacked(self) -> DataFrame:
-        return reports.stacked_sources(self.seq_stops, self.observed_stopping, self.observed_passing,
-                                       self.planned_stopping, self.planned_pass)
+        return self._keep(reports.stacked_sources(self.seq_stops, self.observed_stopping, self.observed_passing,
+                                                  self.planned_stopping, self.planned_pass), "stacked")
 
     @cached_property
     def peak_freq(self) -> DataFrame:
