@@ -47,7 +47,8 @@ def refine_stops(near: DataFrame, corridors: DataFrame, trips_with_service: Data
         "corridor_id", "trip_id")
     base_stops = (stop_times.where(F.col("mode") == MUNICIPAL).select("trip_id", "stop_id")
                   .join(base_trip, "trip_id").select("corridor_id", "stop_id").distinct())
-    r = near.select("corridor_id", "stop_id").join(c.select("corridor_id", "selective", "excluded_stops"), "corridor_id")
+    r = near.select("corridor_id", "stop_id").join(c.select("corridor_id", "selective", "excluded_stops"),
+                                                   "corridor_id")
     in_base = r.join(base_stops, ["corridor_id", "stop_id"], "left_semi")
     r = r.where(F.coalesce(F.col("selective"), F.lit(False))).unionByName(
         in_base.where(~F.coalesce(F.col("selective"), F.lit(False))))

@@ -72,7 +72,8 @@ def load_feed(stop_times: DataFrame, trips: DataFrame, routes: DataFrame) -> Dat
     t = trips.select("trip_id", "mode", "route_id", "service_id", "shape_id", "direction_id",
                      F.col("trip_short_name").alias("service"))
     r = routes.select("route_id", "mode", "route_type").dropDuplicates(["route_id", "mode"])
-    out = st.join(t.dropDuplicates(["trip_id", "mode"]), ["trip_id", "mode"], "left").join(r, ["route_id", "mode"], "left")
+    out = (st.join(t.dropDuplicates(["trip_id", "mode"]), ["trip_id", "mode"], "left")
+             .join(r, ["route_id", "mode"], "left"))
     return out.select("trip_id", "stop_id", "stop_sequence", "mode", "arrival_secs", "departure_secs",
                       "route_id", "service_id", "shape_id", "direction_id", "service", "route_type")
 
@@ -125,7 +126,8 @@ def filter_feed_by_trip(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
 def filter_feed_by_stop(stop_times: DataFrame, stop_ids: DataFrame) -> DataFrame:
     """All stop times of trips that call at any listed stop."""
-    hit = stop_times.join(stop_ids.select("stop_id").distinct(), "stop_id", "left_semi").select("trip_id", "mode").distinct()
+    hit = (stop_times.join(stop_ids.select("stop_id").distinct(), "stop_id", "left_semi")
+                     .select("trip_id", "mode").distinct())
     return stop_times.join(hit, ["trip_id", "mode"], "left_semi").select("trip_id", "stop_sequence", "mode", "stop_id")
 
 

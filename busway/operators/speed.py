@@ -194,7 +194,8 @@ def speed_layer(segments: DataFrame, axis_edges: DataFrame, worst: DataFrame, wo
                             "vertices")))
     label = F.format_string("%s - %s", F.date_format(F.lit(first_date), "dd/MM/yyyy"),
                             F.date_format(F.lit(last_date), "dd/MM/yyyy")) if first_date else F.lit(None)
-    out = (lines.join(worst_segs.select("corridor_id", "segment_id", "speed_kmh"), ["corridor_id", "segment_id"], "left")
+    out = (lines.join(worst_segs.select("corridor_id", "segment_id", "speed_kmh"), ["corridor_id", "segment_id"],
+                      "left")
                 .join(worst.select("corridor_id", F.format_string("%02d:00", F.col("hour")).alias("hour_label")),
                       "corridor_id", "left"))
     return out.select("corridor_id", "segment_id", "vertices", "speed_kmh", "hour_label",

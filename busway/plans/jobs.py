@@ -90,8 +90,8 @@ def store_corridor(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "corridor_id", (F.col("pos") + 1).cast("int").alias("vertex"), F.col("v.x_m").alias("x_m"),
         F.col("v.y_m").alias("y_m"))
     write_partitioned(axis.repartition("corridor_id"), f"{root}/axis", ["corridor_id"])
-    write_partitioned(s.seq_stops.select(*schema(STOP_SCHEMA_DDL).fieldNames()).repartition("corridor_id"), f"{root}/stops",
-                      ["corridor_id"])
+    stops = s.seq_stops.select(*schema(STOP_SCHEMA_DDL).fieldNames())
+    write_partitioned(stops.repartition("corridor_id"), f"{root}/stops", ["corridor_id"])
     return read_stored(spark, f"{root}/stops", schema(STOP_SCHEMA_DDL)).select(*schema(STOP_SCHEMA_DDL).fieldNames())
 
 

@@ -273,7 +273,8 @@ def scan_pings_near(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned pings of municipal services within 500 m of a corridor axis."""
     s = _study(spark, data_dir)
     services = s.t.routes.where(F.col("mode") == feed.MUNICIPAL).select(F.col("route_short_name").alias("service"))
-    p = s.track_pings.join(services.distinct(), "service", "left_semi").select("vehicle_id", "ts", "service", "x_m", "y_m")
+    p = (s.track_pings.join(services.distinct(), "service", "left_semi")
+                      .select("vehicle_id", "ts", "service", "x_m", "y_m"))
     pairs = grid_join(p, s.axis_edges, 500.0, cell=500.0)
     best = pairs.groupBy("corridor_id", "vehicle_id", "ts", "service").agg(F.min("dist_m").alias("distance_m"))
     return best.select("corridor_id", "vehicle_id", "ts", "service", "distance_m")

@@ -182,12 +182,14 @@ class Study:
 
     @cached_property
     def passing(self) -> DataFrame:
-        return self._keep(corridor.passing_lines(self.seq_stops, self.near, self.corridors, self.labelled_edges,
-                                      self.stop_lines_mun), "passing")
+        passing = corridor.passing_lines(self.seq_stops, self.near, self.corridors, self.labelled_edges,
+                                         self.stop_lines_mun)
+        return self._keep(passing, "passing")
 
     @cached_property
     def corridor_lines(self) -> DataFrame:
-        return self._keep(corridor.corridor_passing_lines(self.seq_stops, self.near, self.labelled_edges), "corridor_lines")
+        lines = corridor.corridor_passing_lines(self.seq_stops, self.near, self.labelled_edges)
+        return self._keep(lines, "corridor_lines")
 
     # ------------------------------------------------------------ observed
     @cached_property
@@ -232,8 +234,9 @@ class Study:
     # ------------------------------------------------------------ planned
     @cached_property
     def arrivals(self) -> DataFrame:
-        return self._keep(feed.planned_arrivals(self.t.trips, self.stop_times, self.t.frequencies, self.t.calendar,
-                                     self.aliases), "arrivals")
+        arrivals = feed.planned_arrivals(self.t.trips, self.stop_times, self.t.frequencies, self.t.calendar,
+                                         self.aliases)
+        return self._keep(arrivals, "arrivals")
 
     @cached_property
     def planned_stopping(self) -> DataFrame:
@@ -241,7 +244,8 @@ class Study:
 
     @cached_property
     def borrowed(self) -> DataFrame:
-        return self._keep(planned.borrow_schedule(self.seq_stops, self.near, self.shape_edges, self.trips, self.stop_times), "borrowed")
+        borrowed = planned.borrow_schedule(self.seq_stops, self.near, self.shape_edges, self.trips, self.stop_times)
+        return self._keep(borrowed, "borrowed")
 
     @cached_property
     def planned_pass(self) -> DataFrame:
@@ -365,7 +369,8 @@ class Study:
 
     @cached_property
     def dominant(self) -> DataFrame:
-        return self._keep(feed.dominant_shapes(self.t.routes, self.t.trips, self.t.frequencies, self.t.calendar), "dominant")
+        dominant = feed.dominant_shapes(self.t.routes, self.t.trips, self.t.frequencies, self.t.calendar)
+        return self._keep(dominant, "dominant")
 
     @cached_property
     def representative(self) -> DataFrame:

@@ -28,7 +28,8 @@ def test_grid_join_equals_brute_force(spark):
     p = rng.uniform(0, 2000, size=(300, 2))
     s = rng.uniform(0, 2000, size=(60, 4))
     s[:5, 2:] = s[:5, :2]  # point-like segments
-    pts = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(p)], "pid int, x_m double, y_m double")
+    pts = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(p)],
+                                "pid int, x_m double, y_m double")
     segs = spark.createDataFrame([(j, *map(float, r)) for j, r in enumerate(s)],
                                  "sid int, x1 double, y1 double, x2 double, y2 double")
     got = {(r.pid, r.sid) for r in grid_join(pts, segs, 150.0, cell=100.0).select("pid", "sid").collect()}
@@ -55,7 +56,8 @@ def test_sample_lines_and_lengths_on_a_straight_shape(spark):
 
 
 def test_densify_splits_long_edges(spark):
-    e = spark.createDataFrame([("C", 1, 0.0, 0.0, 25.0, 0.0, 0.0, 25.0, 25.0), ("C", 2, 25.0, 0.0, 30.0, 0.0, 25.0, 5.0, 30.0)],
+    e = spark.createDataFrame([("C", 1, 0.0, 0.0, 25.0, 0.0, 0.0, 25.0, 25.0),
+                               ("C", 2, 25.0, 0.0, 30.0, 0.0, 25.0, 5.0, 30.0)],
                               "corridor_id string, seq int, x1 double, y1 double, x2 double, y2 double, "
                               "start_m double, length_m double, end_m double")
     v = geometry.densify_lines(e).orderBy("vertex").collect()
