@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from busway.functions.clock import round_half_even
+from busway.functions.clock import epoch_secs, round_half_even
 from busway.functions.joins import TIME_BUCKET, bounded_broadcast, grid_join, interval_join
 
 PING_TO_STOP_M = 500.0
@@ -90,6 +90,55 @@ def observed_by_service(passages: DataFrame, n_days: int, keys: Sequence[str] =
     return c.withColumn("observed", per_day("passages", n_days))
 
 
+def passage_gaps(passages: DataFrame) -> DataFrame:
+    """Seconds since the previous passage of the same line and direction at the same stop and day.
+
+    Each gap belongs to the later passage and its hour; the first passage of a
+    calendar day has none.  Ties in time are ordered by journey and give a zero
+    gap.  The ordering window is partitioned by (stop, line, direction, day,
+    hour), so a task holds at most one hour of one line at one stop however
+    busy it is; the first passage of each hour takes its gap from the last
+    passage of the previous hour with passages, found from per-hour first and
+    last times (at most 24 rows per stop, line and day, combined map-side).
+    Returns (stop_id, service, direction_id, hour, journey_id, ts, gap_s).
+    """
+    keys = ["stop_id", "service", "direction_id", "day"]
+    p = (passages.select("stop_id", "service", "direction_id", "hour", "journey_id", "ts")
+                 .withColumn("day", F.to_date("ts")).withColumn("t", epoch_secs("ts")))
+    inner = p.withColumn("prev_t", F.lag("t").over(Window.partitionBy(*keys, "hour").orderBy("t", "journey_id")))
+    hours = p.groupBy(*keys, "hour").agg(F.min(F.struct("t", "journey_id")).alias("first"),
+                                         F.max("t").alias("last_t"))
+    edges = hours.select(*keys, "hour", F.col("first.journey_id").alias("journey_id"),
+                         F.lag("last_t").over(Window.partitionBy(*keys).orderBy("hour")).alias("edge_t"))
+    g = inner.join(edges, keys + ["hour", "journey_id"], "left")
+    gap = F.col("t") - F.coalesce(F.col("prev_t"), F.col("edge_t"))
+    return (g.withColumn("gap_s", gap).where(F.col("gap_s").isNotNull())
+             .select("stop_id", "service", "direction_id", "hour", "journey_id", "ts", "gap_s"))
+
+
+def headway_regularity(gaps: DataFrame, arrivals: DataFrame, mode: str = "municipal") -> DataFrame:
+    """Per stop, line, direction and hour: observed gaps between consecutive buses against the plan.
+
+    ``gaps`` from ``passage_gaps``; ``arrivals`` are the planned arrivals of
+    the timetable (one service day), of which those of ``mode`` give the
+    planned buses per hour of the same line and direction at the stop.
+    Columns: gaps, mean_gap_min, sd_gap_min (sample deviation, NULL for one
+    gap), cv (sd / mean, NULL when the mean is 0), planned_per_hour and
+    planned_headway_min (both NULL when the hour has no planned bus).
+    """
+    keys = ["stop_id", "service", "direction_id", "hour"]
+    obs = gaps.groupBy(*keys).agg(F.count(F.lit(1)).alias("gaps"),
+                                  (F.avg("gap_s") / 60.0).alias("mean_gap_min"),
+                                  (F.stddev_samp("gap_s") / 60.0).alias("sd_gap_min"))
+    plan = (arrivals.where(F.col("mode") == mode)
+                    .select("stop_id", "service", F.col("direction_id").cast("int").alias("direction_id"), "hour")
+                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("planned_per_hour")))
+    out = obs.withColumn("direction_id", F.col("direction_id").cast("int")).join(plan, keys, "left")
+    cv = F.when(F.col("mean_gap_min") > 0, F.col("sd_gap_min") / F.col("mean_gap_min"))
+    return out.select(*keys, "gaps", "mean_gap_min", "sd_gap_min", cv.alias("cv"), "planned_per_hour",
+                      (F.lit(60.0) / F.col("planned_per_hour")).alias("planned_headway_min"))
+
+
 def frequency_matrix(freq: DataFrame) -> DataFrame:
     """Hour-by-stop matrix in long form: every (hour with rows, stop with rows), NULL gaps.
 

@@ -417,6 +417,12 @@ def observed_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
                                                               "observed")
 
 
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed gaps between consecutive buses of a line at a stop, per hour, against the planned headway."""
+    s = _study(spark, data_dir)
+    return passages.headway_regularity(passages.passage_gaps(s.stop_passages), s.arrivals)
+
+
 def hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Afternoon-peak rows of observed frequency by service."""
     from busway.operators.reports import hour_band as band
