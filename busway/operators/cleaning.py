@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busway.functions.clock import secs_between
 from busway.functions.geo import with_utm
 from busway.functions.joins import TIME_BUCKET, bounded_broadcast, time_bucket
 
@@ -107,6 +108,28 @@ def clean_pings(pings: DataFrame, aliases: DataFrame, carried: tuple[str, ...] =
     return d.select(*[c for c in PING_COLUMNS if c in d.columns], *extra)
 
 
+LATE_PING_S = 90
+
+
+def late_ping_share(pings: DataFrame, threshold_s: int = LATE_PING_S) -> DataFrame:
+    """Per service and hour of GPS time: how many cleaned pings reached the system late.
+
+    The delay is the whole wall-clock seconds from a ping's GPS time to its
+    capture time; a ping is late when the delay exceeds ``threshold_s``.  Pings
+    captured before their GPS time have a negative delay and are not late.
+    Counts combine map-side, so a busy service never reaches one task whole.
+    Columns: service, hour, pings, late_pings, late_share (percent), max_delay_s.
+    """
+    d = pings.select("service", F.hour("ts").alias("hour"),
+                     secs_between(F.col("ts"), F.col("captured_ts")).alias("delay_s"))
+    out = d.groupBy("service", "hour").agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.sum(F.when(F.col("delay_s") > threshold_s, 1).otherwise(0)).cast("long").alias("late_pings"),
+        F.max("delay_s").alias("max_delay_s"))
+    return out.select("service", "hour", "pings", "late_pings",
+                      (F.lit(100.0) * F.col("late_pings") / F.col("pings")).alias("late_share"), "max_delay_s")
+
+
 TRIP_COLUMNS = ["journey_id", "vehicle_id", "date", "declared_service", "service", "shape_id",
                 "direction_id", "departure_ts", "arrival_ts"]
 

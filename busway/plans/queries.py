@@ -242,6 +242,11 @@ def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).pings
 
 
+def late_ping_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cleaned pings captured more than 90 s after their GPS time, per service and hour."""
+    return cleaning.late_ping_share(_study(spark, data_dir).track_pings)
+
+
 def clean_recorded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, alias-mapped recorded trips with integer direction."""
     return _study(spark, data_dir).recorded
