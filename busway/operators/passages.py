@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from busway.functions.clock import epoch_secs, round_half_even
+from busway.functions.clock import epoch_secs, round_half_even, secs_between
 from busway.functions.joins import TIME_BUCKET, bounded_broadcast, grid_join, interval_join
 
 PING_TO_STOP_M = 500.0
+DWELL_RADIUS_M = 30.0
 HOT_PATH_BROADCAST_ROWS = 2_000_000
 
 
@@ -66,6 +67,30 @@ def closest_passages(matched: DataFrame, targets: DataFrame, eligible: DataFrame
                        "b.date", F.hour("b.ts").alias("hour"), "b.distance_m", "b.ping_service", "b.trip_date")
 
 
+def stop_dwell(matched: DataFrame, targets: DataFrame, eligible: DataFrame,
+               radius: float = DWELL_RADIUS_M) -> DataFrame:
+    """Per eligible (trip, stop): the trip's pings within ``radius`` of the stop and the time they span.
+
+    ``matched``, ``targets`` and ``eligible`` are as for ``closest_passages``.
+    The span from the first to the last such ping (whole seconds) is the time
+    the bus spent at the stop, which separates dwell from running time.  Pairs
+    with no ping that close have no row.  The first, last and count combine
+    map-side.  Returns (journey_id, stop_id, service, direction_id, first_ts,
+    last_ts, hour of first_ts, pings, dwell_s).
+    """
+    lines = eligible.select("stop_id", "service", "direction_id").distinct()
+    tg = (targets.select("stop_id", F.col("x_m").alias("x1"), F.col("y_m").alias("y1"),
+                         F.col("x_m").alias("x2"), F.col("y_m").alias("y2"))
+          .join(lines, "stop_id"))
+    cand = grid_join(matched.where(F.col("direction_id").isNotNull()), tg, radius, cell=radius,
+                     keys=["service", "direction_id"], max_broadcast_rows=HOT_PATH_BROADCAST_ROWS)
+    span = (cand.groupBy("journey_id", "stop_id", "service", "direction_id")
+                .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("pings")))
+    return span.select("journey_id", "stop_id", "service", "direction_id", "first_ts", "last_ts",
+                       F.hour("first_ts").alias("hour"), "pings",
+                       secs_between(F.col("first_ts"), F.col("last_ts")).alias("dwell_s"))
+
+
 def study_days(clean_trips: DataFrame) -> int:
     """Number of distinct recorded-trip dates, the divisor of per-day averages."""
     return clean_trips.select("date").distinct().count()

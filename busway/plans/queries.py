@@ -411,6 +411,13 @@ def stop_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).stop_passages.select("journey_id", "stop_id", "ts", "hour", "distance_m")
 
 
+def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each recorded trip spends within 30 m of each stop its line calls at."""
+    s = _study(spark, data_dir)
+    targets = s.mun_stops.join(s.stop_lines_mun.select("stop_id").distinct(), "stop_id", "left_semi")
+    return passages.stop_dwell(s.matched, targets, s.stop_lines_mun)
+
+
 def observed_stop_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed buses per hour at every stop, averaged over the study days."""
     return _study(spark, data_dir).observed_stopping.select("stop_id", "hour", "passages", "observed")

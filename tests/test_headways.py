@@ -1,4 +1,4 @@
-"""Gaps between consecutive passages and headway regularity, against a brute-force count.
+"""Gaps between consecutive passages, headway regularity and dwell at stops, against brute force.
 
 Every value below is made up for the test.
 """
@@ -106,3 +106,48 @@ def test_headway_regularity_matches_brute_force(spark):
         assert r.planned_headway_min == (60.0 / n if n else None)
     assert got[("S1", "100", 0, 6)].planned_headway_min == 15.0
     assert got[("S1", "200", 0, 6)].planned_per_hour is None
+
+
+# Dwell at stops: a trip's pings within 30 m of a stop its line calls at.  Planar metres,
+# made up for the test.  Odd rows: a ping exactly 30 m away (kept), one just beyond, a trip
+# with no direction, a line not eligible at a stop, and two stops close enough to share pings.
+MATCHED = [
+    ("J1", "100", 0, ts(6, 0, 0), 1000.0, 1000.0),
+    ("J1", "100", 0, ts(6, 0, 20), 1010.0, 1000.0),
+    ("J1", "100", 0, ts(6, 0, 45), 1030.0, 1000.0),
+    ("J1", "100", 0, ts(6, 1, 30), 1030.5, 1000.0),
+    ("J1", "100", 0, ts(6, 3, 0), 1045.0, 1000.0),
+    ("J2", "100", None, ts(6, 5, 0), 1000.0, 1000.0),
+    ("J3", "200", 1, ts(7, 0, 0), 1000.0, 1000.0),
+    ("J3", "200", 1, ts(7, 0, 30), 1060.0, 1000.0),
+    ("J4", "100", 1, ts(8, 59, 50), 1050.0, 1000.0),
+    ("J4", "100", 1, ts(9, 0, 40), 1051.0, 1001.0),
+]
+TARGETS = [("S1", 1000.0, 1000.0), ("S2", 1050.0, 1000.0)]
+ELIGIBLE = [("S1", "100", 0), ("S2", "100", 0), ("S1", "100", 1), ("S2", "100", 1), ("S2", "200", 1),
+            ("S1", "100", None)]
+
+
+def brute_dwell():
+    lines = set(ELIGIBLE)
+    near = defaultdict(list)
+    for j, svc, d, t, x, y in MATCHED:
+        for stop, sx, sy in TARGETS:
+            if d is not None and (stop, svc, d) in lines and ((x - sx) ** 2 + (y - sy) ** 2) ** 0.5 <= 30.0:
+                near[(j, stop, svc, d)].append(t)
+    return {k: (min(v), max(v), min(v).hour, len(v), int((max(v) - min(v)).total_seconds()))
+            for k, v in near.items()}
+
+
+def test_stop_dwell_matches_brute_force(spark):
+    matched = spark.createDataFrame(
+        MATCHED, "journey_id string, service string, direction_id int, ts timestamp_ntz, x_m double, y_m double")
+    targets = spark.createDataFrame(TARGETS, "stop_id string, x_m double, y_m double")
+    eligible = spark.createDataFrame(ELIGIBLE, "stop_id string, service string, direction_id int")
+    got = {(r.journey_id, r.stop_id, r.service, r.direction_id): (r.first_ts, r.last_ts, r.hour, r.pings, r.dwell_s)
+           for r in passages.stop_dwell(matched, targets, eligible).collect()}
+    want = brute_dwell()
+    assert got == want
+    assert want[("J1", "S1", "100", 0)] == (ts(6, 0, 0), ts(6, 0, 45), 6, 3, 45)
+    assert ("J3", "S1", "200", 1) not in want and ("J3", "S2", "200", 1) in want
+    assert want[("J4", "S2", "100", 1)][2:] == (8, 2, 50)
