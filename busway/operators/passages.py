@@ -67,6 +67,30 @@ def closest_passages(matched: DataFrame, targets: DataFrame, eligible: DataFrame
                        "b.date", F.hour("b.ts").alias("hour"), "b.distance_m", "b.ping_service", "b.trip_date")
 
 
+BUNCHING_FRACTION = 0.25
+
+
+def bunching_share(gaps: DataFrame, arrivals: DataFrame, fraction: float = BUNCHING_FRACTION,
+                   mode: str = "municipal") -> DataFrame:
+    """Per stop, line, direction and hour with planned service: the share of gaps that were bunched.
+
+    A gap is bunched when it is shorter than ``fraction`` of the planned
+    headway of the same line and direction at the stop in that hour; hours
+    with no planned bus have no headway to compare and no row.  The planned
+    side is one row per stop, line and hour, so the join stays network-sized
+    on that side.  Columns: gaps, bunched, bunched_share (percent) and
+    planned_headway_min.
+    """
+    keys = ["stop_id", "service", "direction_id", "hour"]
+    g = gaps.withColumn("direction_id", F.col("direction_id").cast("int")).join(planned_per_hour(arrivals, mode), keys)
+    limit_s = F.lit(fraction * 3600.0) / F.col("planned_per_hour")
+    out = g.groupBy(*keys, "planned_per_hour").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.sum(F.when(F.col("gap_s") < limit_s, 1).otherwise(0)).cast("long").alias("bunched"))
+    return out.select(*keys, "gaps", "bunched", (F.lit(100.0) * F.col("bunched") / F.col("gaps")).alias("bunched_share"),
+                      (F.lit(60.0) / F.col("planned_per_hour")).alias("planned_headway_min"))
+
+
 def stop_dwell(matched: DataFrame, targets: DataFrame, eligible: DataFrame,
                radius: float = DWELL_RADIUS_M) -> DataFrame:
     """Per eligible (trip, stop): the trip's pings within ``radius`` of the stop and the time they span.
@@ -141,6 +165,14 @@ def passage_gaps(passages: DataFrame) -> DataFrame:
              .select("stop_id", "service", "direction_id", "hour", "journey_id", "ts", "gap_s"))
 
 
+def planned_per_hour(arrivals: DataFrame, mode: str = "municipal") -> DataFrame:
+    """Planned buses per (stop_id, service, direction_id, hour) of one feed."""
+    return (arrivals.where(F.col("mode") == mode)
+                    .select("stop_id", "service", F.col("direction_id").cast("int").alias("direction_id"), "hour")
+                    .groupBy("stop_id", "service", "direction_id", "hour")
+                    .agg(F.count(F.lit(1)).alias("planned_per_hour")))
+
+
 def headway_regularity(gaps: DataFrame, arrivals: DataFrame, mode: str = "municipal") -> DataFrame:
     """Per stop, line, direction and hour: observed gaps between consecutive buses against the plan.
 
@@ -155,9 +187,7 @@ def headway_regularity(gaps: DataFrame, arrivals: DataFrame, mode: str = "munici
     obs = gaps.groupBy(*keys).agg(F.count(F.lit(1)).alias("gaps"),
                                   (F.avg("gap_s") / 60.0).alias("mean_gap_min"),
                                   (F.stddev_samp("gap_s") / 60.0).alias("sd_gap_min"))
-    plan = (arrivals.where(F.col("mode") == mode)
-                    .select("stop_id", "service", F.col("direction_id").cast("int").alias("direction_id"), "hour")
-                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("planned_per_hour")))
+    plan = planned_per_hour(arrivals, mode)
     out = obs.withColumn("direction_id", F.col("direction_id").cast("int")).join(plan, keys, "left")
     cv = F.when(F.col("mean_gap_min") > 0, F.col("sd_gap_min") / F.col("mean_gap_min"))
     return out.select(*keys, "gaps", "mean_gap_min", "sd_gap_min", cv.alias("cv"), "planned_per_hour",

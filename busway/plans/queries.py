@@ -435,6 +435,12 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.headway_regularity(passages.passage_gaps(s.stop_passages), s.arrivals)
 
 
+def bunching_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of gaps between consecutive buses shorter than a quarter of the planned headway."""
+    s = _study(spark, data_dir)
+    return passages.bunching_share(passages.passage_gaps(s.stop_passages), s.arrivals)
+
+
 def hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Afternoon-peak rows of observed frequency by service."""
     from busway.operators.reports import hour_band as band

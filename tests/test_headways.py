@@ -151,3 +151,28 @@ def test_stop_dwell_matches_brute_force(spark):
     assert want[("J1", "S1", "100", 0)] == (ts(6, 0, 0), ts(6, 0, 45), 6, 3, 45)
     assert ("J3", "S1", "200", 1) not in want and ("J3", "S2", "200", 1) in want
     assert want[("J4", "S2", "100", 1)][2:] == (8, 2, 50)
+
+
+def test_bunching_share_matches_brute_force(spark):
+    gaps = passages.passage_gaps(spark.createDataFrame(PASSAGES, PASSAGE_SCHEMA))
+    arrivals = spark.createDataFrame(ARRIVALS, ARRIVAL_SCHEMA)
+    got = {(r.stop_id, r.service, r.direction_id, r.hour): (r.gaps, r.bunched, r.bunched_share, r.planned_headway_min)
+           for r in passages.bunching_share(gaps, arrivals).collect()}
+
+    planned = defaultdict(int)
+    for mode, stop, svc, d, h in ARRIVALS:
+        if mode == "municipal":
+            planned[(stop, svc, d, h)] += 1
+    per_hour = defaultdict(list)
+    for (stop, _), (svc, d, h, g) in brute_gaps().items():
+        if (stop, svc, d, h) in planned:
+            per_hour[(stop, svc, d, h)].append(g)
+    want = {}
+    for key, gs in per_hour.items():
+        limit = 0.25 * 3600.0 / planned[key]
+        bunched = sum(1 for g in gs if g < limit)
+        want[key] = (len(gs), bunched, 100.0 * bunched / len(gs), 60.0 / planned[key])
+    assert got == want
+    # Hour 6 of line 100 at S1 is planned every 15 min: the 0 s tie and the 10 min gap are
+    # compared with 3 min 45 s, so only the tie is bunched.
+    assert got[("S1", "100", 0, 6)] == (3, 1, 100.0 / 3, 15.0)
