@@ -91,6 +91,26 @@ def bunching_share(gaps: DataFrame, arrivals: DataFrame, fraction: float = BUNCH
                       (F.lit(60.0) / F.col("planned_per_hour")).alias("planned_headway_min"))
 
 
+def excess_wait(gaps: DataFrame, arrivals: DataFrame, mode: str = "municipal") -> DataFrame:
+    """Per stop, line, direction and hour with planned service: passenger wait caused by irregular gaps.
+
+    Passengers arriving at random wait on average sum(g^2) / (2 sum(g)) over
+    the observed gaps g, against half the planned headway when buses keep to
+    it.  The gap sums combine map-side; hours whose gaps are all zero have no
+    expected wait.  Columns: gaps, expected_wait_min, planned_wait_min and
+    excess_wait_min (expected minus planned).
+    """
+    keys = ["stop_id", "service", "direction_id", "hour"]
+    g = gaps.withColumn("direction_id", F.col("direction_id").cast("int")).join(planned_per_hour(arrivals, mode), keys)
+    gs = F.col("gap_s").cast("double")
+    out = g.groupBy(*keys, "planned_per_hour").agg(F.count(F.lit(1)).alias("gaps"), F.sum(gs * gs).alias("sum_g2"),
+                                                   F.sum(gs).alias("sum_g"))
+    expected = F.when(F.col("sum_g") > 0, F.col("sum_g2") / (F.lit(2.0) * F.col("sum_g")) / 60.0)
+    planned = F.lit(30.0) / F.col("planned_per_hour")
+    return out.select(*keys, "gaps", expected.alias("expected_wait_min"), planned.alias("planned_wait_min"),
+                      (expected - planned).alias("excess_wait_min"))
+
+
 def stop_dwell(matched: DataFrame, targets: DataFrame, eligible: DataFrame,
                radius: float = DWELL_RADIUS_M) -> DataFrame:
     """Per eligible (trip, stop): the trip's pings within ``radius`` of the stop and the time they span.

@@ -441,6 +441,12 @@ def bunching_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.bunching_share(passages.passage_gaps(s.stop_passages), s.arrivals)
 
 
+def excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected passenger wait from observed gaps against half the planned headway, per stop, line and hour."""
+    s = _study(spark, data_dir)
+    return passages.excess_wait(passages.passage_gaps(s.stop_passages), s.arrivals)
+
+
 def hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Afternoon-peak rows of observed frequency by service."""
     from busway.operators.reports import hour_band as band

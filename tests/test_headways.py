@@ -176,3 +176,33 @@ def test_bunching_share_matches_brute_force(spark):
     # Hour 6 of line 100 at S1 is planned every 15 min: the 0 s tie and the 10 min gap are
     # compared with 3 min 45 s, so only the tie is bunched.
     assert got[("S1", "100", 0, 6)] == (3, 1, 100.0 / 3, 15.0)
+
+
+def test_excess_wait_matches_brute_force(spark):
+    gaps = passages.passage_gaps(spark.createDataFrame(PASSAGES, PASSAGE_SCHEMA))
+    arrivals = spark.createDataFrame(ARRIVALS, ARRIVAL_SCHEMA)
+    got = {(r.stop_id, r.service, r.direction_id, r.hour): r
+           for r in passages.excess_wait(gaps, arrivals).collect()}
+
+    planned = defaultdict(int)
+    for mode, stop, svc, d, h in ARRIVALS:
+        if mode == "municipal":
+            planned[(stop, svc, d, h)] += 1
+    per_hour = defaultdict(list)
+    for (stop, _), (svc, d, h, g) in brute_gaps().items():
+        if (stop, svc, d, h) in planned:
+            per_hour[(stop, svc, d, h)].append(g)
+    assert set(got) == set(per_hour)
+    for key, gs in per_hour.items():
+        r = got[key]
+        expected = sum(g * g for g in gs) / (2.0 * sum(gs)) / 60.0 if sum(gs) > 0 else None
+        assert r.gaps == len(gs)
+        assert r.planned_wait_min == 30.0 / planned[key]
+        if expected is None:
+            assert r.expected_wait_min is None and r.excess_wait_min is None
+        else:
+            assert abs(r.expected_wait_min - expected) < 1e-9
+            assert abs(r.excess_wait_min - (expected - 30.0 / planned[key])) < 1e-9
+    # Gaps of 0, 600 and 2130 s at S1 on line 100 in hour 6, planned every 15 min.
+    r = got[("S1", "100", 0, 6)]
+    assert abs(r.expected_wait_min - (600 ** 2 + 2130 ** 2) / (2.0 * 2730) / 60.0) < 1e-9
