@@ -12,7 +12,8 @@ BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Arr
 
 @pytest.mark.parametrize("name", ["clean_pings", "match_pings_to_trips", "observed_stop_frequency",
                                   "observed_passing_frequency", "corridor_hourly_speed", "planned_stop_frequency",
-                                  "zone_runs"])
+                                  "zone_runs", "headway_regularity", "bunching_share", "excess_wait",
+                                  "late_ping_share", "stop_dwell_times"])
 def test_plan_has_no_cross_product_or_python(spark, data_root, name):
     df = getattr(queries, name)(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -25,3 +26,10 @@ def test_ping_scan_prunes_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "pings.parquet" in line and "ReadSchema" in line]
     assert scans and all("speed_kmh" not in s and "place_type" not in s for s in scans)
+
+
+def test_late_ping_scan_reads_only_what_it_counts(spark, data_root):
+    df = queries.late_ping_share(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "pings.parquet" in line and "ReadSchema" in line]
+    assert scans and all("speed_kmh" not in s and "place_type" not in s for s in scans)
