@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busway.llm import attention, byte_bpe, chat, leaks, licences, quality_rules, sharding, token_files
+from busway.llm import attention, byte_bpe, chat, leaks, licences, quality_rules, repeats, sharding, token_files
 from busway.session import ensure_checkpoint_dir
 
 
@@ -90,3 +90,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = attention.fit_on(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), attention.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in repeated passages, and a digest of the text without them."""
+    d = repeats.without_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    return d.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
