@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_PCT = 5
@@ -137,10 +137,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_pct: int = ERROR_PCT
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_pct: int = ERROR_PCT) -> DataFrame:
     """The documents that quote no benchmark item, with all their columns."""
-    for items in _blocks(benchmark):
+    def quotes_none(items: tuple[tuple[int, str], ...]) -> Column:
         @F.arrow_udf("boolean")
-        def clean(texts: pa.Array, items=items) -> pa.Array:
+        def clean(texts: pa.Array) -> pa.Array:
             known = finder(items, error_pct)
             return pa.array([next(known.leaks(plain(t.as_py())), None) is None for t in texts], pa.bool_())
-        docs = docs.where(clean("text"))
+        return clean("text")
+
+    for items in _blocks(benchmark):
+        docs = docs.where(quotes_none(items))
     return docs

@@ -48,8 +48,11 @@ def _repeat_words(hashes: str) -> str:
             f"transform(transform(array({ranked}), s -> {repeated}), r -> {covered})[0] END")
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_capitals, n_lines, n_dup_lines, n_repeat_words (all long)."""
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines"]
+
+
+def text_measures(docs: DataFrame, text: str = "text", repeats: bool = True) -> DataFrame:
+    """Add the MEASURES and, unless ``repeats`` is false, n_repeat_words, the dearest one (all long)."""
     def left(pattern: str) -> Column:
         return F.length(F.regexp_replace(F.col("_qt"), pattern, "")).cast("long")
 
@@ -70,7 +73,13 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_ql").cast("long"),
         "n_dup_lines": (F.size("_ql") - F.size(F.array_distinct("_ql"))).cast("long"),
     })
-    return d.withColumn("n_repeat_words", F.expr(_repeat_words("_qh"))).drop("_qt", "_qw", "_ql", "_qh")
+    names = MEASURES + ["n_repeat_words"] * repeats
+    if repeats:
+        d = d.withColumn("n_repeat_words", F.expr(_repeat_words("_qh")))
+    # Given out by a generator, the measures are computed once per text: the optimizer cannot move a
+    # filter on them below it, where it would put their whole expressions in place of their names.
+    once = F.inline(F.array(F.struct(*names)))
+    return d.select(*[c for c in docs.columns if c not in names], once)
 
 
 def firm_failure() -> Column:
@@ -86,7 +95,7 @@ def host_verdicts(measured: DataFrame, host: str = "source", habit_rate: float =
     own rates.  Only the two moments per rule reach the driver.
     """
     fails = {r: F.sum(F.expr(cond).cast("long")).alias(r) for r, cond in SOFT_RULES.items()}
-    hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"), *fails.values())
+    hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"), *fails.values()).checkpoint()
     moments = hosts.agg(F.sum("n_docs").alias("n"), *[
         x for r in SOFT_RULES for x in (F.sum(r).alias(f"{r}_sum"), F.var_pop(F.col(r) / F.col("n_docs")).alias(f"{r}_var"))
     ]).first()
@@ -111,3 +120,10 @@ def judge(measured: DataFrame, verdicts: DataFrame, host: str = "source") -> Dat
     return (d.withColumn("base_failed", firm_failure())
              .withColumn("kept", ~F.col("base_failed") & ~soft)
              .drop("_qhost", *[f"_q{r}" for r in SOFT_RULES]))
+
+
+def kept(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that the rules keep, with all their columns as they were."""
+    d = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"), F.col(host).alias("_host"))
+    hosts = host_verdicts(text_measures(d.drop("_row"), "_text", repeats=False), "_host")
+    return judge(text_measures(d, "_text"), hosts, "_host").where("kept").select("_row.*")

@@ -8,11 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busway.llm import attention, byte_bpe, chat, leaks, licences, quality_rules, repeats, sharding, token_files
+from busway.llm import attention, byte_bpe, chat, jaccard, leaks, licences, quality_rules, repeats, sharding, token_files
 from busway.session import ensure_checkpoint_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents table; also makes sure that checkpoints have a folder."""
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
@@ -96,3 +98,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in repeated passages, and a digest of the text without them."""
     d = repeats.without_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return d.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies: the group of every document under links of 85 % common shingles."""
+    return jaccard.similar(documents(spark, data_dir))

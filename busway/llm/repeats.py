@@ -170,3 +170,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = by_chunk.cogroup(found.groupBy("_chunk")).applyInArrow(extend, "_chunk int, _range int, windows binary") \
                        .groupBy("_range").applyInArrow(shared, "_chunk int, repeated binary")
     return by_chunk.cogroup(repeated.groupBy("_chunk")).applyInArrow(cut, kept_schema)
+
+
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Documents with repeated passages cut out of their text; the others keep their text as it was."""
+    d = without_repeats(docs.select(F.struct("*").alias("_row"), "text", F.xxhash64(*docs.columns).alias("doc_id")), window)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_row.text"))
+    return d.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
