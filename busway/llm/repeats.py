@@ -67,13 +67,26 @@ def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
+class Known:
+    """Sorted distinct hashes, with a table of marks that rules most others out before any search."""
+
+    def __init__(self, known: np.ndarray):
+        self.known, self.marks = known, np.zeros(_MARKS, bool)
+        self.marks[known % _MARKS] = True
+
+    def place(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the hashes that are known, and their places among the known ones."""
+        some = np.flatnonzero(self.marks[h & h.dtype.type(_MARKS - 1)])
+        at = np.searchsorted(self.known, h[some])
+        at[at == len(self.known)] = 0
+        same = self.known[at] == h[some] if len(some) else np.zeros(0, bool)
+        return some[same], at[same]
+
+
 def _among(h: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which hashes are among the known ones; a table of marks rules most of them out first."""
-    marks = np.zeros(_MARKS, bool)
-    marks[known % _MARKS] = True
-    out = marks[h % np.uint64(_MARKS)]
-    some = np.flatnonzero(out)
-    out[some] = np.isin(h[some], known)
+    """Which hashes are among the known, sorted ones."""
+    out = np.zeros(len(h), bool)
+    out[Known(known).place(h)[0]] = True
     return out
 
 
@@ -105,14 +118,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         """For each chunk, the runs that are blocks of another chunk.  The range stands for a hash's upper half."""
         blocks = [np.unique(np.frombuffer(x.as_py(), np.uint32)) for x in table["blocks"]]
         known, count = np.unique(np.concatenate(blocks), return_counts=True)
-        out = []
+        known, out = Known(known), []
         for x, own in zip(table["runs"], blocks):
-            h = np.unique(np.frombuffer(x.as_py(), np.uint32))
-            if len(known):
-                at = np.minimum(np.searchsorted(known, h), len(known) - 1)
-                h = h[(known[at] == h) & (count[at] > np.isin(h, own))]
-            else:
-                h = h[:0]
+            h = np.frombuffer(x.as_py(), np.uint32)
+            which, at = known.place(h)
+            h = h[which]
+            h = h[count[at] > np.isin(h, own)]
             out.append(h.astype(np.uint64) | np.uint64(table["_range"][0].as_py()) << np.uint64(32))
         return _rows(["_chunk", "hits"], [table["_chunk"].combine_chunks(), _binary(out)])
 
@@ -140,9 +151,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def shared(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_py(), np.uint64) for x in table["windows"]]
         value, count = np.unique(np.concatenate(sent), return_counts=True)
-        twice = value[count > 1]
+        twice = Known(value[count > 1])
         return _rows(["_chunk", "repeated"], [table["_chunk"].combine_chunks(),
-                                              _binary([np.unique(x[np.isin(x, twice)]) for x in sent])])
+                                              _binary([x[twice.place(x)[0]] for x in sent])])
 
     kept_schema = StructType(docs.schema.fields + StructType.fromDDL("n_words long, n_removed long, kept_text string").fields)
 
