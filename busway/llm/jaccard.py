@@ -5,10 +5,11 @@ H + 1 segments, H being the most elements in which two linked sets of these size
 few differences cannot touch every segment: linked sets agree in at least one, and a hash of each
 segment's subset finds the pair.
 
-A few segments are also indexed with every single element left out.  Sets that differ there by one
-element still meet, so each such segment bears two differences instead of one, and every set may
-leave out as many other segments when it looks for partners.  It leaves out the costliest: those
-whose subset many sets are likely to have, being empty or made of frequent shingles.
+A few segments are also indexed with every single element left out.  A set that looks there too
+meets sets that differ by one element, so that segment bears two differences instead of one, and
+the set need not look in one other segment.  Each set chooses by cost: it leaves out segments
+whose subset many sets are likely to have, being empty or made of frequent shingles, as long as
+looking at neighbours elsewhere is cheaper.
 
 Candidates are verified on the whole sets.  First each hash links its sets to one of them only.
 What is then still apart, though it shares a hash, is compared pair by pair, so that no link
@@ -32,6 +33,7 @@ SHINGLE = 4
 PERCENT = 85
 SPARE = 3  # segments indexed with one element left out
 GROWTH = 1.3
+CENTRES = 2
 BUFFER_BYTES = 8 << 20
 RANGE_BYTES = 128 << 20
 
@@ -120,14 +122,31 @@ def signatures(texts: list[bytes], percent: int = PERCENT) -> tuple[np.ndarray,
         cost = np.full(total, len(texts) + 1)
         np.minimum.at(cost, at, f)
         double = number < spare[doc]
-        order = np.lexsort((-np.where(double, -1, cost), doc))
+        # With one element less, it is about as frequent as the next rarest.
+        less = double[at]
+        order = np.lexsort((f[less], at[less]))
+        seg, freq = at[less][order], f[less][order]
+        second = np.append(False, seg[1:] == seg[:-1])[:len(seg)]
+        second &= ~np.append(False, second[:-1])[:len(seg)]
+        wider = np.full(total, len(texts) + 1)
+        wider[seg[second]] = freq[second]
+        # The k-th costliest segment is left out if the k-th cheapest neighbourhood costs less.
+        costs = np.zeros((2, len(docs), SPARE), np.int64)
+        costs[1] = len(texts) + 2
         rank = np.empty(total, np.int64)
-        rank[order] = np.arange(total) - offset[doc[order]]
-        looks = double | (rank >= spare[doc]) | (cost <= 1)
+        for side, (mine, by) in enumerate(((~double, -cost), (double, wider))):
+            k = np.flatnonzero(mine)
+            k = k[np.lexsort((by[k], doc[k]))]
+            head = np.flatnonzero(np.append(True, doc[k][1:] != doc[k][:-1])[:len(k)])
+            rank[k] = np.arange(len(k)) - np.repeat(head, np.diff(np.append(head, len(k))))
+            k = k[rank[k] < SPARE]
+            costs[side, doc[k], rank[k]] = np.abs(by[k])
+        trade = np.append(costs[0] > costs[1], np.zeros((len(docs), 1), bool), axis=1)[doc, np.minimum(rank, SPARE)]
         name = node[docs]
-        out.append((words.mix(subset + salt, 4), name[doc], looks))
-        less = double[at]
-        out.append((words.mix(subset[at] - parts + salt[at], 4)[less], name[d[less]], np.ones(int(less.sum()), bool)))
+        out.append((words.mix(subset + salt, 4), name[doc], double | ~trade))
+        # Neighbourhoods have hashes of their own, where whole subsets meet those with one element less.
+        out.append((words.mix(subset + salt, 5)[double], name[doc[double]], trade[double]))
+        out.append((words.mix(subset[at] - parts + salt[at], 5)[less], name[d[less]], trade[at][less]))
     if not out:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
     return tuple(np.concatenate(x) for x in zip(*out))
@@ -243,28 +262,24 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def ordered(a: str, b: str) -> list:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    # Two rounds of stars around different centres, then every pair that is still apart.
-    links = None
-    apart = shared.withColumn("component", F.col("node"))
-    for turn in (1, 2, 3):
-        if turn < 3:
-            centre = apart.where("looks").groupBy("hash").agg(
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("c"))
-            pairs = apart.join(centre, "hash").where("component != c.component").select(*ordered("node", "c.node"))
-        else:
-            # The component with most nodes under a hash is never paired with itself.
-            most = apart.groupBy("hash", "component").agg(F.count("*").alias("k")).groupBy("hash").agg(
-                F.max(F.struct("k", "component")).alias("m"))
-            few = apart.join(most, "hash").where("component != m.component").select(
-                "hash", F.col("node").alias("other"), F.col("component").alias("oc"), F.col("looks").alias("ol"))
-            pairs = apart.join(few, "hash").where("component != oc AND (looks OR ol)").select(*ordered("node", "other"))
-        found = verified(pairs)
-        links = found if links is None else links.union(found)
-        group = components(links).checkpoint()
-        if turn < 3:
-            apart = shared.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = apart.groupBy("hash").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-            apart = apart.join(mixed.select("hash"), "hash", "left_semi").checkpoint()
+    # Stars around a few centres under each hash join most of what belongs together.
+    centres = shared.where("looks").groupBy("hash").agg(
+        *[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node")).alias(f"c{k}") for k in range(CENTRES)])
+    centres = centres.select("hash", F.explode(F.array_distinct(F.array(*[f"c{k}.node" for k in range(CENTRES)]))).alias("c"))
+    links = verified(shared.join(centres, "hash").where("node != c").select(*ordered("node", "c")))
+    group = components(links).checkpoint()
+
+    # Then every pair that is still apart.  The component with most nodes under a hash is not paired with itself.
+    apart = shared.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = apart.groupBy("hash").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    apart = apart.join(mixed.select("hash"), "hash", "left_semi").checkpoint()
+    most = apart.groupBy("hash", "component").agg(F.count("*").alias("k")).groupBy("hash").agg(
+        F.max(F.struct("k", "component")).alias("m"))
+    few = apart.join(most, "hash").where("component != m.component").select(
+        "hash", F.col("node").alias("other"), F.col("component").alias("oc"), F.col("looks").alias("ol"))
+    rest = verified(apart.join(few, "hash").where("component != oc AND (looks OR ol)").select(*ordered("node", "other")))
+    if not rest.isEmpty():
+        group = components(links.union(rest)).checkpoint()
     named = nodes.join(group, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("least"))
     named = named.join(least, "component").select(F.col("node").alias("_node"), "least")
