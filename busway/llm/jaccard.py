@@ -34,6 +34,8 @@ PERCENT = 85
 SPARE = 3  # segments indexed with one element left out
 GROWTH = 1.3
 CENTRES = 2
+BINS = 256
+BROADCAST_ROWS = 500_000
 BUFFER_BYTES = 8 << 20
 RANGE_BYTES = 128 << 20
 
@@ -153,17 +155,17 @@ def signatures(texts: list[bytes], percent: int = PERCENT) -> tuple[np.ndarray,
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and node of each text's set, and how many of its shingles fall in each of some bins."""
     for batch in batches:
-        size, node = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, some in words.slices(x.as_py() for x in batch["text"]):
+        for first, some in words.slices(x.as_py() for x in batch["text"]):
             value, text, _ = sets_of(some)
-            s, n = nodes_of(value, text, len(some))
-            size.append(s)
-            node.append(n)
-        size, node = np.concatenate(size), np.concatenate(node)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["_th"], pa.array(size), pa.array(node, mask=size == 0)],
-            names=["doc_id", "_th", "n_shingles", "node"])
+            size, node = nodes_of(value, text, len(some))
+            bins = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS)
+            bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
+            own = batch.slice(first, len(some))
+            yield pa.RecordBatch.from_arrays(
+                [own["doc_id"], own["_th"], pa.array(size), pa.array(node, mask=size == 0),
+                 pa.array([x.tobytes() for x in bins], pa.binary())], names=["doc_id", "_th", "n_shingles", "node", "bins"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +174,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
+def _possible(percent: int):
+    """Pairs whose bins don't rule them out: sets differ in at least as many elements as their bins do."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for c in "xy")
+            apart = np.abs(x - y).sum(1, dtype=np.int64) * (100 + percent)
+            keep = apart <= (100 - percent) * (batch["na"].to_numpy() + batch["nb"].to_numpy())
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep))
+    return check
+
+
 def _linked(percent: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +214,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", _row_key().alias("_th"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    base = docs.mapInArrow(_nodes, f"doc_id {kind}, _th bigint, n_shingles bigint, node bigint").checkpoint()
+    base = docs.mapInArrow(_nodes, f"doc_id {kind}, _th bigint, n_shingles bigint, node bigint, bins binary").checkpoint()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
 
@@ -243,21 +256,24 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = (docs.select("text").mapInArrow(pack, "_range int, keys binary, names binary").groupBy("_range")
               .applyInArrow(meet, "hash bigint, node bigint, looks boolean").checkpoint())
     even = F.col("node").bitwiseAND(F.lit(-2))
-    nodes = base.where("node IS NOT NULL").groupBy(even.alias("node")).agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_th")).alias("first"), F.first("n_shingles").alias("n"))
-    wanted = nodes.join(shared.select("node").distinct(), "node").select("node", "n", "first._th")
-    sets = docs.join(wanted, "_th").select("node", "text").mapInArrow(_sets, "node bigint, shingles binary") \
-               .dropDuplicates(["node"]).checkpoint()
-    sizes = wanted.select("node", "n").checkpoint()
+    nodes = base.where("node IS NOT NULL").groupBy(even.alias("node")).agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("last"), "doc_id", "_th", F.col("n_shingles").alias("n"), "bins")).alias("first")).checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are linked."""
-        n = sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), sizes.select(F.col("node").alias("b"), F.col("n").alias("nb"))
-        near = pairs.distinct().join(n[0], "a").join(n[1], "b").where(
-            100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
-        full = near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
-                   .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-        return full.select("a", "b", "x", "y").mapInArrow(_linked(percent), "a bigint, b bigint").checkpoint()
+        near = pairs.distinct()
+        for c, x in ("a", "x"), ("b", "y"):
+            near = near.join(nodes.select(F.col("node").alias(c), F.col("first.n").alias(f"n{c}"), F.col("first.bins").alias(x)), c)
+        near = near.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+        near = near.select("na", "nb", "a", "b", "x", "y").mapInArrow(_possible(percent), "a bigint, b bigint").checkpoint()
+        wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "first._th")
+        wanted = wanted.checkpoint()
+        if wanted.count() <= BROADCAST_ROWS:  # two numbers a row; beyond that the texts are shuffled
+            wanted = F.broadcast(wanted)
+        sets = docs.join(wanted, "_th").dropDuplicates(["_th"]).select("node", "text").mapInArrow(_sets, "node bigint, shingles binary")
+        for c, x in ("a", "x"), ("b", "y"):
+            near = near.join(sets.select(F.col("node").alias(c), F.col("shingles").alias(x)), c)
+        return near.select("a", "b", "x", "y").mapInArrow(_linked(percent), "a bigint, b bigint").checkpoint()
 
     def ordered(a: str, b: str) -> list:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
@@ -280,7 +296,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rest = verified(apart.join(few, "hash").where("component != oc AND (looks OR ol)").select(*ordered("node", "other")))
     if not rest.isEmpty():
         group = components(links.union(rest)).checkpoint()
-    named = nodes.join(group, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    named = nodes.withColumn("first", F.col("first").dropFields("n", "bins")).join(group, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("least"))
     named = named.join(least, "component").select(F.col("node").alias("_node"), "least")
     return base.join(named, even == F.col("_node"), "left").select(
