@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
-from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 600_000
+MERGED_CHARS = 200_000
+GAP = b"\xff"
 # A blank between other white space, where cutting at blanks would change how runs of it are split.
 BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
 
@@ -35,42 +37,38 @@ def read_ranks(path: str) -> bytes:
 
 
 class RankQueue:
-    """Positions by merge rank; ``pop`` gives the lowest rank and its leftmost position."""
+    """Positions by merge rank; ``pop`` empties the bucket of the lowest rank."""
 
     def __init__(self):
         self.buckets: dict[int, list[int]] = {}
         self.high = 0
         self.low: dict[int, int] = {}
 
-    def push(self, rank: int, at: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, at)
-            return
-        self.buckets[rank] = [at]
+    def open(self, rank: int, at: list[int]) -> None:
+        """Start a bucket that holds ``at``; further positions are appended to ``buckets[rank]``."""
+        self.buckets[rank] = at
         h = rank >> 8
         self.low[h] = self.low.get(h, 0) | 1 << (rank & 255)
         self.high |= 1 << h
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
         h = (self.high & -self.high).bit_length() - 1
         bits = self.low[h]
         rank = h << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
-            bits &= bits - 1
-            self.low[h] = bits
-            if not bits:
-                self.high &= self.high - 1
-        return rank, at
+        bits &= bits - 1
+        self.low[h] = bits
+        if not bits:
+            self.high &= self.high - 1
+        return rank, self.buckets.pop(rank)
 
 
 class Bpe(dict):
-    """Ids, as little-endian 32-bit integers, of words that follow a blank; fills itself as asked."""
+    """Ids, as little-endian 32-bit integers, of words that follow a blank; ``learn`` fills it."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        if any(GAP in token for token in ranks if len(token) > 1):
+            raise ValueError("a token holds a byte that no UTF-8 text has")
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -78,69 +76,95 @@ class Bpe(dict):
         self.pieces: dict[str, bytes] = {}
         self.find = regex.compile(SPLIT).findall
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each pre-token.  All share one queue; a byte that no text has keeps them apart."""
+        data = GAP.join(pieces) + GAP
+        n, get, queue = len(data), self.ranks.get, RankQueue()
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        rank_at, queue = [-1] * n, RankQueue()
-        for i in range(n - 1):
-            r = ranks.get(piece[i:i + 2])
-            if r is not None:
-                rank_at[i] = r
-                queue.push(r, i)
+        rank_at = [get(data[i:i + 2], -1) for i in range(n)]
+        rank_at[-1] = -1
+        buckets = queue.buckets
+        for i, r in enumerate(rank_at):
+            if r >= 0:
+                if r in buckets:
+                    buckets[r].append(i)
+                else:
+                    queue.open(r, [i])
         while queue.high:
-            r, i = queue.pop()
-            if rank_at[i] != r:
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            rank_at[gone] = -1
-            if end < n:
-                before[end] = i
-            for a, b in ((i, after[end] if end < n else -1), (before[i], end)):
-                if a < 0:
+            r, bucket = queue.pop()
+            bucket.sort()
+            for k, i in enumerate(bucket):
+                if rank_at[i] != r:
                     continue
-                r = ranks.get(piece[a:b]) if b > 0 else None
-                rank_at[a] = -1 if r is None else r
-                if r is not None:
-                    queue.push(r, a)
-        out, i = [], 0
-        while i < n:
-            out.append(ranks[piece[i:after[i]]])
-            i = after[i]
+                gone = after[i]
+                end = after[i] = after[gone]
+                rank_at[gone] = -1
+                before[end] = i
+                s = rank_at[i] = get(data[i:after[end]], -1)
+                a = before[i]
+                t = -1
+                if a >= 0:
+                    t = rank_at[a] = get(data[a:end], -1)
+                if s >= 0:
+                    if s in buckets:
+                        buckets[s].append(i)
+                    else:
+                        queue.open(s, [i])
+                if t >= 0:
+                    if t in buckets:
+                        buckets[t].append(a)
+                    else:
+                        queue.open(t, [a])
+                if 0 <= s <= r or 0 <= t <= r:  # that pair comes before the rest of this bucket
+                    if r in buckets:
+                        buckets[r] += bucket[k + 1:]
+                    elif k + 1 < len(bucket):
+                        queue.open(r, bucket[k + 1:])
+                    break
+        out, i, ranks = [], 0, self.ranks
+        for piece in pieces:
+            end, ids = i + len(piece), []
+            while i < end:
+                j = after[i]
+                ids.append(ranks[data[i:j]])
+                i = j
+            out.append(pack(f"<{len(ids)}I", *ids))
+            i += 1
         return out
 
+    def learn(self, words: set[str]) -> None:
+        """Encode the words not met before, each after a blank."""
+        if len(self) + len(words) > REMEMBERED:
+            self.clear()
+            self.pieces.clear()
+        new = {w: self.find(" " + w) for w in words if w not in self}
+        self._learn_pieces({p for found in new.values() for p in found})
+        known = self.pieces.__getitem__
+        for w, found in new.items():
+            self[w] = b"".join(map(known, found))
+
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        some, size = [], 0
+        for p in [*(p for p in pieces if p not in self.pieces), None]:
+            if p is not None:
+                some.append(p)
+                size += len(p)
+            if some and (p is None or size >= MERGED_CHARS):
+                self.pieces.update(zip(some, self.merge([x.encode() for x in some])))
+                some, size = [], 0
+
     def plain(self, text: str) -> bytes:
         """Ids of any text, pre-token by pre-token."""
-        return b"".join(map(self.piece, self.find(text)))
-
-    def piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = np.array(self.merge(piece.encode()), "<u4").tobytes()
-            if len(piece) < 40:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                self.pieces[piece] = ids
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        out = self.plain(" " + word)
-        if len(word) < 40:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = out
-        return out
+        found = self.find(text)
+        self._learn_pieces(set(found))
+        return b"".join(map(self.pieces.__getitem__, found))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text.  Cutting at single blanks never cuts a pre-token, as a blank opens one."""
-        if BLANK_RUN.search(text):
-            return self.plain(text)
-        first, *rest = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, rest))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text.  Cutting at single blanks never cuts a pre-token, as a blank opens one."""
+        cut = [None if BLANK_RUN.search(t) else t.split(" ") for t in texts]
+        self.learn({w for words in cut if words for w in words[1:]})
+        return [self.plain(t) if words is None else self.plain(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+                for t, words in zip(texts, cut)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -157,7 +181,8 @@ def encode(text: Column | str, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         bpe = vocabulary(ranks)
-        return pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.binary())
+        return pa.array((ids for k in range(0, len(texts), 500)
+                         for ids in bpe.encode([t or "" for t in texts[k:k + 500].to_pylist()])), pa.binary())
     return ids(text)
 
 

@@ -36,7 +36,7 @@ GROWTH = 1.3
 CENTRES = 2
 BINS = 256
 BROADCAST_ROWS = 500_000
-BUFFER_BYTES = 8 << 20
+BUFFER_BYTES = 3 << 20
 RANGE_BYTES = 128 << 20
 
 

@@ -106,13 +106,38 @@ class WordIds(dict):
     def __init__(self, spec: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(spec)
+        # Plain words need no more than the model: they are encoded as one text, and cut again where
+        # a token ends a word.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        for token, k in self.tokenizer.get_vocab().items():
+            self.ends[k] = token.endswith("</w>")
 
     def learn(self, words: set[str]) -> None:
         if len(self) + len(words) > REMEMBERED:
             self.clear()
-        new = [w for w in words if w not in self]
+        new, plain = [], {}
+        for w in words:
+            if w not in self:
+                core, mark = (w[:-1], w[-1]) if w[-1:] in (".", ",") else (w, "")
+                low = core.lower()
+                if low.isalpha() and (low.isascii() or max(low) < "\u0180"):
+                    plain.setdefault(low, []).append((w, mark))
+                else:
+                    new.append(w)
+        if plain:
+            marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ("", ".", ",")}
+            ids = np.array(self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            flat = ids.tobytes()
+            for k, forms in enumerate(plain.values()):
+                core_ids = flat[cuts[k]:cuts[k + 1]]
+                for w, m in forms:
+                    self[w] = core_ids + marks[m]
         for k in range(0, len(new), 20_000):
             some = new[k:k + 20_000]
             for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
