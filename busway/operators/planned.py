@@ -19,8 +19,9 @@ def borrow_schedule(seq_stops: DataFrame, feet: DataFrame, shape_edges: DataFram
 
     ``trips`` carries the alias-mapped ``service``.  Passing lines of a stop are the
     (service, direction_id) of trips that call somewhere on the corridor and whose
-    shape lies within 4 m of the stop's foot.  The proxy is the corridor stop where
-    the line calls with the least truncated distance to the stop, ties by stop_id.
+    shape lies within 4 m of the stop's foot.  A stop where the line calls is its own
+    proxy; otherwise it is the corridor stop where the line calls with the least
+    truncated distance to the stop, ties by stop_id.
     """
     stops = seq_stops.select("corridor_id", "stop_id", "x_m", "y_m")
     f = (feet.join(stops.select("corridor_id", "stop_id"), ["corridor_id", "stop_id"], "left_semi")
@@ -44,7 +45,7 @@ def borrow_schedule(seq_stops: DataFrame, feet: DataFrame, shape_edges: DataFram
                        ["corridor_id", "call_stop"]))
     cand = cand.withColumn("d", F.floor(dist(F.col("x_m"), F.col("y_m"), F.col("cx"), F.col("cy"))))
     proxy = (cand.groupBy("corridor_id", "stop_id", "mode", "service", "direction_id")
-                 .agg(F.min(F.struct("d", "call_stop")).alias("p"))
+                 .agg(F.min(F.struct((F.col("call_stop") != F.col("stop_id")).alias("other"), "d", "call_stop")).alias("p"))
                  .select("corridor_id", "stop_id", "mode", "service", "direction_id",
                          F.col("p.call_stop").alias("proxy_stop_id")))
     rows = (proxy.join(t.drop("shape_id"), ["mode", "service", "direction_id"])
