@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _all_stars(pairs: DataFrame) -> bool:
+    """Whether every larger node is linked to one smaller node only, which itself has none smaller."""
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(0).alias("larger")),
+                                          F.struct(F.col("b").alias("node"), F.lit(1).alias("larger")))).alias("e"))
+    roles = ends.groupBy("e.node").agg(F.sum("e.larger").alias("larger"), F.count("*").alias("links"))
+    return roles.where("larger > 0 AND links > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component, the smallest node it reaches, from links (a, b) between different nodes.
 
@@ -13,8 +21,8 @@ def components(links: DataFrame) -> DataFrame:
     there, until all links lead straight to the component's smallest node.  Chains halve each time,
     and a node with many links is only ever aggregated or joined, never gathered.
     """
-    pairs, before = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint(), None
-    while True:
+    pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    while not _all_stars(pairs):
         for larger in (True, False):
             # Towards smaller nodes only, or in both directions.
             ways = pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -25,10 +33,6 @@ def components(links: DataFrame) -> DataFrame:
             moved = moved.where(F.col("v") > F.col("u") if larger else F.col("v") != F.col("m")).select("m", "v")
             if not larger:
                 moved = moved.union(least.select("m", "u"))
-            pairs = moved.where("m != v").select(F.col("m").alias("a"), F.col("v").alias("b")).distinct()
-        pairs = pairs.checkpoint()
-        now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
-        if now == before:
-            return pairs.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-                pairs.select("a", "a").distinct())
-        before = now
+            pairs = moved.where("m != v").select(F.col("m").alias("a"), F.col("v").alias("b"))
+        pairs = pairs.distinct().checkpoint()
+    return pairs.select(F.col("b").alias("node"), F.col("a").alias("component")).union(pairs.select("a", "a").distinct())

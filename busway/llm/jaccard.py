@@ -36,8 +36,8 @@ GROWTH = 1.3
 CENTRES = 2
 BINS = 256
 BROADCAST_ROWS = 500_000
-BUFFER_BYTES = 3 << 20
-RANGE_BYTES = 128 << 20
+BUFFER_BYTES = 1 << 20
+RANGE_BYTES = 16 << 20  # of text; its hashes take about four times as much
 
 
 def sets_of(texts: list[bytes], shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,10 +227,12 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 cuts = np.searchsorted((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(1, ranges))
                 # The lowest bit of a node's name gives way to the flag.
                 name = (node & ~1) | looks
+                filled = np.flatnonzero(np.diff(np.concatenate([[0], cuts, [len(key)]])))
+                packed = [[part[k].tobytes() for k in filled]
+                          for part in (np.split(key.astype(np.uint32), cuts), np.split(name, cuts))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(ranges), pa.int32()), *[
-                        pa.array([p.tobytes() for p in np.split(v, cuts)], pa.binary())
-                        for v in (key.astype(np.uint32), name)]], names=["_range", "keys", "names"])
+                    [pa.array(filled, pa.int32()), *[pa.array(x, pa.binary()) for x in packed]],
+                    names=["_range", "keys", "names"])
 
     def meet(table: pa.Table) -> pa.Table:
         """Hashes that at least two nodes share, one of which looks for partners."""

@@ -34,6 +34,14 @@ def _rows(ddl_names: list[str], columns: list[pa.Array]) -> pa.Table:
     return pa.Table.from_arrays(columns, names=ddl_names)
 
 
+def _by_range(chunk: int, names: list[str], packed: list[list[np.ndarray]]) -> pa.Table:
+    """One row for each range that the chunk has hashes in, the first of ``packed`` holding them all."""
+    filled = [k for k, x in enumerate(packed[0]) if len(x)]
+    return _rows(["_chunk", "_range", *names], [
+        pa.array([chunk] * len(filled), pa.int32()), pa.array(filled, pa.int32()),
+        *[_binary([x[k] for k in filled]) for x in packed]])
+
+
 class Chunk:
     """Word hashes of a chunk's texts."""
 
@@ -109,10 +117,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         c = Chunk(table)
         h, at = c.runs(block)
         blocks = np.unique(h[c.place[at] % block == 0])
-        return _rows(["_chunk", "_range", "runs", "blocks"], [
-            pa.array(np.full(ranges, table["_chunk"][0].as_py()), pa.int32()), pa.array(np.arange(ranges), pa.int32()),
-            _binary([x.astype(np.uint32) for x in _packed(np.unique(h), ranges)]),
-            _binary([x.astype(np.uint32) for x in _packed(blocks, ranges)])])
+        return _by_range(table["_chunk"][0].as_py(), ["runs", "blocks"], [
+            [x.astype(np.uint32) for x in _packed(values, ranges)] for values in (np.unique(h), blocks)])
 
     def hits(table: pa.Table) -> pa.Table:
         """For each chunk, the runs that are blocks of another chunk.  The range stands for a hash's upper half."""
@@ -144,9 +150,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         np.add.at(near, at[hit] + 1, -1)
         w, start = c.runs(window)
         value, count = np.unique(w[np.cumsum(near)[start] > 0], return_counts=True)
-        return _rows(["_chunk", "_range", "windows"], [
-            pa.array(np.full(ranges, table["_chunk"][0].as_py()), pa.int32()), pa.array(np.arange(ranges), pa.int32()),
-            _binary(_packed(np.repeat(value, np.minimum(count, 2)), ranges))])
+        return _by_range(table["_chunk"][0].as_py(), ["windows"], [_packed(np.repeat(value, np.minimum(count, 2)), ranges)])
 
     def shared(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_py(), np.uint64) for x in table["windows"]]
