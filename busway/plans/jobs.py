@@ -3,8 +3,9 @@ merges of trips, incremental passages and the whole corridor study.
 
 Each job takes the input folder and an output folder (by default one under the
 session's checkpoint folder, see :func:`busway.sources.store.output_root`),
-writes its results partitioned by their grouping keys with dynamic partition
-overwrite, and returns the stored rows read back.
+writes its results partitioned by their grouping keys, and returns the stored
+rows read back.  Results computed whole go into a new run folder each time;
+with ``resume`` a run is read instead if it was made from the same input files.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql.types import StructType
 from busway.functions.joins import bounded_broadcast
 from busway.operators import cleaning
 from busway.plans.study import Study
-from busway.sources.store import (is_complete, key_bucket, merge_keyed, output_root, read_stored,
-                                  write_partitioned)
+from busway.sources.store import (input_state, is_complete, key_bucket, merge_keyed, newest_run, output_root,
+                                  read_stored, write_partitioned, write_run)
 from busway.sources.tables import Tables
 
 # Tasks that share the rows of one output partition when writing, so one busy key is not one task's work.
@@ -51,16 +52,16 @@ def _out(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) ->
 def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write planned buses per stop and hour as header CSV partitioned by mode; read it back.
 
-    Rows are ordered by stop_id and hour inside each file.  A rerun replaces the
-    mode partitions it writes, so the folder never accumulates copies.
+    Rows are ordered by stop_id and hour inside each file.  Every call writes a
+    run folder of its own and reads only that one.
     """
     path = _out(spark, data_dir, out_dir, "planned_stop_frequency_csv")
     planned = Study(spark, data_dir).planned_stopping.select(*schema(PLANNED_SCHEMA_DDL).fieldNames())
     # A few tasks per mode, split by stop, so the larger feed is not written by one task.
     ordered = (planned.repartition("mode", key_bucket(["stop_id"], WRITE_SPREAD))
                       .sortWithinPartitions("mode", "stop_id", "hour"))
-    write_partitioned(ordered, path, ["mode"], fmt="csv", options={"header": "true"})
-    back = read_stored(spark, path, schema(PLANNED_SCHEMA_DDL), fmt="csv", options={"header": "true"})
+    run = write_run(ordered, path, ["mode"], fmt="csv", options={"header": "true"})
+    back = read_stored(spark, run, schema(PLANNED_SCHEMA_DDL), fmt="csv", options={"header": "true"})
     return back.select(*schema(PLANNED_SCHEMA_DDL).fieldNames())
 
 
@@ -68,36 +69,33 @@ def write_by_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write observed stop passages into one folder per stop and read them back.
 
     Rows are shuffled by stop (and a journey bucket) first, so each stop's
-    folder gets a few files per write; a rerun replaces the folders of the
-    stops it writes.
+    folder gets a few files per write.  Every call writes a run folder of its
+    own and reads only that one.
     """
     path = _out(spark, data_dir, out_dir, "passages_by_stop")
     p = Study(spark, data_dir).stop_passages.select(*PASSAGE_COLUMNS)
     # Rows of a stop go to a few tasks (split by journey), so a busy stop is not one task's work.
-    write_partitioned(p.repartition("stop_id", key_bucket(["journey_id"], WRITE_SPREAD)), path, ["stop_id"])
-    return read_stored(spark, path, schema(PASSAGE_SCHEMA_DDL)).select(*PASSAGE_COLUMNS)
+    run = write_run(p.repartition("stop_id", key_bucket(["journey_id"], WRITE_SPREAD)), path, ["stop_id"])
+    return read_stored(spark, run, schema(PASSAGE_SCHEMA_DDL)).select(*PASSAGE_COLUMNS)
 
 
 def store_corridor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each corridor's axis vertices and numbered stops keyed by corridor; read the stops back.
 
-    Rewriting one corridor replaces only its partition.  See :func:`read_axes`
-    for the axis read back as one ordered line per corridor.
+    See :func:`read_axes` for the axis read back as one ordered line per corridor.
     """
     root = _out(spark, data_dir, out_dir, "corridors")
     s = Study(spark, data_dir)
     axis = s.axes.select("corridor_id", F.posexplode("vertices").alias("pos", "v")).select(
         "corridor_id", (F.col("pos") + 1).cast("int").alias("vertex"), F.col("v.x_m").alias("x_m"),
         F.col("v.y_m").alias("y_m"))
-    write_partitioned(axis.repartition("corridor_id"), f"{root}/axis", ["corridor_id"])
-    stops = s.seq_stops.select(*schema(STOP_SCHEMA_DDL).fieldNames())
-    write_partitioned(stops.repartition("corridor_id"), f"{root}/stops", ["corridor_id"])
-    return read_stored(spark, f"{root}/stops", schema(STOP_SCHEMA_DDL)).select(*schema(STOP_SCHEMA_DDL).fieldNames())
+    put(spark, root, "axis", axis, ["corridor_id"])
+    return put(spark, root, "stops", s.seq_stops.select(*schema(STOP_SCHEMA_DDL).fieldNames()), ["corridor_id"])
 
 
 def read_axes(spark: SparkSession, root: str) -> DataFrame:
     """Stored axes as one line per corridor: vertices ordered by their number."""
-    a = read_stored(spark, f"{root.rstrip('/')}/axis", schema(AXIS_SCHEMA_DDL))
+    a = read_stored(spark, newest_run(spark, f"{root.rstrip('/')}/axis"), schema(AXIS_SCHEMA_DDL))
     line = F.array_sort(F.collect_list(F.struct("vertex", "x_m", "y_m")))
     return (a.groupBy("corridor_id").agg(line.alias("v"))
              .select("corridor_id", F.transform("v", lambda p: F.struct(p["x_m"].alias("x_m"),
@@ -175,7 +173,7 @@ def incremental_stop_passages(spark: SparkSession, data_dir: str, out_dir: str |
     if missing.limit(1).count() > 0:
         todo = s.stop_passages_for(s.recorded_directed.join(missing.withColumnRenamed("trip_date", "date"),
                                                             "date", "left_semi"))
-        write_partitioned(todo.select(*PASSAGE_COLUMNS, "trip_date").repartition("trip_date"), path,
+        write_partitioned(todo.select(*PASSAGE_COLUMNS, "trip_date").hint("rebalance", "trip_date"), path,
                           ["trip_date"])
     if not is_complete(spark, path):
         return spark.createDataFrame([], schema(PASSAGE_SCHEMA_DDL))
@@ -185,29 +183,38 @@ def incremental_stop_passages(spark: SparkSession, data_dir: str, out_dir: str |
 # ------------------------------------------------------------------ stage jobs that store their results
 
 
-def put(spark: SparkSession, root: str, name: str, df: DataFrame, partition_cols=(), resume: bool = False,
-        fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Write ``df`` to ``root/name`` partitioned by ``partition_cols`` and read it back.
+def put(spark: SparkSession, root: str, name: str, df: DataFrame, partition_cols=(), resume: str = "") -> DataFrame:
+    """Write ``df`` as a new run under ``root/name``, partitioned by ``partition_cols``, and read it back.
 
-    With ``resume`` a result already committed there is read instead of
-    recomputed.  Otherwise the partitions it holds are replaced, so reruns
-    never add copies.
+    ``resume`` names the state of the input (see :func:`input_state`): a run
+    already committed for that state is read instead of computed again.  Rows
+    are dealt by partition key before the write, in tasks of even size, so the
+    number of files follows the data and not the number of tasks.
     """
     path = f"{root.rstrip('/')}/{name}"
-    if not (resume and is_complete(spark, path)):
-        write_partitioned(df, path, list(partition_cols), fmt, options)
-    return read_stored(spark, path, df.schema, fmt, options).select(*df.columns)
+    run = newest_run(spark, path, resume) if resume else None
+    if run is None:
+        run = write_run(df.hint("rebalance", *partition_cols), path, partition_cols, resume)
+    return read_stored(spark, run, df.schema).select(*df.columns)
 
 
-def _study(spark: SparkSession, data_dir: str, root: str, resume: bool) -> Study:
-    return Study(spark, data_dir, stage_dir=f"{root}/stages" if resume else None)
+def _state(spark: SparkSession, data_dir: str, resume: bool | str) -> str:
+    """The input's state if runs made from it may be reused, else an empty name."""
+    return input_state(spark, data_dir) if resume is True else resume or ""
 
 
-def load_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+def _study(spark: SparkSession, data_dir: str, root: str, resume: str, stages: str = "stages",
+           coach_services: DataFrame | None = None) -> Study:
+    return Study(spark, data_dir, f"{root}/{stages}/{resume}" if resume else None, coach_services)
+
+
+def load_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  resume: bool | str = False) -> DataFrame:
     """Write the seven feed tables typed and keyed by mode, report unreadable clock times,
     and return the stop times with seconds of the service day."""
     from busway.operators import feed
     root = _out(spark, data_dir, out_dir, "feed")
+    resume = _state(spark, data_dir, resume)
     t = Tables(spark, data_dir)
     for name in ("routes", "trips", "shapes", "frequencies", "calendar"):
         put(spark, root, name, t.read(name), ["mode"], resume)
@@ -219,18 +226,21 @@ def load_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return put(spark, root, "feed_stop_times", out, ["mode"], resume)
 
 
-def clean_pings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+def clean_pings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    resume: bool | str = False) -> DataFrame:
     """Write cleaned pings partitioned by date and rejected rows with their reason; return the cleaned rows."""
     root = _out(spark, data_dir, out_dir, "pings")
+    resume = _state(spark, data_dir, resume)
     t = Tables(spark, data_dir)
     put(spark, root, "quarantine", cleaning.quarantined_pings(t.pings), ["date"], resume)
     return put(spark, root, "clean", cleaning.clean_pings(t.pings, bounded_broadcast(t.alias_map)), ["date"], resume)
 
 
 def clean_recorded_trips_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             resume: bool = False, buckets: int = 16) -> DataFrame:
+                             resume: bool | str = False, buckets: int = 16) -> DataFrame:
     """Write the deduplicated trips keyed by journey_id (in journey buckets); return them."""
     root = _out(spark, data_dir, out_dir, "trips")
+    resume = _state(spark, data_dir, resume)
     t = Tables(spark, data_dir)
     trips = cleaning.clean_recorded_trips(t.recorded_trips, bounded_broadcast(t.alias_map))
     stored = put(spark, root, "recorded", trips.withColumn("bucket", key_bucket(["journey_id"], buckets)),
@@ -239,10 +249,11 @@ def clean_recorded_trips_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def define_corridor_stops_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              resume: bool = False) -> DataFrame:
+                              resume: bool | str = False) -> DataFrame:
     """Write each corridor's axis and numbered stops, and the lines at each of its stops for review."""
     from busway.operators import feed
     root = _out(spark, data_dir, out_dir, "corridors")
+    resume = _state(spark, data_dir, resume)
     s = _study(spark, data_dir, root, resume)
     axis = s.axes.select("corridor_id", F.posexplode("vertices").alias("pos", "v")).select(
         "corridor_id", (F.col("pos") + 1).cast("int").alias("vertex"), F.col("v.x_m").alias("x_m"),
@@ -257,18 +268,20 @@ def define_corridor_stops_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def observed_stop_passages_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               resume: bool = False) -> DataFrame:
+                               resume: bool | str = False) -> DataFrame:
     """Persist the closest-ping passages partitioned by date for the frequency jobs; return them."""
     root = _out(spark, data_dir, out_dir, "observed")
+    resume = _state(spark, data_dir, resume)
     p = Study(spark, data_dir).stop_passages.select(*PASSAGE_COLUMNS)
     return put(spark, root, "stop_passages", p, ["date"], resume)
 
 
 def observed_stop_frequency_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                resume: bool = False) -> DataFrame:
+                                resume: bool | str = False) -> DataFrame:
     """Write the hour-by-stop table of observed stopping frequency; return the per-stop rows."""
     from busway.operators import passages
     root = _out(spark, data_dir, out_dir, "observed")
+    resume = _state(spark, data_dir, resume)
     s = Study(spark, data_dir)
     freq = s.observed_stopping.select("stop_id", "hour", "passages", "observed")
     out = put(spark, root, "stop_frequency", freq, ["hour"], resume)
@@ -277,18 +290,20 @@ def observed_stop_frequency_job(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def planned_stop_frequency_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               resume: bool = False) -> DataFrame:
+                               resume: bool | str = False) -> DataFrame:
     """Write planned buses per stop and hour partitioned by mode; return them."""
     root = _out(spark, data_dir, out_dir, "planned")
+    resume = _state(spark, data_dir, resume)
     return put(spark, root, "stop_frequency", Study(spark, data_dir).planned_stopping, ["mode"], resume)
 
 
-def frequency_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False,
+def frequency_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool | str = False,
                          study: Study | None = None) -> DataFrame:
     """Write per corridor the stop summary, hourly profile, busiest-stop profile, afternoon extract
     and the summary row with its busiest stop; return the stop summary."""
     from busway.operators import reports
     root = _out(spark, data_dir, out_dir, "frequency")
+    resume = _state(spark, data_dir, resume)
     s = study or _study(spark, data_dir, root, resume)
     summary = put(spark, root, "stop_summary", s.summary, ["corridor_id"], resume)
     put(spark, root, "corridor_profile", s.profile, ["corridor_id"], resume)
@@ -301,17 +316,19 @@ def frequency_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def corridor_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         resume: bool = False) -> DataFrame:
+                         resume: bool | str = False) -> DataFrame:
     """Write the one-row-per-corridor summary keyed by corridor; return it."""
     root = _out(spark, data_dir, out_dir, "frequency")
+    resume = _state(spark, data_dir, resume)
     return put(spark, root, "corridor_summary", Study(spark, data_dir).corridor_summary, ["corridor_id"], resume)
 
 
 def corridor_speed_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              resume: bool = False, study: Study | None = None) -> DataFrame:
+                              resume: bool | str = False, study: Study | None = None) -> DataFrame:
     """Write segment speeds per hour, the worst hour and the speed map table per corridor;
     return the corridor speeds per hour."""
     root = _out(spark, data_dir, out_dir, "speed")
+    resume = _state(spark, data_dir, resume)
     s = study or _study(spark, data_dir, root, resume)
     put(spark, root, "segment_hourly_speed", s.segment_speeds, ["corridor_id"], resume)
     put(spark, root, "worst_hour", s.worst, ["corridor_id"], resume)
@@ -319,11 +336,12 @@ def corridor_speed_report_job(spark: SparkSession, data_dir: str, out_dir: str |
     return put(spark, root, "corridor_hourly_speed", s.corridor_speeds, ["corridor_id"], resume)
 
 
-def infer_coach_trips_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False,
+def infer_coach_trips_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool | str = False,
                           study: Study | None = None) -> DataFrame:
     """Write every inferred coach trip with its four percentages and validity, append the valid
     ones to the trip table tagged by source, and return the valid trips."""
     root = _out(spark, data_dir, out_dir, "coach")
+    resume = _state(spark, data_dir, resume)
     s = study or _study(spark, data_dir, root, resume)
     checked = (s.validated.join(s.trip_metrics.select("trip_id", "minutes", "n_pings", "speed_kmh"), "trip_id",
                                 "left")
@@ -336,27 +354,30 @@ def infer_coach_trips_job(spark: SparkSession, data_dir: str, out_dir: str | Non
                                                "departure_ts", "arrival_ts")
 
 
-def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True) -> DataFrame:
+def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   resume: bool | str = True) -> DataFrame:
     """Run every stage for all corridors in one job and return the corridor summary.
 
     Results go under ``out_dir`` (by default a stable folder for this input
     under the checkpoint folder), each keyed by corridor where it has one.
     Network stages are stored under ``out_dir/stages``; every stage or result
-    already committed there is read instead of recomputed, so a run stopped
-    part way resumes where it stopped and writes the same results as an
-    uninterrupted run.  Coach trips are inferred only for corridors that ask.
+    already committed there for the same input files is read instead of
+    recomputed, so a run stopped part way resumes where it stopped and writes
+    the same results as an uninterrupted run.  When any input file has changed,
+    everything is computed anew.  Coach trips are inferred only for corridors that ask.
     """
     root = _out(spark, data_dir, out_dir, "study")
+    resume = _state(spark, data_dir, resume)
     load_feed_job(spark, data_dir, f"{root}/feed", resume)
     clean_pings_job(spark, data_dir, f"{root}/pings", resume)
     clean_recorded_trips_job(spark, data_dir, f"{root}/trips", resume)
-    s = Study(spark, data_dir, stage_dir=f"{root}/stages")
+    s = _study(spark, data_dir, root, resume)
     put(spark, f"{root}/corridors", "stops", s.seq_stops, ["corridor_id"], resume)
     wanted = s.corridors.where(F.coalesce(F.col("infer_coach_trips"), F.lit(False))).select("corridor_id")
     coach = s.coach_services.join(wanted, "corridor_id", "left_semi").select(
         "corridor_id", F.explode("coach_services").alias("service"))
     if coach.limit(1).count() > 0:
-        wanted_coach = Study(spark, data_dir, stage_dir=f"{root}/coach_stages", coach_services=coach)
+        wanted_coach = _study(spark, data_dir, root, resume, "coach_stages", coach)
         infer_coach_trips_job(spark, data_dir, f"{root}/coach", resume, study=wanted_coach)
     put(spark, f"{root}/observed", "stop_frequency", s.observed_stopping, ["hour"], resume)
     put(spark, f"{root}/observed", "passing_frequency", s.observed_passing, ["corridor_id"], resume)
@@ -364,5 +385,6 @@ def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     put(spark, f"{root}/planned", "passing_frequency", s.planned_pass, ["corridor_id"], resume)
     frequency_report_job(spark, data_dir, f"{root}/frequency", resume, study=s)
     corridor_speed_report_job(spark, data_dir, f"{root}/speed", resume, study=s)
-    return read_stored(spark, f"{root}/frequency/corridor_summary", s.corridor_summary.schema) \
-        .select(*s.corridor_summary.columns)
+    columns = s.corridor_summary.schema
+    run = newest_run(spark, f"{root}/frequency/corridor_summary", resume or "*")
+    return read_stored(spark, run, columns).select(*columns.names)

@@ -1,10 +1,12 @@
 """Result tables in a folder: existence checks, keyed writes and keyed merges.
 
 Every stored result is a Parquet (or CSV) folder partitioned by its grouping
-keys.  Writes use dynamic partition overwrite, so a rerun replaces exactly the
-partitions it produces (one corridor, one date, one bucket) and leaves the
-others alone; an interrupted write leaves no partial partition behind, because
-Spark moves each finished partition into place at commit.
+keys.  A result computed whole goes into a new ``run-*`` folder each time, and
+readers take the newest committed one, so rows whose input is gone never
+linger.  A table that grows by batches is written with dynamic partition
+overwrite instead: a batch replaces exactly the partitions it produces (one
+date, one bucket) and leaves the others alone.  An interrupted write leaves
+nothing that readers take.
 
 ``merge_keyed`` is an upsert without a table format: rows carry a bucket
 column derived from their key, only the buckets a batch touches are read,
@@ -15,6 +17,7 @@ never reads the folder it overwrites.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -68,6 +71,33 @@ def completed_attempt(spark: SparkSession, path: str) -> str | None:
     return names[0]
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A name for what the tables of ``data_dir`` hold now: their files' paths, sizes and times of change."""
+    p, fs = _fs_path(spark, data_dir)
+    files, found = fs.listFiles(p, True), hashlib.sha1()
+    seen = []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    for line in sorted(seen):
+        found.update(f"{line}\n".encode())
+    return found.hexdigest()[:12]
+
+
+def newest_run(spark: SparkSession, path: str, state: str = "*") -> str | None:
+    """The newest committed run of a result stored under ``path``, of any input or of the one named by ``state``."""
+    pattern, fs = _fs_path(spark, f"{path.rstrip('/')}/run-*-{state}-*/{SUCCESS_MARK}")
+    return max((str(st.getPath().getParent().toString()) for st in fs.globStatus(pattern) or []), default=None)
+
+
+def write_run(df: DataFrame, path: str, partition_cols: Sequence[str], state: str = "", fmt: str = "parquet",
+              options: dict | None = None) -> str:
+    """Write the whole of a result as a new run under ``path`` and return the run's folder."""
+    run = f"{path.rstrip('/')}/run-{time.time_ns():020d}-{state or 'any'}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_cols).format(fmt).options(**(options or {})).save(run)
+    return run
+
+
 def store_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` unless a committed copy exists; read the copy back."""
     spark = df.sparkSession

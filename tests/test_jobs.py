@@ -31,7 +31,7 @@ def test_write_reports_round_trip_and_rerun(spark, data_root, tmp_path):
     n = first.count()
     again = jobs.write_reports(spark, src, out)
     assert again.count() == n
-    files = glob.glob(f"{out}/mode=*/*.csv")
+    files = glob.glob(f"{out}/run-*/mode=*/*.csv")
     assert files and all(open(f).readline().strip() == "stop_id,hour,planned" for f in files)
     for f in files:
         keys = [tuple(line.split(",")[:2]) for line in open(f).read().splitlines()[1:]]
@@ -43,7 +43,7 @@ def test_write_by_stop_makes_one_folder_per_stop(spark, data_root, tmp_path):
     out = str(tmp_path / "by_stop")
     back = jobs.write_by_stop(spark, src, out)
     same(back, queries.observed_stop_passages(spark, src))
-    folders = glob.glob(f"{out}/stop_id=*")
+    folders = glob.glob(f"{out}/run-*/stop_id=*")
     assert len(folders) == back.select("stop_id").distinct().count()
     one = folders[0]
     stop = one.rsplit("=", 1)[1]
@@ -107,6 +107,31 @@ def _split_ping_folder(spark, data_root, tmp_path, pieces=3):
     return str(dst)
 
 
+def test_rerun_follows_removed_rows(spark, data_root, tmp_path):
+    src, out = _split_ping_folder(spark, data_root, tmp_path), str(tmp_path / "corridors")
+    first = jobs.store_corridor(spark, src, out)
+    ids = sorted(r[0] for r in first.select("corridor_id").distinct().collect())
+    assert len(ids) > 1
+    table = pq.read_table(f"{src}/corridors.parquet").to_pandas()
+    os.unlink(f"{src}/corridors.parquet")
+    table[table.corridor_id != ids[0]].to_parquet(f"{src}/corridors.parquet")
+    for back in (jobs.store_corridor(spark, src, out), jobs.read_axes(spark, out)):
+        assert sorted(r[0] for r in back.select("corridor_id").distinct().collect()) == ids[1:]
+
+
+def test_resumed_job_takes_in_new_files_and_reuses_unchanged_runs(spark, data_root, tmp_path):
+    src, out = _split_ping_folder(spark, data_root, tmp_path), str(tmp_path / "pings")
+    later = f"{src}/pings.parquet/part-002.parquet"
+    held_back = pq.read_table(later)
+    os.unlink(later)
+    first = jobs.clean_pings_job(spark, src, out, resume=True).count()
+    assert jobs.clean_pings_job(spark, src, out, resume=True).count() == first
+    assert len(glob.glob(f"{out}/clean/run-*")) == 1
+    pq.write_table(held_back, later)
+    same(jobs.clean_pings_job(spark, src, out, resume=True), queries.clean_pings(spark, f"{data_root}/sf0.001"))
+    assert len(glob.glob(f"{out}/clean/run-*")) == 2
+
+
 def test_stream_clean_pings_equals_batch_cleaning(spark, data_root, tmp_path):
     src = _split_ping_folder(spark, data_root, tmp_path)
     out = str(tmp_path / "stream")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from busway.plans import jobs, queries
@@ -19,12 +21,11 @@ def test_corridor_study_resumes_without_duplicates(spark, data_root, tmp_path):
     out = str(tmp_path / "study")
     first = jobs.corridor_study(spark, src, out)
     same(first, queries.corridor_summary(spark, src))
-    n_summary = spark.read.parquet(f"{out}/frequency/stop_summary").count()
-    n_speed = spark.read.parquet(f"{out}/speed/corridor_hourly_speed").count()
+    stored = sorted(glob.glob(f"{out}/*/*/run-*"))
+    assert {"stop_summary", "corridor_hourly_speed"} <= {path.split("/")[-2] for path in stored}
     again = jobs.corridor_study(spark, src, out)
     assert again.count() == first.count()
-    assert spark.read.parquet(f"{out}/frequency/stop_summary").count() == n_summary
-    assert spark.read.parquet(f"{out}/speed/corridor_hourly_speed").count() == n_speed
+    assert sorted(glob.glob(f"{out}/*/*/run-*")) == stored
 
 
 def test_one_corridor_alone_equals_its_rows_in_a_joint_run(spark, data_root):
