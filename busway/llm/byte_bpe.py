@@ -180,7 +180,8 @@ def encode(text: Column | str, ranks: bytes) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         bpe = vocabulary(ranks)
         return pa.array((ids for some in _slices(texts) for ids in bpe.encode(some)), pa.binary())
-    return ids(text)
+    # Otherwise the optimizer would encode once more within every use of the ids in Python, decoding included.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, ranks: bytes) -> Column:
