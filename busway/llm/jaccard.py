@@ -13,7 +13,9 @@ looking at neighbours elsewhere is cheaper.
 
 Candidates are verified on the whole sets.  First each hash links its sets to one of them only.
 What is then still apart, though it shares a hash, is compared pair by pair, so that no link
-between components is lost while a large group of copies costs no more than its size.
+between components is lost while a large group of copies costs no more than its size.  Pairs whose
+sets must differ too much, by the parities of how many shingles fall in each of some bins, never
+leave that comparison.
 Equal sets are one node throughout.
 """
 
@@ -35,6 +37,7 @@ SPARE = 3  # segments indexed with one element left out
 GROWTH = 1.3
 CENTRES = 2
 BINS = 256
+PARITIES = [f"p{k}" for k in range(BINS // 64)]  # of the bins, 64 to a number
 BROADCAST_ROWS = 500_000
 BUFFER_BYTES = 1 << 20
 RANGE_BYTES = 16 << 20  # of text; its hashes take about four times as much
@@ -155,17 +158,19 @@ def signatures(texts: list[bytes], percent: int = PERCENT) -> tuple[np.ndarray,
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and node of each text's set, and how many of its shingles fall in each of some bins."""
+    """Size and node of each text's set, how many of its shingles fall in each of some bins, and those counts' parities."""
     for batch in batches:
         for first, some in words.slices(x.as_py() for x in batch["text"]):
             value, text, _ = sets_of(some)
             size, node = nodes_of(value, text, len(some))
             bins = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS)
+            odd = np.packbits((bins & 1).astype(np.uint8).reshape(-1, BINS), axis=1).view(np.int64)
             bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
             own = batch.slice(first, len(some))
             yield pa.RecordBatch.from_arrays(
                 [own["doc_id"], own["_th"], pa.array(size), pa.array(node, mask=size == 0),
-                 pa.array([x.tobytes() for x in bins], pa.binary())], names=["doc_id", "_th", "n_shingles", "node", "bins"])
+                 pa.array([x.tobytes() for x in bins], pa.binary()), *[pa.array(x) for x in odd.T.copy()]],
+                names=["doc_id", "_th", "n_shingles", "node", "bins", *PARITIES])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +219,8 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", _row_key().alias("_th"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    base = docs.mapInArrow(_nodes, f"doc_id {kind}, _th bigint, n_shingles bigint, node bigint, bins binary").checkpoint()
+    base = docs.mapInArrow(_nodes, f"doc_id {kind}, _th bigint, n_shingles bigint, node bigint, bins binary, "
+                           + ", ".join(f"{p} bigint" for p in PARITIES)).checkpoint()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
 
@@ -259,7 +265,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
               .applyInArrow(meet, "hash bigint, node bigint, looks boolean").checkpoint())
     even = F.col("node").bitwiseAND(F.lit(-2))
     nodes = base.where("node IS NOT NULL").groupBy(even.alias("node")).agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("last"), "doc_id", "_th", F.col("n_shingles").alias("n"), "bins")).alias("first")).checkpoint()
+        F.col("doc_id").isNull().alias("last"), "doc_id", "_th", F.col("n_shingles").alias("n"), "bins", *PARITIES)).alias("first")).checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are linked."""
@@ -290,15 +296,20 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # Then every pair that is still apart.  The component with most nodes under a hash is not paired with itself.
     apart = shared.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("hash").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    apart = apart.join(mixed.select("hash"), "hash", "left_semi").checkpoint()
+    apart = apart.join(mixed.select("hash"), "hash", "left_semi").join(
+        nodes.select("node", "first.n", *[f"first.{p}" for p in PARITIES]), "node").checkpoint()
     most = apart.groupBy("hash", "component").agg(F.count("*").alias("k")).groupBy("hash").agg(
         F.max(F.struct("k", "component")).alias("m"))
     few = apart.join(most, "hash").where("component != m.component").select(
-        "hash", F.col("node").alias("other"), F.col("component").alias("oc"), F.col("looks").alias("ol"))
-    rest = verified(apart.join(few, "hash").where("component != oc AND (looks OR ol)").select(*ordered("node", "other")))
+        "hash", F.col("node").alias("other"), F.col("component").alias("oc"), F.col("looks").alias("ol"),
+        F.col("n").alias("on"), *[F.col(p).alias(f"o{p}") for p in PARITIES])
+    # Every bin of different parity takes an element that only one of the two sets has.
+    odd = " + ".join(f"bit_count({p} ^ o{p})" for p in PARITIES)
+    near = f"{100 + percent} * ({odd}) <= {100 - percent} * (n + on)"
+    rest = verified(apart.join(few, "hash").where(f"component != oc AND (looks OR ol) AND {near}").select(*ordered("node", "other")))
     if not rest.isEmpty():
         group = components(links.union(rest)).checkpoint()
-    named = nodes.withColumn("first", F.col("first").dropFields("n", "bins")).join(group, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    named = nodes.withColumn("first", F.col("first").dropFields("n", "bins", *PARITIES)).join(group, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("least"))
     named = named.join(least, "component").select(F.col("node").alias("_node"), "least")
     return base.join(named, even == F.col("_node"), "left").select(
