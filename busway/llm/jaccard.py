@@ -88,9 +88,9 @@ def bands(percent: int, largest: int) -> list[tuple[int, int]]:
     return out
 
 
-def signatures(texts: list[bytes], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(texts: list[bytes], percent: int = PERCENT, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, node, whether the set looks for partners there) for the distinct sets of the texts."""
-    value, text, df = sets_of(texts)
+    value, text, df = sets_of(texts, shingle)
     size, node = nodes_of(value, text, len(texts))
     _, sole = np.unique(node, return_index=True)
     own = np.zeros(len(texts), bool)
@@ -157,26 +157,30 @@ def signatures(texts: list[bytes], percent: int = PERCENT) -> tuple[np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _nodes(shingle: int):
     """Size and node of each text's set, how many of its shingles fall in each of some bins, and those counts' parities."""
-    for batch in batches:
-        for first, some in words.slices(x.as_py() for x in batch["text"]):
-            value, text, _ = sets_of(some)
-            size, node = nodes_of(value, text, len(some))
-            bins = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS)
-            odd = np.packbits((bins & 1).astype(np.uint8).reshape(-1, BINS), axis=1).view(np.int64)
-            bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
-            own = batch.slice(first, len(some))
-            yield pa.RecordBatch.from_arrays(
-                [own["doc_id"], own["_th"], pa.array(size), pa.array(node, mask=size == 0),
-                 pa.array([x.tobytes() for x in bins], pa.binary()), *[pa.array(x) for x in odd.T.copy()]],
-                names=["doc_id", "_th", "n_shingles", "node", "bins", *PARITIES])
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [np.sort(sets_of([(t.as_py() or "").encode()])[0]).tobytes() for t in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], names=["node", "shingles"])
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, some in words.slices(x.as_py() for x in batch["text"]):
+                value, text, _ = sets_of(some, shingle)
+                size, node = nodes_of(value, text, len(some))
+                bins = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS)
+                odd = np.packbits((bins & 1).astype(np.uint8).reshape(-1, BINS), axis=1).view(np.int64)
+                bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
+                own = batch.slice(first, len(some))
+                yield pa.RecordBatch.from_arrays(
+                    [own["doc_id"], own["_th"], pa.array(size), pa.array(node, mask=size == 0),
+                     pa.array([x.tobytes() for x in bins], pa.binary()), *[pa.array(x) for x in odd.T.copy()]],
+                    names=["doc_id", "_th", "n_shingles", "node", "bins", *PARITIES])
+    return measure
+
+
+def _sets(shingle: int):
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.sort(sets_of([(t.as_py() or "").encode()], shingle)[0]).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], names=["node", "shingles"])
+    return collect
 
 
 def _possible(percent: int):
@@ -209,9 +213,10 @@ def _row_key():
     return F.xxhash64("doc_id", "text")
 
 
-def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """For every document: doc_id, _th (row key), n_shingles, component_id and first_key.
 
+    Texts are linked when at least ``percent`` of their shingles of ``shingle`` words are common.
     ``component_id`` is the smallest doc_id that links reach; ``first_key`` the row key of the
     group's first document.  Documents without words are groups of their own.  Null ids take part,
     but name a group only if all its ids are null.
@@ -219,7 +224,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", _row_key().alias("_th"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    base = docs.mapInArrow(_nodes, f"doc_id {kind}, _th bigint, n_shingles bigint, node bigint, bins binary, "
+    base = docs.mapInArrow(_nodes(shingle), f"doc_id {kind}, _th bigint, n_shingles bigint, node bigint, bins binary, "
                            + ", ".join(f"{p} bigint" for p in PARITIES)).checkpoint()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
@@ -227,7 +232,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, some in words.slices((x.as_py() for x in batch["text"]), BUFFER_BYTES):
-                key, node, looks = signatures(some, percent)
+                key, node, looks = signatures(some, percent, shingle)
                 order = np.argsort(key)
                 key, node, looks = key[order], node[order], looks[order]
                 cuts = np.searchsorted((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(1, ranges))
@@ -278,7 +283,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         wanted = wanted.checkpoint()
         if wanted.count() <= BROADCAST_ROWS:  # two numbers a row; beyond that the texts are shuffled
             wanted = F.broadcast(wanted)
-        sets = docs.join(wanted, "_th").dropDuplicates(["_th"]).select("node", "text").mapInArrow(_sets, "node bigint, shingles binary")
+        sets = docs.join(wanted, "_th").dropDuplicates(["_th"]).select("node", "text").mapInArrow(_sets(shingle), "node bigint, shingles binary")
         for c, x in ("a", "x"), ("b", "y"):
             near = near.join(sets.select(F.col("node").alias(c), F.col("shingles").alias(x)), c)
         return near.select("a", "b", "x", "y").mapInArrow(_linked(percent), "a bigint, b bigint").checkpoint()
@@ -317,12 +322,12 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.coalesce("least._th", "_th").alias("first_key"))
 
 
-def similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """doc_id, n_shingles (size of its set) and component_id for every document; see ``groups``."""
-    return groups(docs, percent).drop("_th", "first_key")
+    return groups(docs, percent, shingle).drop("_th", "first_key")
 
 
-def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """The first document of every group, with all its columns.  Rows repeated exactly are one document."""
-    first = groups(docs, percent).select(F.col("first_key").alias("_key")).distinct()
+    first = groups(docs, percent, shingle).select(F.col("first_key").alias("_key")).distinct()
     return docs.withColumn("_key", _row_key()).join(first, "_key").dropDuplicates(["_key"]).drop("_key")

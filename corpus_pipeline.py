@@ -23,9 +23,9 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, which share 80 % of their runs of five words."""
     ensure_checkpoint_dir(spark)
-    return jaccard.one_of_each(docs)
+    return jaccard.one_of_each(docs, percent=80, shingle=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

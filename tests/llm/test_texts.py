@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from busway.llm import (attention, byte_bpe, chat, components, jaccard, leaks, licences, quality_rules, repeats,
                         sharding, token_files)
 
@@ -42,18 +43,18 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, size: int = 4) -> frozenset:
     low = bytes(range(256)).replace(bytes(range(65, 91)), bytes(range(97, 123)))
     w = [x.translate(low) for x in words(text)]
-    return frozenset(tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))) if w else frozenset()
+    return frozenset(tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))) if w else frozenset()
 
 
-def groups_by_comparing_all(rows) -> dict:
-    sets = [shingles(r["text"]) for r in rows]
+def groups_by_comparing_all(rows, percent: int = 85, size: int = 4) -> dict:
+    sets = [shingles(r["text"], size) for r in rows]
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
                 group = [group[j] if g == group[i] else g for g in group]
     return {k: group[k] for k in range(len(rows))}
 
@@ -73,6 +74,17 @@ def test_similar_texts_match_comparing_all_pairs(docs):
     assert kept.count() == len(set(group.values()))
 
 
+def test_pipeline_keeps_one_of_texts_that_share_80_percent_of_five_word_shingles(spark, docs):
+    group = groups_by_comparing_all(docs.collect(), 80, 5)
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == len(set(group.values()))
+    # One word of 50 changed: 80.4 % of the five-word shingles are common, but only 84.3 % of the four-word ones.
+    text = prose(random.Random(8), 50)
+    pair = [" ".join(text), " ".join([*text[:25], "changed", *text[26:]])]
+    d = spark.createDataFrame([(k, t, "host", 1.0, "") for k, t in enumerate(pair)], DOCS)
+    assert corpus_pipeline.drop_near_copies(spark, d, "").count() == 1
+    assert jaccard.one_of_each(d).count() == 2
+
+
 def test_removed_repeats_match_brute_force(docs):
     rows = docs.collect()
     seen: dict[tuple, int] = {}
