@@ -169,6 +169,87 @@ def test_licences(spark):
     assert got == {0: "MIT", 1: "Apache-2.0", 2: None, 3: None, 4: None, 5: "BSD-2-Clause"}
 
 
+def gnu(what: str, terms: str, version: str, colon: str = ":", comma: str = ",") -> str:
+    return (f"This {what} is free software{colon} you can redistribute it and/or modify\nit under the terms of the GNU {terms} as "
+            f"published by\nthe Free Software Foundation{comma} {version}.\n\nThis {what} is distributed in the hope that it will be useful.")
+
+
+LATER = "either version {} of the License, or\n(at your option) any later version"
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = [
+    ("GPL-3.0-or-later", gnu("program", "General Public License", LATER.format(3))),
+    ("GPL-3.0-or-later", gnu("program", "General Public License", LATER.format(3), ";", ";")),
+    ("GPL-2.0-or-later", gnu("program", "General Public License", LATER.format(2), ";", ";")),
+    ("GPL-2.0-only", gnu("program", "General Public License", "version 2", ";", ";")),
+    ("GPL-2.0-only", gnu("program", "General Public License version 2", "").replace("Foundation, .", "Foundation.")),
+    ("GPL-3.0-only", gnu("program", "General Public License version 3", "").replace("Foundation, .", "Foundation.")),
+    ("GPL-3.0-only", gnu("program", "General Public License", "version 3 of the License")),
+    ("LGPL-2.0-or-later", gnu("library", "Library General Public License", LATER.format(2), ";", ";")),
+    ("LGPL-2.1-or-later", gnu("library", "Lesser General Public License", LATER.format("2.1"), ";", ";")),
+    ("LGPL-3.0-or-later", gnu("program", "Lesser General Public License", LATER.format(3))),
+    ("AGPL-3.0-or-later", gnu("program", "Affero General Public License", LATER.format(3))),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0
+(the "License"); you may not use this file except in
+compliance with the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", '0. Definitions.\n\n"This License" refers to version 3 of the GNU General Public License.\n\n'
+                + gnu("program", "General Public License", LATER.format(3))),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+]
+
+
+def test_official_notices_however_they_wrap(spark):
+    rows = []
+    for name, notice in NOTICES:
+        # The holder is made up.
+        whole = "Copyright (c) 2020 Some Holder\n\n" + notice
+        forms = [notice, " ".join(notice.split()), whole, "/*\n" + "\n".join(f" * {x}".rstrip() for x in whole.split("\n")) + "\n */"]
+        if not notice.startswith("This work"):
+            forms.append(" ".join(whole.split()))
+        rows += [(name, x) for x in forms]
+    d = spark.createDataFrame(rows, "want string, text string")
+    assert [(r["want"], r["text"]) for r in licences.recognise(d).collect() if r["licence"] != r["want"]] == []
+
+
 def test_leaks_within_the_error_budget(spark):
     rng = random.Random(3)
     item = " ".join(prose(rng, 40))
