@@ -6,7 +6,8 @@ items are sought in one pass over each text, and around every piece found, Myers
 algorithm computes the smallest edit distance between the item and any stretch of the text.
 
 Texts are compared in lower case, as words and numbers separated by single blanks.  Items of
-fewer than five words identify nothing and are not sought; null and empty texts leak nothing.
+fewer than five words identify nothing and are not sought; in scripts written without blanks, such
+as Chinese, Japanese and Thai, every character counts as a word.  Null and empty texts leak nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ ERROR_PCT = 5
 MIN_WORDS = 5
 BLOCK_CHARS = 4_000_000
 _OTHER = re.compile(r"[\W_]+")
+# Thai and Lao, Burmese, Khmer, kana and Han characters.
+_UNSPACED = (r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+             r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+_WORD = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
 
 
 def plain(text: str | None) -> str:
@@ -106,7 +111,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     block, size = [], 0
     for r in benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
         text = plain(r["text"])
-        if text.count(" ") + 1 >= MIN_WORDS:
+        if len(_WORD.findall(text)) >= MIN_WORDS:
             block.append((r["item_id"], text))
             size += len(text)
         if size >= BLOCK_CHARS:

@@ -265,6 +265,16 @@ def test_leaks_within_the_error_budget(spark):
     assert leaks.find_leaks(d, b.limit(0)).count() == 0
 
 
+def test_leaks_in_scripts_without_blanks(spark):
+    # Questions made up for the test, of one to three stretches between punctuation marks.
+    items = ["世界上最高的山峰叫什么名字？", "日本で一番長い川は、何という川ですか。", "小明有三个苹果，吃了一个，还剩几个？", "ภาษาไทยของคน", "什么？", "two words"]
+    texts = [f"前文。{t}后文" for t in items[:3]] + [f"ก {items[3]} ข", "这是什么？", "just two words here", "没有问题的文章。"]
+    d = spark.createDataFrame([(k, t, None, 0.0, "") for k, t in enumerate(texts)], DOCS)
+    b = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {tuple(r) for r in leaks.find_leaks(d, b).collect()} == {(k, k, 0) for k in range(4)}
+    assert {r["doc_id"] for r in leaks.without_leaks(d, b).collect()} == {4, 5, 6}
+
+
 def test_edits_match_dynamic_programming():
     rng = random.Random(4)
     for _ in range(300):
