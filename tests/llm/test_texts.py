@@ -11,6 +11,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from busway.llm import (attention, byte_bpe, chat, components, jaccard, leaks, licences, quality_rules, repeats,
@@ -275,6 +276,22 @@ def test_leaks_in_scripts_without_blanks(spark):
     assert {r["doc_id"] for r in leaks.without_leaks(d, b).collect()} == {4, 5, 6}
 
 
+def test_texts_are_searched_once_for_a_benchmark_of_any_size(spark):
+    rng = random.Random(5)
+    items = [" ".join(prose(rng, 40)) for _ in range(20)]
+    d = spark.createDataFrame([(k, f"before {t} after", None, 0.0, "") for k, t in enumerate(items)], DOCS)
+    b = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    # Long items that no text quotes, nine million characters in all.
+    others = F.concat_ws(" ", *[F.sha2(F.concat_ws("-", "id", F.lit(k)), 256) for k in range(46)])
+    large = b.unionAll(spark.range(100, 3100).select("id", others))
+
+    def searches(benchmark):
+        return leaks.find_leaks(d, benchmark)._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+
+    assert searches(large) == searches(b)
+    assert {tuple(r) for r in leaks.find_leaks(d, large).collect()} == {(k, k, 0) for k in range(20)}
+
+
 def test_edits_match_dynamic_programming():
     rng = random.Random(4)
     for _ in range(300):
