@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from busway.llm import attention, byte_bpe, chat, jaccard, leaks, licences, quality_rules, repeats, sharding, token_files
+from busway.llm import (attention, byte_bpe, chat, jaccard, leaks, licences, mixing, phrases, quality_rules, repeats,
+                        sharding, token_files)
 from busway.session import ensure_checkpoint_dir
 
 
@@ -103,3 +104,26 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies: the group of every document under links of 85 % common shingles."""
     return jaccard.similar(documents(spark, data_dir))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = phrases.best(phrases.collocations(documents(spark, data_dir)), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix one and a half times the corpus takes of every document.
+
+    In order of name, sources weigh 3, 1, 2, 3, 1, 2 and so on; none is repeated more than twice.
+    """
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
+    path = scratch(spark, "sizes")
+    documents(spark, data_dir).select("doc_id", "source", size.alias("size"), F.crc32("text").alias("text_crc32")
+                                      ).write.parquet(path)
+    sizes = spark.read.parquet(path)
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "weight", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (place - 1) % 3 + 1))
+    mix = mixing.copies(sizes, mixing.source_targets(sources, 1.5, 2.0), ["doc_id", "text_crc32"])
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
