@@ -5,6 +5,7 @@
 * ``grid_join`` is a spatial proximity join: the line-segment side is exploded to
   every square cell its radius-padded box touches, each point gets its one cell,
   and the equi-join on the cell is followed by the exact distance test.
+* ``keep_near`` cuts points down to the grid cells around some targets, before dearer joins.
 * ``interval_join`` attaches points in time to intervals of the same key through
   hour buckets, so no task ever holds a whole vehicle's history.
 * ``range_join_1d`` pairs marker intervals with segment ranges through buckets.
@@ -87,6 +88,17 @@ def grid_join(points: DataFrame, segments: DataFrame, radius: float, cell: float
     return joined.where(F.col("dist_m") <= r)
 
 
+def keep_near(points: DataFrame, targets: DataFrame, radius: float, px: str = "x_m", py: str = "y_m") -> DataFrame:
+    """Points in the grid cells within ``radius`` of a target point: all points that near, and some farther ones."""
+    def around(c: str):
+        cell = F.floor(F.col(c) / F.lit(float(radius)))
+        return F.explode(F.sequence(cell - 1, cell + 1))
+
+    cells = targets.select(around(px).alias("__cx"), py).select("__cx", around(py).alias("__cy")).distinct()
+    cell_of = [(F.floor(F.col(c) / F.lit(float(radius))) == F.col(k)) for c, k in ((px, "__cx"), (py, "__cy"))]
+    return points.join(bounded_broadcast(cells), cell_of, "left_semi")
+
+
 TIME_BUCKET = "__b"
 
 

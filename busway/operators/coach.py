@@ -29,8 +29,8 @@ GARAGE = "garagem"
 START, MIDDLE, END = "start", "middle", "end"
 
 
-def coach_service_names(routes: DataFrame) -> DataFrame:
-    return (routes.where((F.col("mode") == MUNICIPAL) & (F.col("route_type") == COACH_ROUTE_TYPE))
+def coach_service_names(routes: DataFrame, route_type: int = COACH_ROUTE_TYPE) -> DataFrame:
+    return (routes.where((F.col("mode") == MUNICIPAL) & (F.col("route_type") == route_type))
                   .select(F.col("route_short_name").alias("service")).distinct())
 
 
@@ -41,6 +41,17 @@ def scan_service_pings(clean_pings: DataFrame, services: DataFrame) -> DataFrame
         "vehicle_id", "ts", "date", "service", "lat", "lon", "x_m", "y_m", "place_type")
 
 
+def service_vehicles(pings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Raw pings of the vehicles that report one of the ``code`` values at least once.
+
+    Cleaning needs all reports of such a vehicle, since the one kept of several at the same
+    second decides the service; other vehicles need not be cleaned at all.
+    """
+    listed = bounded_broadcast(codes.select(F.col("code").alias("service")).distinct())
+    vehicles = pings.join(listed, "service", "left_semi").select("vehicle_id").distinct()
+    return pings.join(bounded_broadcast(vehicles), "vehicle_id", "left_semi")
+
+
 def classify_zones(pings: DataFrame, terminals: DataFrame, radius: float = TERMINAL_ZONE_M) -> DataFrame:
     """Zone of each ping: start near the first terminal, else end near the last, else middle."""
     t = bounded_broadcast(terminals.select("service", "first_x_m", "first_y_m", "last_x_m", "last_y_m"))

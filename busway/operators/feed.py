@@ -204,7 +204,7 @@ def planned_arrivals(trips: DataFrame, stop_times: DataFrame, frequencies: DataF
     """Every planned arrival (mode, trip_id, stop_id, service, direction_id, arrival_secs, hour)."""
     t = trip_service(planned_trips(trips, calendar, weekdays), aliases).select(
         "trip_id", "mode", "service", "direction_id")
-    st = stop_times.join(t.select("trip_id", "mode"), ["trip_id", "mode"], "left_semi")
+    st = filter_feed_by_trip(stop_times, t)
     fr = frequencies.join(t.select("trip_id", "mode"), ["trip_id", "mode"], "left_semi")
     arr = expand_headways(st, fr, include_end).where(F.col("arrival_secs").isNotNull())
     return arr.join(t, ["trip_id", "mode"]).withColumn("hour", hour_of_secs(F.col("arrival_secs")))

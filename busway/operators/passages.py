@@ -214,14 +214,46 @@ def headway_regularity(gaps: DataFrame, arrivals: DataFrame, mode: str = "munici
                       (F.lit(60.0) / F.col("planned_per_hour")).alias("planned_headway_min"))
 
 
-def frequency_matrix(freq: DataFrame) -> DataFrame:
-    """Hour-by-stop matrix in long form: every (hour with rows, stop with rows), NULL gaps.
+def frequency_matrix(freq: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hour-by-stop matrix in long form: every (hour with rows, stop with rows) of each key, NULL gaps.
 
     Built from a 24-hour spine per stop and a semi-join on the hours present,
     never from a cross join.
     """
-    stops = freq.select("stop_id").distinct()
-    hours = freq.select("hour").distinct()
-    grid = stops.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).join(hours, "hour", "left_semi")
-    return grid.join(freq.select("hour", "stop_id", "observed"), ["hour", "stop_id"], "left").select(
-        "hour", "stop_id", "observed")
+    keys = list(keys)
+    stops = freq.select(*keys, "stop_id").distinct()
+    hours = freq.select(*keys, "hour").distinct()
+    grid = stops.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).join(hours, [*keys, "hour"], "left_semi")
+    return grid.join(freq.select(*keys, "hour", "stop_id", "observed"), [*keys, "hour", "stop_id"], "left").select(
+        *keys, "hour", "stop_id", "observed")
+
+
+def matrix_lines(matrix: DataFrame, key: str) -> DataFrame:
+    """The matrix of each ``key`` as lines of CSV: a header with a column per stop, then a line per hour.
+
+    Returns (key, hour, line), the header having hour -1.  Every stop has a row in every hour of its
+    matrix, so the columns of all lines agree.
+    """
+    def line(first, values):
+        return F.concat_ws(",", F.array(first), values)
+
+    def quoted(c):
+        return F.when(c.rlike('[,"\\r\\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+
+    hours = matrix.groupBy(key, "hour").agg(F.array_sort(F.collect_list(F.struct("stop_id", "observed"))).alias("v"))
+    rows = hours.select(key, "hour", line(F.col("hour").cast("string"), F.transform(
+        "v", lambda x: F.coalesce(x["observed"].cast("string"), F.lit("")))).alias("line"))
+    stops = matrix.groupBy(key).agg(F.array_sort(F.collect_set("stop_id")).alias("v"))
+    return stops.select(key, F.lit(-1).alias("hour"), line(F.lit("hour"), F.transform("v", quoted)).alias("line")).unionByName(rows)
+
+
+def with_coach_passages(recorded: DataFrame, inferred: DataFrame, n_days: int) -> DataFrame:
+    """Passages per (corridor_id, stop_id, kind, hour) of recorded and of inferred trips together.
+
+    Both inputs have a row per passage.  ``coach_passages`` counts the inferred ones;
+    ``observed`` is the rounded number of all passages a day.
+    """
+    keys = ["corridor_id", "stop_id", "kind", "hour"]
+    both = recorded.select(*keys, F.lit(0).alias("coach")).unionByName(inferred.select(*keys, F.lit(1).alias("coach")))
+    c = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("passages"), F.sum("coach").alias("coach_passages"))
+    return c.withColumn("observed", per_day("passages", n_days))

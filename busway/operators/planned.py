@@ -6,6 +6,8 @@ are borrowed from the nearest corridor stop where the line does call.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,13 @@ def borrow_schedule(seq_stops: DataFrame, feet: DataFrame, shape_edges: DataFram
     return rows.select("corridor_id", "stop_id", "mode", "trip_id", "proxy_stop_id", "arrival_time")
 
 
-def planned_passing(borrowed: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Planned buses per (corridor, mode, stop, hour) passing each corridor stop.
+def planned_passing(borrowed: DataFrame, arrivals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Planned buses per (corridor, mode, stop, hour) passing each corridor stop, split by columns of ``arrivals``.
 
     ``arrivals`` are planned arrivals (calendar-filtered, headways expanded); each
     borrowed (trip, proxy) takes every arrival of that trip at the proxy.
     """
     b = borrowed.select("corridor_id", "stop_id", "mode", "trip_id", "proxy_stop_id").distinct()
-    a = arrivals.select("mode", "trip_id", F.col("stop_id").alias("proxy_stop_id"), "hour")
+    a = arrivals.select("mode", "trip_id", F.col("stop_id").alias("proxy_stop_id"), "hour", *by)
     return (b.join(a, ["mode", "trip_id", "proxy_stop_id"])
-             .groupBy("corridor_id", "mode", "stop_id", "hour").agg(F.count(F.lit(1)).alias("planned")))
+             .groupBy("corridor_id", "mode", "stop_id", "hour", *by).agg(F.count(F.lit(1)).alias("planned")))

@@ -133,6 +133,26 @@ def busiest_stop(seq_stops, peak, observed_passing) -> DataFrame:
     return best.select("corridor_id", "b.stop_id", "b.stop_sequence", "b.observed")
 
 
+def planned_at_stops(seq_stops, planned_stopping, planned_pass) -> DataFrame:
+    """Planned buses stopping at and passing each corridor stop per mode and hour, 0 where only the other is planned."""
+    keys = ["corridor_id", "stop_id", "mode", "hour"]
+    stops = seq_stops.select("corridor_id", "stop_id")
+    stopping = planned_stopping.join(stops, "stop_id").select(*keys, F.col("planned").alias("stopping"))
+    passing = planned_pass.select(*keys, F.col("planned").alias("passing"))
+    return stopping.join(passing, keys, "full").na.fill(0, ["stopping", "passing"]).select(*keys, "stopping", "passing")
+
+
+def window_summary(corridors, peak, busiest, planned_pass, worst) -> DataFrame:
+    """One row per corridor: peak hour, busiest stop then, buses observed and planned there, slowest hour."""
+    plan = planned_pass.groupBy("corridor_id", "stop_id", "hour").agg(F.sum("planned").alias("planned"))
+    top = (peak.select("corridor_id", "hour").join(busiest.select("corridor_id", "stop_id", "observed"), "corridor_id")
+               .join(plan, ["corridor_id", "stop_id", "hour"], "left"))
+    top = top.select("corridor_id", F.col("hour").alias("peak_hour"), F.col("stop_id").alias("busiest_stop_id"),
+                     "observed", F.coalesce("planned", F.lit(0)).alias("planned"))
+    slow = worst.select("corridor_id", F.col("hour").alias("worst_hour"), F.col("speed_kmh").alias("worst_speed_kmh"))
+    return corridors.select("corridor_id").join(top, "corridor_id", "left").join(slow, "corridor_id", "left")
+
+
 def busiest_stop_profile(busiest, observed_passing, planned_pass) -> DataFrame:
     b = hour_spine(busiest.select("corridor_id", "stop_id"))
     o = observed_passing.select("corridor_id", "stop_id", "hour", F.col("observed").alias("obs_passing"))

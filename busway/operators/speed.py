@@ -19,6 +19,7 @@ from busway.operators.geometry import point_at, way_edges
 PING_TO_AXIS_M = 30.0
 BACKWARD_TOLERANCE_M = -5
 SEGMENT_MARGIN_M = 2.0
+AT_STOP_M = 30.0
 TUNNEL_DISTANCE_M = 10.0
 WORST_HOUR_SAMPLE_SHARE = 0.1
 # Ways that do not count as road tunnels for cutting segments.
@@ -32,7 +33,7 @@ def locate_pings(pings: DataFrame, axis_edges: DataFrame, axes: DataFrame, keys=
     marker = least(N, floor(s * N / L) + 1) with N = floor(L); on ties the lowest edge wins.
     """
     keys = list(keys)
-    pairs = grid_join(pings.select(*keys, "x_m", "y_m"), axis_edges, radius, cell=100.0)
+    pairs = grid_join(pings.select(*dict.fromkeys([*keys, "x_m", "y_m"])), axis_edges, radius, cell=100.0)
     pairs = pairs.withColumn("s", F.col("start_m") + F.col("t") * F.col("length_m"))
     best = (pairs.groupBy("corridor_id", *keys)
                  .agg(F.min(F.struct("dist_m", "seq", "s")).alias("b"))
@@ -44,22 +45,41 @@ def locate_pings(pings: DataFrame, axis_edges: DataFrame, axes: DataFrame, keys=
     return best.select("corridor_id", *keys, "s_m", "marker", "distance_m")
 
 
+def at_stops(located_trip_pings: DataFrame, stops: DataFrame, lines: DataFrame,
+             radius: float = AT_STOP_M) -> DataFrame:
+    """Add ``stops``: the stops within ``radius`` of a trip's ping at which the trip's line calls (or NULL).
+
+    ``stops``: (stop_id, x_m, y_m); ``lines``: (stop_id, service, direction_id).
+    """
+    at = stops.select("stop_id", F.col("x_m").alias("x1"), F.col("y_m").alias("y1"), F.col("x_m").alias("x2"),
+                      F.col("y_m").alias("y2")).join(lines.select("stop_id", "service", "direction_id"), "stop_id")
+    keys = ["corridor_id", "journey_id", "ts"]
+    near = grid_join(located_trip_pings.select(*keys, "service", "direction_id", "x_m", "y_m"), at, radius, cell=100.0,
+                     keys=["service", "direction_id"])
+    return located_trip_pings.join(near.groupBy(*keys).agg(F.collect_set("stop_id").alias("stops")), keys, "left")
+
+
 def ping_steps(located_trip_pings: DataFrame) -> DataFrame:
     """Differences between consecutive located pings of a trip along a corridor.
 
     Input: (corridor_id, journey_id, ts, marker).  Steps going back 5 m or more are
-    dropped after pairing; smaller reversals count as 0 m.
+    dropped after pairing; smaller reversals count as 0 m.  If the pings tell the ``stops``
+    they lie at (see ``at_stops``), a step between two pings at one stop is ``dwelling``.
     """
     w = Window.partitionBy("corridor_id", "journey_id").orderBy("ts")
     s = (located_trip_pings.withColumn("prev_marker", F.lag("marker").over(w))
-                           .withColumn("prev_ts", F.lag("ts").over(w))
-                           .where(F.col("prev_marker").isNotNull()))
+                           .withColumn("prev_ts", F.lag("ts").over(w)))
+    dwelling = []
+    if "stops" in s.columns:
+        s = s.withColumn("dwelling", F.coalesce(F.arrays_overlap("stops", F.lag("stops").over(w)), F.lit(False)))
+        dwelling = ["dwelling"]
+    s = s.where(F.col("prev_marker").isNotNull())
     raw = F.col("marker") - F.col("prev_marker")
     s = s.where(raw > BACKWARD_TOLERANCE_M).withColumn("d_marker", F.greatest(raw, F.lit(0)).cast("int"))
     s = s.withColumn("dt_s", secs_between(F.col("prev_ts"), F.col("ts")).cast("long"))
     s = s.withColumn("speed_ms", F.when(F.col("dt_s") != 0, F.col("d_marker") / F.col("dt_s")))
     return s.select("corridor_id", "journey_id", "ts", F.col("prev_marker").cast("int"), "marker", "d_marker",
-                    "dt_s", "speed_ms")
+                    "dt_s", "speed_ms", *dwelling)
 
 
 def tunnel_edges(roads: DataFrame) -> DataFrame:
@@ -128,7 +148,8 @@ def allocate_steps(steps: DataFrame, bounds: DataFrame) -> DataFrame:
     j = j.withColumn("dist_m", d.cast("double"))
     j = j.withColumn("time_s", F.when(F.col("dist_m") == 0, F.col("dt_s").cast("double"))
                      .otherwise(F.col("dist_m") / F.col("speed_ms")))
-    return j.select("corridor_id", "journey_id", "ts", "segment_id", "dist_m", "time_s")
+    return j.select("corridor_id", "journey_id", "ts", "segment_id", "dist_m", "time_s",
+                    *[c for c in ("dwelling",) if c in steps.columns])
 
 
 def trip_segment_speed(pieces: DataFrame) -> DataFrame:
@@ -149,6 +170,45 @@ def segment_hourly_speed(trip_speeds: DataFrame) -> DataFrame:
     return g.select("corridor_id", "segment_id", "hour", speed.alias("speed_kmh"), "samples")
 
 
+def running_speed(pieces: DataFrame) -> DataFrame:
+    """Hourly segment speeds with and without the time at stops, and that time.
+
+    ``pieces`` are those of steps that tell whether they are ``dwelling``.  Both speeds are
+    means over the same trips, weighted by distance, as in ``segment_hourly_speed``; the
+    running one leaves out distance and time of dwelling steps.
+    """
+    stands = F.col("dwelling")
+    trips = pieces.groupBy("corridor_id", "segment_id", "journey_id").agg(
+        F.hour(F.min("ts")).alias("hour"), F.sum("dist_m").alias("all_m"), F.sum("time_s").alias("all_s"),
+        F.sum(F.when(~stands, F.col("dist_m"))).alias("run_m"), F.sum(F.when(~stands, F.col("time_s"))).alias("run_s"),
+        F.sum(F.when(stands, F.col("time_s"))).alias("stand_s"))
+
+    def mean(d: str, t: str):
+        speed = F.when(F.col(t) != 0, F.col(d) / F.col(t) * 3.6)
+        total = F.sum(F.when(speed.isNotNull(), F.col(d)))
+        return F.when(total != 0, round_half_even(F.sum(speed * F.col(d)) / total, 2))
+
+    return trips.groupBy("corridor_id", "segment_id", "hour").agg(
+        mean("all_m", "all_s").alias("speed_kmh"), mean("run_m", "run_s").alias("running_kmh"),
+        F.coalesce(F.sum("stand_s"), F.lit(0.0)).alias("dwell_s"), F.count(F.lit(1)).alias("samples"))
+
+
+def bus_delay(trip_speeds: DataFrame, seg_speeds: DataFrame, n_days: int) -> DataFrame:
+    """Bus minutes lost a day per segment and hour, against the segment's speed in its fastest hour.
+
+    Hours with a tenth of the segment's largest sample or less do not set the free speed.
+    A trip that stands still loses its whole time.
+    """
+    keys = ["corridor_id", "segment_id"]
+    most = seg_speeds.groupBy(*keys).agg(F.max("samples").alias("most"))
+    free = (seg_speeds.join(most, keys).where(F.col("samples") > WORST_HOUR_SAMPLE_SHARE * F.col("most"))
+            .groupBy(*keys).agg(F.max("speed_kmh").alias("free_kmh")).where(F.col("free_kmh") > 0))
+    g = trip_speeds.where(F.col("time_s") > 0).groupBy(*keys, "hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("time_s").alias("t"), F.sum("dist_m").alias("d"))
+    lost = F.greatest(F.lit(0.0), F.col("t") - 3.6 * F.col("d") / F.col("free_kmh")) / 60 / F.lit(n_days)
+    return g.join(free, keys).select(*keys, "hour", "trips", "free_kmh", lost.alias("lost_min"))
+
+
 def corridor_hourly_speed(seg_speeds: DataFrame, segments: DataFrame) -> DataFrame:
     j = seg_speeds.join(segments.select("corridor_id", "segment_id", "length_int"), ["corridor_id", "segment_id"])
     ok = F.col("speed_kmh").isNotNull()

@@ -10,13 +10,18 @@ with ``resume`` a run is read instead if it was made from the same input files.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from busway.functions.joins import bounded_broadcast
-from busway.operators import cleaning
-from busway.plans.study import Study
+from busway.operators import cleaning, passages, reports
+from busway.plans.study import Study, StudyWindow
+from busway.sources import gtfs
 from busway.sources.store import (input_state, is_complete, key_bucket, merge_keyed, newest_run, output_root,
                                   read_stored, write_partitioned, write_run)
 from busway.sources.tables import Tables
@@ -279,7 +284,6 @@ def observed_stop_passages_job(spark: SparkSession, data_dir: str, out_dir: str
 def observed_stop_frequency_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 resume: bool | str = False) -> DataFrame:
     """Write the hour-by-stop table of observed stopping frequency; return the per-stop rows."""
-    from busway.operators import passages
     root = _out(spark, data_dir, out_dir, "observed")
     resume = _state(spark, data_dir, resume)
     s = Study(spark, data_dir)
@@ -301,7 +305,6 @@ def frequency_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
                          study: Study | None = None) -> DataFrame:
     """Write per corridor the stop summary, hourly profile, busiest-stop profile, afternoon extract
     and the summary row with its busiest stop; return the stop summary."""
-    from busway.operators import reports
     root = _out(spark, data_dir, out_dir, "frequency")
     resume = _state(spark, data_dir, resume)
     s = study or _study(spark, data_dir, root, resume)
@@ -388,3 +391,52 @@ def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     columns = s.corridor_summary.schema
     run = newest_run(spark, f"{root}/frequency/corridor_summary", resume or "*")
     return read_stored(spark, run, columns).select(*columns.names)
+
+
+def study_window(spark: SparkSession, data_dir: str, first_date: str = "2025-09-09", days: int = 3,
+                 out_dir: str | None = None, resume: bool | str = False) -> DataFrame:
+    """Run the frequency and speed reports over a window of days; return each corridor's peak and slowest hour.
+
+    The reports of every window have a folder of their own, keyed by corridor, so other
+    windows' results stay as they are.
+    """
+    window = StudyWindow(datetime.date.fromisoformat(first_date), days)
+    root = f"{_out(spark, data_dir, out_dir, 'windows')}/{window}"
+    resume = _state(spark, data_dir, resume)
+    s = Study(spark, data_dir, f"{root}/stages/{resume}" if resume else None, window=window)
+    frequency_report_job(spark, data_dir, f"{root}/frequency", resume, study=s)
+    corridor_speed_report_job(spark, data_dir, f"{root}/speed", resume, study=s)
+    summary = reports.window_summary(s.corridors, s.peak, s.busiest, s.planned_pass, s.worst)
+    return put(spark, root, "summary", summary, ["corridor_id"], resume)
+
+
+def study_from_archives(spark: SparkSession, data_dir: str, feeds: Mapping[str, str],
+                        out_dir: str | None = None) -> DataFrame:
+    """Planned buses per hour stopping at and passing every corridor stop, straight from timetable archives.
+
+    ``feeds`` names the archive (or folder) of each mode.  The timetable is stored typed and keyed
+    by mode; corridors and aliases come from ``data_dir``.
+    """
+    feed_dir = f"{_out(spark, data_dir, out_dir, 'archives')}/feed-{uuid.uuid4().hex}"
+    gtfs.write_feed(gtfs.read_feed(spark, feeds), feed_dir)
+    s = Study(spark, data_dir, feed_dir=feed_dir)
+    return reports.planned_at_stops(s.seq_stops, s.planned_stopping, s.planned_pass)
+
+
+def observed_with_coaches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          resume: bool | str = False) -> DataFrame:
+    """Write observed buses at corridor stops, inferred coach trips included, keyed by corridor and kind; return them."""
+    root = _out(spark, data_dir, out_dir, "observed")
+    resume = _state(spark, data_dir, resume)
+    s = _study(spark, data_dir, root, resume)
+    columns = ["corridor_id", "stop_id", "kind", "hour", "passages", "coach_passages", "observed"]
+    return put(spark, root, "with_coaches", s.frequency_with_coaches.select(*columns), ["corridor_id", "kind"], resume)
+
+
+def passing_frequency_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV table of observed passing frequency per corridor, hours by stops; return them in long form."""
+    matrix = passages.frequency_matrix(Study(spark, data_dir).observed_passing, ["corridor_id"])
+    lines = passages.matrix_lines(matrix, "corridor_id").repartition("corridor_id").sortWithinPartitions("corridor_id", "hour")
+    write_run(lines.select("corridor_id", "line"), f"{_out(spark, data_dir, out_dir, 'passing_matrix')}", ["corridor_id"],
+              fmt="text")
+    return matrix

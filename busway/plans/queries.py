@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from busway.functions.geo import with_lonlat
 from busway.functions.joins import grid_join
-from busway.operators import cleaning, coach, feed, geometry, passages, speed
+from busway.operators import cleaning, coach, feed, geometry, passages, reports, speed
 from busway.plans.study import Study
 from busway.sources.tables import stops_xy
 
@@ -608,3 +608,52 @@ def worst_hour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table behind the speed map."""
     return _study(spark, data_dir).speed_layer
+
+
+def running_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment speeds per hour with and without the time buses stand at stops."""
+    return _study(spark, data_dir).running_speeds
+
+
+def bus_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus minutes lost a day per segment and hour, against the segment's fastest hour."""
+    return _study(spark, data_dir).delay
+
+
+def network_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed of buses on every major road of the city per hour of day."""
+    return _study(spark, data_dir).network_speed
+
+
+# ------------------------------------------------------------------ plan against service, and inference against records
+
+
+def trip_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned departures and recorded trips per municipal bus line and date."""
+    return _study(spark, data_dir).fulfilment
+
+
+def inference_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many recorded trips of ordinary bus services are found when trips are inferred from their pings alone."""
+    return Study(spark, data_dir, inferred_type=feed.BUS_ROUTE_TYPE).inference_accuracy
+
+
+def planned_passing_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned buses per hour passing each corridor stop, split by service."""
+    return _study(spark, data_dir).planned_pass_by_service
+
+
+def planned_at_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned buses per hour stopping at and passing every corridor stop, per feed."""
+    s = _study(spark, data_dir)
+    return reports.planned_at_stops(s.seq_stops, s.planned_stopping, s.planned_pass)
+
+
+def observed_with_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed buses per hour at corridor stops, inferred coach trips included where the corridor asks for them."""
+    return _study(spark, data_dir).frequency_with_coaches
+
+
+def passing_frequency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-by-stop matrix of observed passing frequency of each corridor (long form)."""
+    return passages.frequency_matrix(_study(spark, data_dir).observed_passing, ["corridor_id"])

@@ -1,11 +1,13 @@
 """Reference SQL for DuckDB, one file per query, over the input tables as views.
 
 Each file states in plain SQL what the query of the same name returns; the
-tests run both and compare them row for row.
+tests run both and compare them row for row.  ``{{name}}`` in a file stands for
+the rows of another query.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,5 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The reference SQL text of query ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: f"({reference_sql(m[1])})", text)

@@ -7,16 +7,39 @@ covers all corridors, stops and days at once.
 
 from __future__ import annotations
 
+import datetime
 import uuid
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busway.operators import cleaning, coach, corridor, feed, geometry, passages, planned, reports, speed
+from busway.functions.joins import interval_join, keep_near
+from busway.operators import (cleaning, coach, corridor, feed, fulfilment, geometry, network, passages, planned, reports,
+                              speed)
 from busway.session import ensure_checkpoint_dir
 from busway.sources.store import store_once
-from busway.sources.tables import Tables
+from busway.sources.tables import WEEKDAYS, Tables
+
+
+@dataclass(frozen=True)
+class StudyWindow:
+    """Consecutive days whose observations a study takes; its name keeps stored results of windows apart."""
+
+    first_date: datetime.date
+    days: int
+
+    def __str__(self) -> str:
+        return f"{self.first_date:%Y-%m-%d}_{self.days}"
+
+    def holds(self, date: str = "date"):
+        return F.col(date).between(F.lit(self.first_date), F.lit(self.first_date + datetime.timedelta(self.days - 1)))
+
+    @property
+    def weekdays(self) -> tuple[str, ...]:
+        """Planned trips must run on Monday, for which feeds are cut, and on the first day's weekday."""
+        return tuple(dict.fromkeys(("monday", WEEKDAYS[self.first_date.weekday()])))
 
 
 class Study:
@@ -29,16 +52,22 @@ class Study:
     stopped study resume: stages already stored with a success marker are read,
     not recomputed.  ``stage_dir`` defaults to a fresh folder under the session's
     checkpoint folder.
-    Observation-level stages (pings, trips, passages) stay lazy so each query
-    plans only the work behind it.
+    Observation-level stages stay lazy so each query plans only the work behind it,
+    but for passages and trip speeds: many reports need them, and none should read all pings again.
+
+    With a ``window`` only pings and recorded trips of those days count.  ``feed_dir`` names the folder of
+    the timetable if it is another one.  ``inferred_type`` is the route type whose trips are inferred from pings.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, stage_dir: str | None = None,
-                 coach_services: DataFrame | None = None):
+                 coach_services: DataFrame | None = None, window: StudyWindow | None = None,
+                 feed_dir: str | None = None, inferred_type: int = feed.COACH_ROUTE_TYPE):
         self.spark = spark
         self.data_dir = data_dir
         self._coach_services = coach_services
-        self.t = Tables(spark, data_dir)
+        self.window = window
+        self.inferred_type = inferred_type
+        self.t = Tables(spark, data_dir, feed_dir)
         root = ensure_checkpoint_dir(spark).rstrip("/")
         self.stage_dir = (stage_dir or f"{root}/busway-stages/{uuid.uuid4().hex}").rstrip("/")
 
@@ -73,10 +102,15 @@ class Study:
         return self.boarding.where(F.col("mode") == feed.MUNICIPAL)
 
     # ------------------------------------------------------------ cleaning
+    @cached_property
+    def raw_pings(self) -> DataFrame:
+        """Pings as reported, of the study's window.  The date is that of the ping, so repeats are cut alike."""
+        return self.t.pings.where(self.window.holds()) if self.window else self.t.pings
+
     @cached_property
     def pings(self) -> DataFrame:
         """Cleaned pings with every column."""
-        return cleaning.clean_pings(self.t.pings, self.aliases)
+        return cleaning.clean_pings(self.raw_pings, self.aliases)
 
     @cached_property
     def track_pings(self) -> DataFrame:
@@ -85,11 +119,12 @@ class Study:
         The deduplication pre-aggregates on the map side before its shuffle, so
         even a large group of repeated rows never reaches one task whole.
         """
-        return cleaning.clean_pings(self.t.pings, self.aliases, carried=("date", "service"))
+        return cleaning.clean_pings(self.raw_pings, self.aliases, carried=("date", "service"))
 
     @cached_property
     def recorded(self) -> DataFrame:
-        return cleaning.clean_recorded_trips(self.t.recorded_trips, self.aliases)
+        trips = cleaning.clean_recorded_trips(self.t.recorded_trips, self.aliases)
+        return trips.where(self.window.holds()) if self.window else trips
 
     @cached_property
     def recorded_directed(self) -> DataFrame:
@@ -97,7 +132,7 @@ class Study:
 
     @cached_property
     def n_days(self) -> int:
-        return passages.study_days(self.recorded)
+        return self.window.days if self.window else passages.study_days(self.recorded)
 
     # ------------------------------------------------------------ timetable
     @cached_property
@@ -210,9 +245,17 @@ class Study:
     @cached_property
     def passing_passages(self) -> DataFrame:
         """Closest ping per (corridor, stop, recorded trip of a passing line)."""
-        targets = self.seq_stops.select("corridor_id", "stop_id", "x_m", "y_m")
-        return self._keep(passages.closest_passages(self.matched, targets, self.passing, keys=["corridor_id"]),
-                          "passing_passages")
+        return self._keep(passages.closest_passages(self.matched_near_corridors(self.recorded), self.corridor_targets,
+                                                    self.passing, keys=["corridor_id"]), "passing_passages")
+
+    @property
+    def corridor_targets(self) -> DataFrame:
+        return self.seq_stops.select("corridor_id", "stop_id", "x_m", "y_m")
+
+    def matched_near_corridors(self, trips: DataFrame) -> DataFrame:
+        """Pings around corridor stops with their trips; those elsewhere are dropped before they meet any trip."""
+        near = keep_near(self.track_pings, self.corridor_targets, passages.PING_TO_STOP_M)
+        return passages.match_pings_to_trips(near, trips)
 
     @cached_property
     def observed_stopping(self) -> DataFrame:
@@ -235,7 +278,7 @@ class Study:
     @cached_property
     def arrivals(self) -> DataFrame:
         arrivals = feed.planned_arrivals(self.t.trips, self.stop_times, self.t.frequencies, self.t.calendar,
-                                         self.aliases)
+                                         self.aliases, self.window.weekdays if self.window else feed.PLANNED_WEEKDAYS)
         return self._keep(arrivals, "arrivals")
 
     @cached_property
@@ -251,6 +294,10 @@ class Study:
     def planned_pass(self) -> DataFrame:
         return self._keep(planned.planned_passing(self.borrowed, self.arrivals), "planned_pass")
 
+    @cached_property
+    def planned_pass_by_service(self) -> DataFrame:
+        return planned.planned_passing(self.borrowed, self.arrivals, ["service"])
+
     # ------------------------------------------------------------ reports
     @cached_property
     def counts(self) -> DataFrame:
@@ -301,9 +348,10 @@ class Study:
     # ------------------------------------------------------------ speeds
     @cached_property
     def trip_located(self) -> DataFrame:
-        """Matched pings of recorded trips located on each corridor axis."""
-        m = self.matched.select("journey_id", "vehicle_id", "ts", "x_m", "y_m")
-        return speed.locate_pings(m, self.axis_edges, self.axes, keys=("journey_id", "vehicle_id", "ts"))
+        """Pings on each corridor axis with the recorded trips they belong to."""
+        on_axis = speed.locate_pings(self.track_pings, self.axis_edges, self.axes, keys=("vehicle_id", "ts", "x_m", "y_m"))
+        trips = self.recorded.select("journey_id", "vehicle_id", "service", "direction_id", "departure_ts", "arrival_ts")
+        return interval_join(on_axis, trips, ["vehicle_id"])
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -331,12 +379,27 @@ class Study:
 
     @cached_property
     def trip_speeds(self) -> DataFrame:
-        return speed.trip_segment_speed(self.pieces)
+        """Speed of each trip over each segment, stored once per study: all speed reports start from it."""
+        return self._keep(speed.trip_segment_speed(self.pieces), "trip_speeds")
 
     @cached_property
     def segment_speeds(self) -> DataFrame:
         return speed.segment_hourly_speed(self.trip_speeds)
 
+    @cached_property
+    def running_speeds(self) -> DataFrame:
+        pings = speed.at_stops(self.trip_located, self.mun_stops, self.stop_lines_mun)
+        return speed.running_speed(speed.allocate_steps(speed.ping_steps(pings), self.bounds))
+
+    @cached_property
+    def delay(self) -> DataFrame:
+        return speed.bus_delay(self.trip_speeds, self.segment_speeds, self.n_days)
+
+    @cached_property
+    def network_speed(self) -> DataFrame:
+        pings = cleaning.clean_pings(self.raw_pings, self.aliases, carried=("date", "service", "speed_kmh"))
+        return network.network_speed(pings, self.recorded, self.t.roads)
+
     @cached_property
     def corridor_speeds(self) -> DataFrame:
         return speed.corridor_hourly_speed(self.segment_speeds, self.segments)
@@ -361,15 +424,18 @@ class Study:
         """Coach services whose trips are inferred: all of them unless the study was given a list."""
         if self._coach_services is not None:
             return self._coach_services.select("service").distinct()
-        return coach.coach_service_names(self.t.routes)
+        return coach.coach_service_names(self.t.routes, self.inferred_type)
 
     @cached_property
     def coach_pings(self) -> DataFrame:
-        return coach.scan_service_pings(self.pings, self.coach_names)
+        codes = cleaning.expand_aliases(self.coach_names, self.aliases)
+        pings = cleaning.clean_pings(coach.service_vehicles(self.raw_pings, codes), self.aliases)
+        return coach.scan_service_pings(pings, self.coach_names)
 
     @cached_property
     def dominant(self) -> DataFrame:
-        dominant = feed.dominant_shapes(self.t.routes, self.t.trips, self.t.frequencies, self.t.calendar)
+        dominant = feed.dominant_shapes(self.t.routes, self.t.trips, self.t.frequencies, self.t.calendar,
+                                        self.inferred_type)
         return self._keep(dominant, "dominant")
 
     @cached_property
@@ -442,3 +508,44 @@ class Study:
     @cached_property
     def all_trips(self) -> DataFrame:
         return coach.union_trips(self.recorded, self.validated)
+
+    @cached_property
+    def frequency_with_coaches(self) -> DataFrame:
+        """Observed buses at corridor stops, inferred trips included in the corridors that ask for them."""
+        stops = self.seq_stops.select("corridor_id", "stop_id")
+        stopping = self.stop_passages.join(stops, "stop_id").withColumn("kind", F.lit("stopping"))
+        passing = self.passing_passages.join(stops, ["corridor_id", "stop_id"], "left_semi").withColumn("kind", F.lit("passing"))
+        columns = ["corridor_id", "stop_id", "kind", "hour"]
+        recorded = stopping.select(*columns).unionByName(passing.select(*columns))
+
+        asked = self.corridors.where(F.coalesce("infer_coach_trips", F.lit(False))).select("corridor_id")
+        line = ["corridor_id", "stop_id", "service", "direction_id"]
+        lines = (stops.join(self.stop_lines_mun, "stop_id").select(*line, F.lit("stopping").alias("kind"))
+                      .unionByName(self.passing.select(*line, F.lit("passing").alias("kind")))
+                      .join(asked, "corridor_id", "left_semi"))
+        trips = self._keep(self.all_trips.where("source = 'inferred'"), "inferred_trips")
+        kinds = F.explode(F.array(F.lit("stopping"), F.lit("passing")))
+        inferred = passages.closest_passages(self.matched_near_corridors(trips), self.corridor_targets.withColumn("kind", kinds),
+                                             lines, keys=["corridor_id", "kind"])
+        return passages.with_coach_passages(recorded, inferred, self.n_days)
+
+    @cached_property
+    def inference_accuracy(self) -> DataFrame:
+        trip = ["vehicle_id", "service", "direction_id", "departure_ts", "arrival_ts"]
+        recorded = self._keep(self.recorded_directed.select(F.col("journey_id").alias("id"), *trip), "true_trips")
+        inferred = self._keep(self.validated.where("valid").select(F.col("trip_id").alias("id"), *trip), "found_trips")
+        return fulfilment.inference_accuracy(self.terminals, recorded, inferred)
+
+    # ------------------------------------------------------------ plan against service
+    @cached_property
+    def fulfilment(self) -> DataFrame:
+        """Planned departures and recorded trips per municipal bus line and date."""
+        trips = self._keep(fulfilment.bus_lines(self.trips, self.t.routes), "bus_trips")
+        mine = trips.select("trip_id", F.lit(feed.MUNICIPAL).alias("mode"))
+        departures = feed.expand_headways(feed.filter_feed_by_trip(self.stop_times, mine),
+                                          feed.filter_feed_by_trip(self.t.frequencies, mine))
+        calendar = self.t.calendar.where(F.col("mode") == feed.MUNICIPAL)
+        running = trips.where(~F.col("service_id").contains(feed.INACTIVE_PATTERN))
+        dates = self.recorded.select("date").where(F.col("date").isNotNull()).distinct()
+        return fulfilment.trip_fulfilment(fulfilment.planned_by_date(departures, running, calendar, dates), self.recorded,
+                                          trips.select("service", "direction_id").distinct())

@@ -4,15 +4,20 @@ Each feed is read into the same typed tables as the Parquet inputs, tagged by
 ``mode``, so both feeds stack into one table per kind.  Folders are read by
 Spark's CSV reader; archives are read as binary files and unpacked on the
 executors, one archive per task, so no archive passes through the driver.
+
+An empty field is NULL and a quoted empty one is empty text.  The order of files, rows and columns,
+further files and columns, a byte-order mark and the kind of line ends make no difference.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.csv as pa_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,28 +46,31 @@ def _read_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _unzip_table(table: str):
-    """A ``mapInPandas`` function: rows of ``table.txt`` of every archive in the batch, as strings."""
+    """A ``mapInArrow`` function: rows of ``table.txt`` of every archive in the batch, as strings."""
     names = _feed_schema(table).fieldNames()
-
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    member = next((n for n in z.namelist() if n.rsplit("/", 1)[-1] == f"{table}.txt"), None)
-                    if member is None:
-                        continue
-                    with z.open(member) as fh:
-                        for chunk in pd.read_csv(fh, dtype=str, keep_default_na=False, chunksize=200_000):
-                            chunk.columns = [c.strip().lstrip("\ufeff") for c in chunk.columns]
-                            yield chunk.reindex(columns=names).astype(object).where(lambda d: d != "", None)
+    convert = pa_csv.ConvertOptions(column_types={n: pa.string() for n in names}, include_columns=names,
+                                    include_missing_columns=True, null_values=[""], strings_can_be_null=True,
+                                    quoted_strings_can_be_null=False)
+    parse = pa_csv.ParseOptions(newlines_in_values=True)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (c.as_py() for batch in batches for c in batch.column("content")):
+            with zipfile.ZipFile(io.BytesIO(content)) as z:
+                member = next((n for n in z.namelist() if n.rsplit("/", 1)[-1] == f"{table}.txt"), None)
+                if member is None:
+                    continue
+                with z.open(member) as fh:
+                    header = next(csv.reader(io.TextIOWrapper(fh, "utf-8-sig", newline="")), [])
+                read = pa_csv.ReadOptions(column_names=[c.strip() for c in header], skip_rows=1, block_size=8 << 20)
+                with z.open(member) as fh:
+                    yield from pa_csv.open_csv(fh, read, parse, convert) if header else ()
     return unpack
 
 
 def _read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
-    names = _feed_schema(table).fieldNames()
-    out = StructType.fromDDL(", ".join(f"{n} string" for n in names))
+    out = ", ".join(f"{n} string" for n in _feed_schema(table).fieldNames())
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInPandas(_unzip_table(table), schema=out)
+    return files.mapInArrow(_unzip_table(table), out)
 
 
 def read_feed_table(spark: SparkSession, feeds: Mapping[str, str], table: str) -> DataFrame:

@@ -73,14 +73,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder; the timetable may lie in another one."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, feed_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.feed_dir = feed_dir or data_dir
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.feed_dir if name in FEED_TABLES else self.data_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLUMNS:

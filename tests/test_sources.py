@@ -49,3 +49,24 @@ def test_scan_csv_glob_stacks_matching_files(spark, tmp_path):
     df = files.scan_csv_glob(spark, str(tmp_path), "freq_*.csv", "stop_id string, hour int")
     assert sorted(r.stop_id for r in df.collect()) == ["S0", "S1"]
     assert df.where(F.col("hour").isNull()).count() == 0
+
+
+def test_archive_tells_null_from_empty_text_in_any_layout(spark, tmp_path):
+    # Made-up stops: a byte-order mark, odd line ends, a quoted line break, another column order and unknown columns.
+    texts = {
+        "a": "﻿stop_id,stop_name,stop_lat,stop_lon,location_type\r\n1,\"\",1.5,2,\r\n\"2\",,,2,0\r\n",
+        "b": "extra,location_type,stop_lon,stop_lat, stop_name ,stop_id\rx,,2,1.5,\"\",1\rx,0,2,,,2\r",
+        "c": "stop_id,stop_name\n3,\"one, \"\"two\"\"\nthree\"\n",
+    }
+    for name, text in texts.items():
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w") as z:
+            z.writestr("notes.txt", "nothing\n")
+            z.writestr("feed/stops.txt", text.encode())
+
+    def stops(name):
+        t = gtfs.read_feed_table(spark, {"municipal": str(tmp_path / f"{name}.zip")}, "stops")
+        return [tuple(r) for r in t.orderBy("stop_id").collect()]
+
+    assert stops("a") == stops("b") == [("1", "", 1.5, 2.0, None, "municipal"), ("2", None, None, 2.0, 0, "municipal")]
+    assert stops("c") == [("3", 'one, "two"\nthree', None, None, None, "municipal")]
+    assert gtfs.read_feed_table(spark, {"municipal": str(tmp_path / "a.zip")}, "trips").count() == 0

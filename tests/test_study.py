@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from busway.plans import jobs, queries
 from busway.plans.study import Study
+from busway.sources.tables import COLUMNS
 from tests.helpers import frame_diff
 
 
@@ -37,3 +38,25 @@ def test_one_corridor_alone_equals_its_rows_in_a_joint_run(spark, data_root):
     for stage in ("seq_stops", "passing", "observed_passing", "summary", "corridor_speeds"):
         joint = getattr(both, stage).where(F.col("corridor_id") == first_id)
         same(getattr(alone, stage), joint)
+
+
+def test_study_window_equals_a_study_of_those_days_alone(spark, data_root, tmp_path):
+    src, alone, out = f"{data_root}/sf0.001", str(tmp_path / "days"), str(tmp_path / "out")
+    for name in COLUMNS:
+        t = spark.read.parquet(f"{src}/{name}.parquet")
+        if name in ("pings", "recorded_trips"):
+            t = t.where("date BETWEEN '2025-09-09' AND '2025-09-11'")
+        t.write.parquet(f"{alone}/{name}.parquet")
+    got = {r["corridor_id"]: r for r in jobs.study_window(spark, src, "2025-09-09", 3, out).collect()}
+    s = Study(spark, alone)
+    s.__dict__["n_days"] = 3  # means are over the days of the window, whether or not trips ran
+    peak, busiest, worst = ({r["corridor_id"]: r for r in t.collect()} for t in (s.peak, s.busiest, s.worst))
+    assert len(got) == s.corridors.count() and peak and worst
+    for k, r in got.items():
+        assert r["peak_hour"] == (peak[k]["hour"] if k in peak else None)
+        assert (r["busiest_stop_id"], r["observed"]) == ((busiest[k]["stop_id"], busiest[k]["observed"]) if k in peak else (None, None))
+        assert r["worst_hour"] == (worst[k]["hour"] if k in worst else None)
+    first = sorted(glob.glob(f"{out}/2025-09-09_3/*/*/run-*/*/*.parquet"))
+    jobs.study_window(spark, src, "2025-09-12", 1, out)
+    assert sorted(glob.glob(f"{out}/2025-09-09_3/*/*/run-*/*/*.parquet")) == first
+    assert {p.rsplit("/", 1)[-1] for p in glob.glob(f"{out}/*")} == {"2025-09-09_3", "2025-09-12_1"}
