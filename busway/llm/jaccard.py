@@ -36,8 +36,10 @@ PERCENT = 85
 SPARE = 3  # segments indexed with one element left out
 GROWTH = 1.3
 CENTRES = 2
+PER_BIN = 4  # shingles to a bin of the counts that are compared
+LEAST_BINS = 64
 BINS = 256
-PARITIES = [f"p{k}" for k in range(BINS // 64)]  # of the bins, 64 to a number
+PARITIES = [f"p{k}" for k in range(BINS // 64)]  # of the counts in these bins, 64 to a number
 BROADCAST_ROWS = 500_000
 BUFFER_BYTES = 1 << 20
 RANGE_BYTES = 16 << 20  # of text; its hashes take about four times as much
@@ -158,15 +160,21 @@ def signatures(texts: list[bytes], percent: int = PERCENT, shingle: int = SHINGL
 
 
 def _nodes(shingle: int):
-    """Size and node of each text's set, how many of its shingles fall in each of some bins, and those counts' parities."""
+    """Size and node of each text's set, how many of its shingles fall in each of some bins, and parities of such counts.
+
+    A set has about a bin for every ``PER_BIN`` shingles, so that bins tell long texts apart as well as short ones.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, some in words.slices(x.as_py() for x in batch["text"]):
                 value, text, _ = sets_of(some, shingle)
                 size, node = nodes_of(value, text, len(some))
-                bins = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS)
-                odd = np.packbits((bins & 1).astype(np.uint8).reshape(-1, BINS), axis=1).view(np.int64)
-                bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
+                odd = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS) & 1
+                odd = np.packbits(odd.astype(np.uint8).reshape(-1, BINS), axis=1).view(np.int64)
+                width = 1 << np.ceil(np.log2(np.maximum(size / PER_BIN, LEAST_BINS))).astype(np.int64)
+                ends = np.cumsum(width)
+                at = (ends - width)[text] + (value & (width[text] - 1).astype(np.uint64)).astype(np.int64)
+                bins = np.split(np.minimum(np.bincount(at, minlength=ends[-1]), 255).astype(np.uint8), ends[:-1])
                 own = batch.slice(first, len(some))
                 yield pa.RecordBatch.from_arrays(
                     [own["doc_id"], own["_th"], pa.array(size), pa.array(node, mask=size == 0),
@@ -187,9 +195,16 @@ def _possible(percent: int):
     """Pairs whose bins don't rule them out: sets differ in at least as many elements as their bins do."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for c in "xy")
-            apart = np.abs(x - y).sum(1, dtype=np.int64) * (100 + percent)
-            keep = apart <= (100 - percent) * (batch["na"].to_numpy() + batch["nb"].to_numpy())
+            x, y = (batch[c].to_pylist() for c in "xy")
+            apart = np.zeros(len(x), np.int64)
+            widths = np.array([(len(a), len(b)) for a, b in zip(x, y)]).reshape(-1, 2)
+            for pair in np.unique(widths, axis=0):
+                rows = np.flatnonzero((widths == pair).all(1))
+                # The wider bins are added up to as many as the other set has.
+                a, b = (np.frombuffer(b"".join([side[k] for k in rows]), np.uint8).reshape(len(rows), -1, pair.min()).sum(1, dtype=np.int64)
+                        for side in (x, y))
+                apart[rows] = np.abs(a - b).sum(1)
+            keep = apart * (100 + percent) <= (100 - percent) * (batch["na"].to_numpy() + batch["nb"].to_numpy())
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep))
     return check
 
@@ -295,22 +310,23 @@ def groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> D
     centres = shared.where("looks").groupBy("hash").agg(
         *[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node")).alias(f"c{k}") for k in range(CENTRES)])
     centres = centres.select("hash", F.explode(F.array_distinct(F.array(*[f"c{k}.node" for k in range(CENTRES)]))).alias("c"))
-    links = verified(shared.join(centres, "hash").where("node != c").select(*ordered("node", "c")))
+    measures = nodes.select("node", "first.n", *[f"first.{p}" for p in PARITIES])
+    # Every bin of different parity takes an element that only one of the two sets has.
+    odd = " + ".join(f"bit_count({p} ^ o{p})" for p in PARITIES)
+    near = f"{100 + percent} * ({odd}) <= {100 - percent} * (n + on)"
+    centres = centres.join(measures.toDF("c", "on", *[f"o{p}" for p in PARITIES]), "c")
+    links = verified(shared.join(measures, "node").join(centres, "hash").where(f"node != c AND {near}").select(*ordered("node", "c")))
     group = components(links).checkpoint()
 
     # Then every pair that is still apart.  The component with most nodes under a hash is not paired with itself.
     apart = shared.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("hash").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    apart = apart.join(mixed.select("hash"), "hash", "left_semi").join(
-        nodes.select("node", "first.n", *[f"first.{p}" for p in PARITIES]), "node").checkpoint()
+    apart = apart.join(mixed.select("hash"), "hash", "left_semi").join(measures, "node").checkpoint()
     most = apart.groupBy("hash", "component").agg(F.count("*").alias("k")).groupBy("hash").agg(
         F.max(F.struct("k", "component")).alias("m"))
     few = apart.join(most, "hash").where("component != m.component").select(
         "hash", F.col("node").alias("other"), F.col("component").alias("oc"), F.col("looks").alias("ol"),
         F.col("n").alias("on"), *[F.col(p).alias(f"o{p}") for p in PARITIES])
-    # Every bin of different parity takes an element that only one of the two sets has.
-    odd = " + ".join(f"bit_count({p} ^ o{p})" for p in PARITIES)
-    near = f"{100 + percent} * ({odd}) <= {100 - percent} * (n + on)"
     rest = verified(apart.join(few, "hash").where(f"component != oc AND (looks OR ol) AND {near}").select(*ordered("node", "other")))
     if not rest.isEmpty():
         group = components(links.union(rest)).checkpoint()
