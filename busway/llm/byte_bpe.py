@@ -23,8 +23,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000
-SLICE_CHARS = 8_000_000
+# Pre-tokens that a worker remembers, and the length above which it forgets them at once.
+REMEMBERED, LONG = 300_000, 48
+SLICE_CHARS = 2_000_000
 GAP = b"\xff"  # a byte that no UTF-8 text has
 
 
@@ -151,7 +152,11 @@ class Bpe(dict):
         cut = [list(map(seen.setdefault, found, found)) for found in map(self.find, texts)]
         new = [p for p in seen if p not in self]
         self.update(zip(new, self.merge([p.encode() for p in new])))
-        return [b"".join(map(self.__getitem__, found)) for found in cut]
+        ids = [b"".join(map(self.__getitem__, found)) for found in cut]
+        for p in new:
+            if len(p) > LONG:
+                del self[p]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
