@@ -7,7 +7,8 @@ once with vector operations.
 
 A file is a Parquet table of pages.  A page holds some consecutive documents: their ids and
 lengths, the packed words, and the word offset of each block.  Pages are in ascending order of
-document id, null ids first; ``part`` and ``page`` give the order.
+document id, null ids first; ``part`` and ``page`` give the order, and ``before`` the ids of the
+earlier pages of the part.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from busway.functions.joins import bounded_broadcast
+
 BLOCK = 256
 PAGE_IDS = 1 << 18
 REMEMBERED = 800_000
@@ -29,7 +32,7 @@ ESCAPE = 15
 # Bits per id of each selector; a word holds 60 // bits ids.
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
-PAGE_DDL = ("part int, page int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, words binary, "
+PAGE_DDL = ("part int, page int, before bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, words binary, "
             "blocks binary")
 
 
@@ -154,13 +157,13 @@ def _pages(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterato
     end = np.array([end_id], "<u4").tobytes()
     docs: list[int | None] = []
     ids: list[bytes] = []
-    held = 0
+    held = before = 0
 
     def flush() -> pa.RecordBatch:
         flat = np.frombuffer(b"".join(ids), "<u4")
         words, blocks = pack(flat)
-        row = [part, page, docs, [len(x) // 4 for x in ids], len(flat), words.tobytes(), blocks.tobytes()]
-        kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
+        row = [part, page, before, docs, [len(x) // 4 for x in ids], len(flat), words.tobytes(), blocks.tobytes()]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
                                           names=[c.split()[0] for c in PAGE_DDL.split(", ")])
 
@@ -176,7 +179,7 @@ def _pages(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterato
                 held += len(ids[-1]) // 4
                 if held >= PAGE_IDS:
                     yield flush()
-                    docs, ids, held, page = [], [], 0, page + 1
+                    docs, ids, held, page, before = [], [], 0, page + 1, before + held
     if docs:
         yield flush()
 
@@ -195,12 +198,9 @@ def write(docs: DataFrame, spec: str, path: str, end_id: int = 1) -> None:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids (little-endian, 32 bits)."""
     pages = spark.read.schema(PAGE_DDL).parquet(path)
-    # Two running sums: over the parts, whose number is that of the written files, and within each.
+    # A running sum over the parts, of which there are as many as files; within one the pages know their place.
     parts = pages.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    starts = pages.select("part", "page", (F.sum("n_ids").over(Window.partitionBy("part").orderBy("page"))
-                                           - F.col("n_ids")).alias("within"))
-    starts = starts.join(parts, "part").select("part", "page", (F.col("before") + F.col("within")).alias("start"))
+    parts = bounded_broadcast(parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier")))
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,5 +215,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + offsets[:-1]), pa.array(n), data],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    return pages.join(starts, ["part", "page"]).select("start", "doc_ids", "lengths", "n_ids", "words", "blocks") \
+    return pages.join(parts, "part").select((F.col("earlier") + F.col("before")).alias("start"), "doc_ids", "lengths", "n_ids", "words", "blocks") \
                 .mapInArrow(unpacked, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
