@@ -27,7 +27,9 @@ SOFT_RULES = {
     "lines_failed": "100 * n_dup_lines > 40 * n_lines",
 }
 # A soft rule is enforced on hosts where more than this share of documents fails it, after shrinking.
-HABIT_RATE = 0.01
+HABIT_RATE = 0.1
+# The prior is worth this many documents at least, since a few hosts tell little about how much hosts differ.
+LEAST_WEIGHT = 20.0
 
 SPACE = r" \x09-\x0D"
 
@@ -92,19 +94,21 @@ def host_verdicts(measured: DataFrame, host: str = "source", habit_rate: float =
     """One row per host: documents, shrunk failure rate per soft rule, and whether the rule is enforced.
 
     The beta prior of a rule has the mean and, by the method of moments, the spread of the hosts'
-    own rates.  Only the two moments per rule reach the driver.
+    own rates, less the spread that chance alone gives hosts of their sizes.  Only the moments reach the driver.
     """
     fails = {r: F.sum(F.expr(cond).cast("long")).alias(r) for r, cond in SOFT_RULES.items()}
     hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_docs"), *fails.values()).checkpoint()
-    moments = hosts.agg(F.sum("n_docs").alias("n"), *[
-        x for r in SOFT_RULES for x in (F.sum(r).alias(f"{r}_sum"), F.var_pop(F.col(r) / F.col("n_docs")).alias(f"{r}_var"))
+    moments = hosts.agg(F.sum("n_docs").alias("n"), F.count("*").alias("hosts"), *[
+        x for r in SOFT_RULES for x in (F.sum(r).alias(f"{r}_sum"), F.sum(F.col(r) * F.col(r) / F.col("n_docs")).alias(f"{r}_square"))
     ]).first()
+    n = moments["n"] or 1
     out = [F.col("host"), F.col("n_docs")]
     for r in SOFT_RULES:
-        mean = (moments[f"{r}_sum"] or 0) / (moments["n"] or 1)
-        var = moments[f"{r}_var"] or 0.0
+        mean = (moments[f"{r}_sum"] or 0) / n
+        chance = mean * (1 - mean) * moments["hosts"] / n
+        spread = (moments[f"{r}_square"] or 0.0) / n - mean * mean - chance
         # Hosts that differ little give a heavy prior, hosts that differ much a light one.
-        weight = min(1e6, max(2.0, mean * (1 - mean) / var - 1)) if var > 0 else 1e6
+        weight = min(1e6, max(LEAST_WEIGHT, mean * (1 - mean) / spread - 1)) if spread > 0 else 1e6
         rate = (F.col(r) + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
         out += [rate.alias(f"{r}_rate"), (rate > F.lit(habit_rate)).alias(f"{r}_enforced")]
     return hosts.select(*out)
