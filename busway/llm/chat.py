@@ -46,8 +46,14 @@ def maximal(convs: DataFrame) -> DataFrame:
 def render(convs: DataFrame) -> DataFrame:
     """conv_id, n_turns, n_copies and the text, each turn between markers under its role.
 
-    Markers that a turn itself contains are broken up, so that no text can open a turn of its own.
+    Markers in a role or text are broken up, so that neither can open a turn of its own; a role
+    is one line.  Everything else stays as it was.
     """
-    body = F.expr(f"""array_join(transform(turns, t -> concat('{TURN_START}', t.role, '\\n',
-        replace(t.text, '<|', '< |'), '{TURN_END}\\n')), '')""")
+    def broken(c: str) -> str:
+        for marker in (TURN_START, TURN_END):
+            c = f"replace({c}, '{marker}', '< {marker[1:]}')"
+        return c
+
+    role = broken("translate(t.role, '\\n\\r', '  ')")
+    body = F.expr(f"""array_join(transform(turns, t -> concat('{TURN_START}', {role}, '\\n', {broken("t.text")}, '{TURN_END}\\n')), '')""")
     return convs.select("conv_id", F.size("turns").alias("n_turns"), "n_copies", body.alias("text"))
