@@ -9,10 +9,10 @@ standing AS (SELECT DISTINCT s.corridor_id, s.journey_id, s.ts FROM steps s JOIN
              JOIN close b ON b.journey_id = s.journey_id AND b.ts = s.prev_ts AND b.stop_id = a.stop_id),
 pieces AS (SELECT p.*, d.ts IS NOT NULL AS dwelling FROM {{allocate_steps}} p
            LEFT JOIN standing d ON d.corridor_id = p.corridor_id AND d.journey_id = p.journey_id AND d.ts = p.ts),
-trips AS (SELECT corridor_id, segment_id, journey_id, sum(dist_m) FILTER (NOT dwelling) AS d, sum(time_s) FILTER (NOT dwelling) AS t,
+per_trip AS (SELECT corridor_id, segment_id, journey_id, sum(dist_m) FILTER (NOT dwelling) AS d, sum(time_s) FILTER (NOT dwelling) AS t,
                  coalesce(sum(time_s) FILTER (dwelling), 0) AS stand FROM pieces GROUP BY ALL),
 run AS (SELECT corridor_id, segment_id, h.hour, sum(stand) AS dwell_s, sum(CASE WHEN t.t <> 0 THEN t.d END) AS d,
                sum(CASE WHEN t.t <> 0 THEN t.d / t.t * 3.6 * t.d END) AS vd
-        FROM trips t JOIN {{trip_segment_speed}} h USING (corridor_id, segment_id, journey_id) GROUP BY ALL)
+        FROM per_trip t JOIN {{trip_segment_speed}} h USING (corridor_id, segment_id, journey_id) GROUP BY ALL)
 SELECT corridor_id, segment_id, hour, speed_kmh, CASE WHEN d <> 0 THEN round_even(vd / d, 2) END AS running_kmh, dwell_s, samples
 FROM {{segment_hourly_speed}} JOIN run USING (corridor_id, segment_id, hour)
