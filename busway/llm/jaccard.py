@@ -36,7 +36,7 @@ PERCENT = 85
 SPARE = 3  # segments indexed with one element left out
 GROWTH = 1.3
 CENTRES = 2
-PER_BIN = 4  # shingles to a bin of the counts that are compared
+PER_BIN = 8  # shingles to a bin of the counts that are compared
 LEAST_BINS = 64
 BINS = 256
 PARITIES = [f"p{k}" for k in range(BINS // 64)]  # of the counts in these bins, 64 to a number
