@@ -135,22 +135,15 @@ def merge_recorded_trips(spark: SparkSession, batch: DataFrame, aliases: DataFra
 
 def upsert_recorded_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           buckets: int = 16) -> DataFrame:
-    """Merge the recorded trips into a journey-keyed table one service date at a time; read it back.
+    """Merge the recorded trips into a journey-keyed table, and read it back.
 
-    Each date's rows are one batch, as a daily load would deliver them; a
-    journey reprocessed on a later date replaces its older version only when it
-    wins the journey order, so the final table equals the cleaned trips.
+    All rows of a load are one merge, whatever dates they hold.  A reprocessed journey replaces
+    its older version only when it wins the journey order, so the table equals the cleaned
+    trips of all loads so far, and loading again changes nothing.
     """
     path = _out(spark, data_dir, out_dir, "recorded_trips")
     t = Tables(spark, data_dir)
-    raw = t.recorded_trips
-    aliases = bounded_broadcast(t.alias_map)
-    dates = [r["date"] for r in raw.where(F.col("date").isNotNull()).select("date").distinct()
-             .orderBy("date").collect()]
-    for d in dates:
-        merge_recorded_trips(spark, raw.where(F.col("date") == F.lit(d)), aliases, path, buckets)
-    nulls = raw.where(F.col("date").isNull())
-    merge_recorded_trips(spark, nulls, aliases, path, buckets)
+    merge_recorded_trips(spark, t.recorded_trips, bounded_broadcast(t.alias_map), path, buckets)
     return read_stored(spark, path, trip_table_schema()).select(*schema(TRIP_SCHEMA_DDL).fieldNames())
 
 
@@ -368,23 +361,25 @@ def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     recomputed, so a run stopped part way resumes where it stopped and writes
     the same results as an uninterrupted run.  When any input file has changed,
     everything is computed anew.  Coach trips are inferred only for corridors that ask.
+    Cleaned pings and trips are read back once stored, not cleaned again for every report.
     """
     root = _out(spark, data_dir, out_dir, "study")
     resume = _state(spark, data_dir, resume)
     load_feed_job(spark, data_dir, f"{root}/feed", resume)
-    clean_pings_job(spark, data_dir, f"{root}/pings", resume)
-    clean_recorded_trips_job(spark, data_dir, f"{root}/trips", resume)
-    s = _study(spark, data_dir, root, resume)
+    pings = clean_pings_job(spark, data_dir, f"{root}/pings", resume)
+    trips = clean_recorded_trips_job(spark, data_dir, f"{root}/trips", resume)
+    s = _study(spark, data_dir, root, resume).with_cleaned(pings, trips)
+    stops = s.seq_stops.select("corridor_id", "stop_id")
     put(spark, f"{root}/corridors", "stops", s.seq_stops, ["corridor_id"], resume)
     wanted = s.corridors.where(F.coalesce(F.col("infer_coach_trips"), F.lit(False))).select("corridor_id")
     coach = s.coach_services.join(wanted, "corridor_id", "left_semi").select(
         "corridor_id", F.explode("coach_services").alias("service"))
     if coach.limit(1).count() > 0:
-        wanted_coach = _study(spark, data_dir, root, resume, "coach_stages", coach)
-        infer_coach_trips_job(spark, data_dir, f"{root}/coach", resume, study=wanted_coach)
-    put(spark, f"{root}/observed", "stop_frequency", s.observed_stopping, ["hour"], resume)
+        wanted_coach = _study(spark, data_dir, root, resume, "coach_stages", coach).with_cleaned(pings, trips)
+        put(spark, f"{root}/coach", "validated", wanted_coach.validated.join(coach, "service"), ["corridor_id"], resume)
+    put(spark, f"{root}/observed", "stop_frequency", s.observed_stopping.join(stops, "stop_id"), ["corridor_id"], resume)
     put(spark, f"{root}/observed", "passing_frequency", s.observed_passing, ["corridor_id"], resume)
-    put(spark, f"{root}/planned", "stop_frequency", s.planned_stopping, ["mode"], resume)
+    put(spark, f"{root}/planned", "stop_frequency", s.planned_stopping.join(stops, "stop_id"), ["corridor_id"], resume)
     put(spark, f"{root}/planned", "passing_frequency", s.planned_pass, ["corridor_id"], resume)
     frequency_report_job(spark, data_dir, f"{root}/frequency", resume, study=s)
     corridor_speed_report_job(spark, data_dir, f"{root}/speed", resume, study=s)

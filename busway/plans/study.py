@@ -75,6 +75,12 @@ class Study:
         """Store a small shared stage as Parquet under ``stage_dir`` and read it back."""
         return store_once(df, f"{self.stage_dir}/{name or uuid.uuid4().hex}")
 
+    def with_cleaned(self, pings: DataFrame, trips: DataFrame) -> Study:
+        """Take these cleaned pings and recorded trips, already stored, instead of cleaning the raw ones."""
+        track = pings.drop("speed_kmh", "place_type")
+        self.__dict__ |= {"pings": pings, "track_pings": track, "recorded": trips}
+        return self
+
     # ------------------------------------------------------------ inputs
     @cached_property
     def aliases(self) -> DataFrame:
@@ -428,6 +434,8 @@ class Study:
 
     @cached_property
     def coach_pings(self) -> DataFrame:
+        if "pings" in self.__dict__:
+            return coach.scan_service_pings(self.pings, self.coach_names)
         codes = cleaning.expand_aliases(self.coach_names, self.aliases)
         pings = cleaning.clean_pings(coach.service_vehicles(self.raw_pings, codes), self.aliases)
         return coach.scan_service_pings(pings, self.coach_names)

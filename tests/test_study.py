@@ -24,6 +24,9 @@ def test_corridor_study_resumes_without_duplicates(spark, data_root, tmp_path):
     same(first, queries.corridor_summary(spark, src))
     stored = sorted(glob.glob(f"{out}/*/*/run-*"))
     assert {"stop_summary", "corridor_hourly_speed"} <= {path.split("/")[-2] for path in stored}
+    for path in stored:
+        if path.split("/")[-3] not in ("feed", "pings", "trips"):
+            assert glob.glob(f"{path}/corridor_id=*") or not glob.glob(f"{path}/*/"), path
     again = jobs.corridor_study(spark, src, out)
     assert again.count() == first.count()
     assert sorted(glob.glob(f"{out}/*/*/run-*")) == stored
