@@ -15,6 +15,7 @@ Null and empty texts have no words and stay as they are.
 
 from __future__ import annotations
 
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ WINDOW = 35
 CHUNK_BYTES = 16 << 20
 RANGE_BYTES = 128 << 20
 _MARKS = 1 << 22
+_WORDS = re.compile(rb"[ \t-\r]*[^ \t-\r]+")  # with the white space before them
 
 
 def _rows(ddl_names: list[str], columns: list[pa.Array]) -> pa.Table:
@@ -102,8 +104,12 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add n_words, n_removed and kept_text, the words that no repeated window covers, joined by blanks."""
+def without_repeats(docs: DataFrame, window: int = WINDOW, one_stays: bool = False) -> DataFrame:
+    """Add n_words, n_removed and kept_text, the words that no repeated window covers, joined by blanks.
+
+    With ``one_stays``, the first place of each repeated window stays (by chunk, then by text), with all
+    its words, and the kept words keep the white space before them.
+    """
     spark, block = docs.sparkSession, (window + 1) // 2
     docs = docs.drop("n_words", "n_removed", "kept_text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -156,8 +162,16 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         sent = [np.frombuffer(x.as_py(), np.uint64) for x in table["windows"]]
         value, count = np.unique(np.concatenate(sent), return_counts=True)
         twice = Known(value[count > 1])
-        return _rows(["_chunk", "repeated"], [table["_chunk"].combine_chunks(),
-                                              _binary([x[twice.place(x)[0]] for x in sent])])
+        if not one_stays:
+            return _rows(["_chunk", "repeated"], [table["_chunk"].combine_chunks(),
+                                                  _binary([x[twice.place(x)[0]] for x in sent])])
+        # The lowest chunk that has a window is where it stays, so that one text keeps a passage whole.
+        seen, again, first = np.zeros(len(twice.known), bool), [None] * len(sent), [None] * len(sent)
+        for k in np.argsort(table["_chunk"].to_numpy()):
+            which, at = twice.place(sent[k])
+            again[k], first[k] = sent[k][which[seen[at]]], sent[k][which[~seen[at]]]
+            seen[at] = True
+        return _rows(["_chunk", "repeated", "stays"], [table["_chunk"].combine_chunks(), _binary(again), _binary(first)])
 
     kept_schema = StructType(docs.schema.fields + StructType.fromDDL("n_words long, n_removed long, kept_text string").fields)
 
@@ -165,16 +179,31 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         table_kept = table.drop_columns(["_chunk"])
         c = Chunk(table)
         w, start = c.runs(window)
-        start = start[_among(w, np.unique(_joined(found["repeated"], np.uint64)))]
-        cover = np.zeros(len(c.words) + 1, np.int64)
-        np.add.at(cover, start, 1)
-        np.add.at(cover, start + window, -1)
-        gone = np.cumsum(cover)[:-1] > 0
+
+        def covered(start: np.ndarray) -> np.ndarray:
+            cover = np.zeros(len(c.words) + 1, np.int64)
+            np.add.at(cover, start, 1)
+            np.add.at(cover, start + window, -1)
+            return np.cumsum(cover)[:-1] > 0
+
+        again = _among(w, np.unique(_joined(found["repeated"], np.uint64)))
+        if one_stays:
+            mine = np.flatnonzero(_among(w, np.unique(_joined(found["stays"], np.uint64))))
+            first = mine[np.unique(w[mine], return_index=True)[1]]
+            again[mine] = True
+            again[first] = False
+            gone = covered(start[again]) & ~covered(start[first])
+        else:
+            gone = covered(start[again])
         removed, kept = [], []
         for k, t in enumerate(table["text"]):
             own = gone[c.first[k]:c.first[k + 1]]
-            split = (t.as_py() or "").encode().split()
+            text = (t.as_py() or "").encode()
             removed.append(int(own.sum()))
+            if one_stays:
+                kept.append(b"".join([x for x, g in zip(_WORDS.findall(text), own.tolist()) if not g] if removed[-1] else [text]).decode())
+                continue
+            split = text.split()
             kept.append(b" ".join(split if not removed[-1] else [x for x, g in zip(split, own.tolist()) if not g]).decode())
         return (table_kept.append_column("n_words", pa.array(np.diff(c.first), pa.int64()))
                 .append_column("n_removed", pa.array(removed, pa.int64())).append_column("kept_text", pa.array(kept, pa.string())))
@@ -183,12 +212,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = by_chunk.applyInArrow(probe, "_chunk int, _range int, runs binary, blocks binary") \
                     .groupBy("_range").applyInArrow(hits, "_chunk int, hits binary")
     repeated = by_chunk.cogroup(found.groupBy("_chunk")).applyInArrow(extend, "_chunk int, _range int, windows binary") \
-                       .groupBy("_range").applyInArrow(shared, "_chunk int, repeated binary")
+                       .groupBy("_range").applyInArrow(shared, "_chunk int, repeated binary" + ", stays binary" * one_stays)
     return by_chunk.cogroup(repeated.groupBy("_chunk")).applyInArrow(cut, kept_schema)
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Documents with repeated passages cut out of their text; the others keep their text as it was."""
-    d = without_repeats(docs.select(F.struct("*").alias("_row"), "text", F.xxhash64(*docs.columns).alias("doc_id")), window)
+    """Documents with repeated passages cut out of their text, but for one copy of each; the rest stays as it was."""
+    d = without_repeats(docs.select(F.struct("*").alias("_row"), "text", F.xxhash64(*docs.columns).alias("doc_id")), window,
+                        one_stays=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_row.text"))
     return d.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])

@@ -181,6 +181,19 @@ def test_hosts_decide_what_a_soft_failure_means(spark):
     assert judged.where("kept").count() == len(rows) - 50
 
 
+def test_one_copy_of_a_passage_stays_and_lines_stay_lines(spark):
+    rng = random.Random(11)
+    passage = "\n".join(" ".join(prose(rng, 12)) for _ in range(5))
+    own = [["\n".join(" ".join(prose(rng, 6)) for _ in range(4)) for _ in range(2)] for _ in range(12)]
+    texts = [f"{a}\n{passage}\n{b}\n" for a, b in own]
+    d = spark.createDataFrame([(k, t, None, 0.0, "") for k, t in enumerate([*texts, None, "", "a\nb", "round " * 90])], DOCS)
+    got = {r["doc_id"]: r["text"] for r in repeats.cut_repeats(d.repartition(4)).collect()}
+    whole = [k for k in range(12) if got[k] == texts[k]]
+    assert len(whole) == 1 and sum(passage in t for t in got.values() if t) == 1
+    assert all(got[k] == f"{a}\n{b}" for k, (a, b) in enumerate(own) if k not in whole)
+    assert (got[12], got[13], got[14]) == (None, "", "a\nb") and got[15].count("round") == 35
+
+
 def test_licences(spark):
     texts = ["Text\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "No licence here", None, "",
              "Redistributions of source code must retain the above copyright notice, this list of conditions and\nthe "
