@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from busway.operators import feed, fulfilment
+from busway.operators import feed, fulfilment, planned
 
 DAY = dt.date(2025, 9, 8)  # a Monday
 
@@ -18,12 +18,12 @@ def test_departures_after_midnight_fall_on_the_next_date(spark):
                                      "service_id string, monday int, tuesday int, wednesday int, thursday int, friday int, "
                                      "saturday int, sunday int")
     dates = spark.createDataFrame([(DAY,), (DAY + dt.timedelta(2),)], "date date")
-    planned = fulfilment.planned_by_date(deps, trips, calendar, dates)
+    plan = fulfilment.planned_by_date(deps, trips, calendar, dates)
     # Sunday's service day is not among the dates, but its late departure is on Monday.
-    assert [tuple(r) for r in planned.select("date", "service", "direction_id", "planned").collect()] == [(DAY, "10", 0, 2)]
+    assert [tuple(r) for r in plan.select("date", "service", "direction_id", "planned").collect()] == [(DAY, "10", 0, 2)]
     recorded = spark.createDataFrame([(DAY, "10", 0), (DAY, "99", 0), (DAY, "10", None), (DAY + dt.timedelta(2), "10", 0)],
                                      "date date, service string, direction_id int")
-    out = fulfilment.trip_fulfilment(planned, recorded, trips.select("service", "direction_id").distinct())
+    out = fulfilment.trip_fulfilment(plan, recorded, trips.select("service", "direction_id").distinct())
     assert sorted(tuple(r) for r in out.collect()) == [(DAY, "10", 0, 2, 1, 50.0), (DAY + dt.timedelta(2), "10", 0, 0, 1, None)]
 
 
@@ -63,3 +63,13 @@ def test_filter_feed_by_trip_keeps_listed_trips_of_their_mode(spark):
     times = spark.createDataFrame([("a", "municipal", 1), ("a", "intercity", 1), ("b", "municipal", 1)], "trip_id string, mode string, stop_sequence int")
     listed = spark.createDataFrame([("a", "municipal"), ("a", "municipal")], "trip_id string, mode string")
     assert [tuple(r) for r in feed.filter_feed_by_trip(times, listed).select("trip_id", "mode").collect()] == [("a", "municipal")]
+
+
+def test_planned_passing_by_service_splits_the_arrivals_at_each_proxy(spark):
+    borrowed = spark.createDataFrame([("c", "s", "municipal", t, "p") for t in ("t1", "t2", "t2")],
+                                     "corridor_id string, stop_id string, mode string, trip_id string, proxy_stop_id string")
+    arrivals = spark.createDataFrame([("municipal", "t1", "p", 7, "10"), ("municipal", "t1", "p", 7, "10"), ("municipal", "t2", "p", 7, "20"),
+                                      ("municipal", "t2", "q", 7, "20")], "mode string, trip_id string, stop_id string, hour int, service string")
+    split = planned.planned_passing(borrowed, arrivals, ["service"]).collect()
+    assert sorted((r["service"], r["planned"]) for r in split) == [("10", 2), ("20", 1)]
+    assert planned.planned_passing(borrowed, arrivals).first()["planned"] == 3
