@@ -11,7 +11,7 @@ Rows without a conversation id belong to no conversation.  Null roles and texts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -22,11 +22,14 @@ def conversations(turns: DataFrame) -> DataFrame:
     t = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     c = t.groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    # Two hashes with different seeds make accidental equality of distinct prefixes negligible.
-    chain = F.expr("""aggregate(turns, cast(array() AS array<struct<a:bigint,b:bigint>>), (p, t) -> concat(p, array(struct(
-        xxhash64(coalesce(try_element_at(p, -1).a, 0L), t.role, t.text) AS a,
-        xxhash64(t.text, coalesce(try_element_at(p, -1).b, 1L), t.role) AS b))))""")
-    return c.withColumn("prefixes", F.when(F.size("turns") > 0, chain))
+    # A turn's hash holds its place, so a running XOR tells orders apart and takes one step a turn, however long
+    # the log.  Two such hashes make accidental equality of distinct prefixes negligible.
+    t = c.select("conv_id", F.posexplode("turns").alias("n", "t"))
+    so_far = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    prefix = F.struct(F.bit_xor(F.xxhash64("n", "t.role", "t.text")).over(so_far).alias("a"),
+                      F.bit_xor(F.xxhash64("t.text", "t.role", "n")).over(so_far).alias("b"))
+    c = t.withColumn("p", prefix).groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("n", "t", "p"))).alias("c"))
+    return c.select("conv_id", F.col("c.t").alias("turns"), F.col("c.p").alias("prefixes"))
 
 
 def maximal(convs: DataFrame) -> DataFrame:
