@@ -1,15 +1,18 @@
 """Texts whose word shingles overlap by a given share, linked exactly, without comparing all pairs.
 
 Sets of shingles are grouped in bands of size.  Within a band the universe of shingles is cut into
-H + 1 segments, H being the most elements in which two linked sets of these sizes can differ.  So
-few differences cannot touch every segment: linked sets agree in at least one, and a hash of each
-segment's subset finds the pair.
+H + 1 + L segments, H being the most elements in which two linked sets of these sizes can differ.  So
+few differences cannot touch every segment: linked sets agree in more than L of them, and a hash of
+each segment's subset finds the pair even if a set leaves out L segments of its choice.
+
+Each set leaves out the segments whose subset many sets are likely to have, being empty or made of
+frequent shingles.  L grows with the set, as does the number of such segments; otherwise long texts
+that have nothing in common would meet in them, all with all.
 
 A few segments are also indexed with every single element left out.  A set that looks there too
 meets sets that differ by one element, so that segment bears two differences instead of one, and
-the set need not look in one other segment.  Each set chooses by cost: it leaves out segments
-whose subset many sets are likely to have, being empty or made of frequent shingles, as long as
-looking at neighbours elsewhere is cheaper.
+the set need not look in one other segment.  It leaves out more of the costliest segments this way,
+as long as looking at neighbours elsewhere is cheaper.
 
 Candidates are verified on the whole sets.  First each hash links its sets to one of them only.
 What is then still apart, though it shares a hash, is compared pair by pair, so that no link
@@ -34,6 +37,7 @@ from busway.llm.components import components
 SHINGLE = 4
 PERCENT = 85
 SPARE = 3  # segments indexed with one element left out
+LEFT_OUT = 8  # a set leaves out one segment for every so many elements in which linked sets can differ
 GROWTH = 1.3
 CENTRES = 2
 PER_BIN = 8  # shingles to a bin of the counts that are compared
@@ -111,7 +115,8 @@ def signatures(texts: list[bytes], percent: int = PERCENT, shingle: int = SHINGL
         if not part.any():
             break
         docs = np.flatnonzero(part)
-        segments = most[band[docs]] + 1
+        left_out = most[band[docs]] // LEFT_OUT
+        segments = most[band[docs]] + 1 + left_out
         spare = np.minimum(SPARE, segments // 2)
         offset = np.cumsum(segments) - segments
         index = np.full(len(texts), -1)
@@ -137,18 +142,23 @@ def signatures(texts: list[bytes], percent: int = PERCENT, shingle: int = SHINGL
         second &= ~np.append(False, second[:-1])[:len(seg)]
         wider = np.full(total, len(texts) + 1)
         wider[seg[second]] = freq[second]
-        # The k-th costliest segment is left out if the k-th cheapest neighbourhood costs less.
+        # Beyond those always left out, the k-th costliest segment is if the k-th cheapest neighbourhood costs less.
+        # Of equally costly subsets, larger ones are likely to be rarer.
+        elements = np.bincount(at, minlength=total)
         costs = np.zeros((2, len(docs), SPARE), np.int64)
         costs[1] = len(texts) + 2
         rank = np.empty(total, np.int64)
-        for side, (mine, by) in enumerate(((~double, -cost), (double, wider))):
+        for side, (mine, by, then) in enumerate(((~double, -cost, elements), (double, wider, -elements))):
             k = np.flatnonzero(mine)
-            k = k[np.lexsort((by[k], doc[k]))]
+            k = k[np.lexsort((then[k], by[k], doc[k]))]
             head = np.flatnonzero(np.append(True, doc[k][1:] != doc[k][:-1])[:len(k)])
             rank[k] = np.arange(len(k)) - np.repeat(head, np.diff(np.append(head, len(k))))
-            k = k[rank[k] < SPARE]
+            if side == 0:
+                rank[k] -= left_out[doc[k]]
+            k = k[(rank[k] >= 0) & (rank[k] < SPARE)]
             costs[side, doc[k], rank[k]] = np.abs(by[k])
-        trade = np.append(costs[0] > costs[1], np.zeros((len(docs), 1), bool), axis=1)[doc, np.minimum(rank, SPARE)]
+        trade = np.append(costs[0] > costs[1], np.zeros((len(docs), 1), bool), axis=1)[doc, np.clip(rank, 0, SPARE)]
+        trade |= rank < 0
         name = node[docs]
         out.append((words.mix(subset + salt, 4), name[doc], double | ~trade))
         # Neighbourhoods have hashes of their own, where whole subsets meet those with one element less.
