@@ -12,6 +12,13 @@ from busway.sources.tables import WEEKDAYS
 DAY_S = 86400
 
 
+def services_by_weekday(calendar: DataFrame) -> DataFrame:
+    """Distinct (service_id, weekday) on which a calendar runs; Monday is 0."""
+    days = F.array(*[F.struct(F.lit(k).alias("weekday"), F.col(d).alias("runs")) for k, d in enumerate(WEEKDAYS)])
+    return (calendar.select("service_id", F.explode(days).alias("d")).where("d.runs = 1")
+                    .select("service_id", "d.weekday").distinct())
+
+
 def planned_by_date(departures: DataFrame, trips: DataFrame, calendar: DataFrame, dates: DataFrame) -> DataFrame:
     """Planned departures per (date, service, direction_id) on the ``dates``.
 
@@ -20,12 +27,9 @@ def planned_by_date(departures: DataFrame, trips: DataFrame, calendar: DataFrame
     service day.  Departures are counted by weekday before they meet the dates, so a long period
     costs no more than a week.
     """
-    days = F.array(*[F.struct(F.lit(k).alias("weekday"), F.col(d).alias("runs")) for k, d in enumerate(WEEKDAYS)])
-    runs = (calendar.select("service_id", F.explode(days).alias("d")).where("d.runs = 1")
-                    .select("service_id", "d.weekday").distinct())
     d = departures.where(F.col("departure_secs").isNotNull()).select("trip_id", "departure_secs").distinct()
     late = (F.col("departure_secs") >= DAY_S).cast("int")
-    weekly = (d.join(trips, "trip_id").join(runs, "service_id")
+    weekly = (d.join(trips, "trip_id").join(services_by_weekday(calendar), "service_id")
                .groupBy("service", "direction_id", ((F.col("weekday") + late) % 7).alias("weekday"))
                .agg(F.count(F.lit(1)).alias("planned")))
     return dates.select("date", F.weekday("date").alias("weekday")).join(weekly, "weekday").drop("weekday")
@@ -47,8 +51,8 @@ def bus_lines(trips: DataFrame, routes: DataFrame, route_type: int = feed.BUS_RO
                  .select("trip_id", "service_id", "service", "direction_id").distinct())
 
 
-def mutual_midpoints(a: DataFrame, b: DataFrame, keys: list[str], bucket_secs: int = 3600) -> DataFrame:
-    """Pairs (a_id, b_id) of time spans with equal keys of which each contains the other's midpoint.
+def midpoints_inside(a: DataFrame, b: DataFrame, keys: list[str], bucket_secs: int = 3600) -> DataFrame:
+    """Pairs (a_id, a1, a2, b_id, b1, b2) of time spans with equal keys of which ``b`` contains the midpoint of ``a``.
 
     Both inputs have (id, keys..., departure_ts, arrival_ts).  The spans of ``b`` are spread over the hours
     they touch and each span of ``a`` meets only those in the hour of its midpoint, not all of its vehicle.
@@ -63,8 +67,25 @@ def mutual_midpoints(a: DataFrame, b: DataFrame, keys: list[str], bucket_secs: i
     right = spans(b, "b").where("b1 <= b2").withColumn("bucket", F.explode(F.sequence(
         F.floor(2 * F.col("b1") / hour), F.floor(2 * F.col("b2") / hour))))
     return left.join(right, [*keys, "bucket"]).where(
-        (F.col("a1") + F.col("a2")).between(2 * F.col("b1"), 2 * F.col("b2"))
-        & (F.col("b1") + F.col("b2")).between(2 * F.col("a1"), 2 * F.col("a2"))).select("a_id", "b_id")
+        (F.col("a1") + F.col("a2")).between(2 * F.col("b1"), 2 * F.col("b2")))
+
+
+def mutual_midpoints(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs (a_id, b_id) of time spans with equal keys of which each contains the other's midpoint."""
+    return midpoints_inside(a, b, keys).where(
+        (F.col("b1") + F.col("b2")).between(2 * F.col("a1"), 2 * F.col("a2"))).select("a_id", "b_id")
+
+
+def unrecorded(inferred: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Inferred trips that no record of the same vehicle accounts for, whatever its line.
+
+    A record accounts for a trip when one of the two contains the other's midpoint.
+    """
+    span = ["vehicle_id", "departure_ts", "arrival_ts"]
+    found, known = inferred.select(F.col("trip_id").alias("id"), *span), recorded.select(F.col("journey_id").alias("id"), *span)
+    seen = midpoints_inside(found, known, ["vehicle_id"]).select(F.col("a_id").alias("trip_id")).unionByName(
+        midpoints_inside(known, found, ["vehicle_id"]).select(F.col("b_id").alias("trip_id")))
+    return inferred.join(seen, "trip_id", "left_anti")
 
 
 def inference_accuracy(services: DataFrame, recorded: DataFrame, inferred: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ segments between stops it overlaps.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -209,6 +212,31 @@ def bus_delay(trip_speeds: DataFrame, seg_speeds: DataFrame, n_days: int) -> Dat
     return g.join(free, keys).select(*keys, "hour", "trips", "free_kmh", lost.alias("lost_min"))
 
 
+def lane_effect(trip_speeds: DataFrame, trips: DataFrame, before: Sequence[datetime.date],
+                after: Sequence[datetime.date]) -> DataFrame:
+    """Speeds per segment and hour before and after a change of the road, and the bus minutes it saves a day.
+
+    Each service's time after is compared with what it would take at its own pace before.  Services that
+    did not run in both periods are left out, so that another mix of lines does not pass for another speed.
+    ``trips``: (journey_id, service, date).
+    """
+    keys = ["corridor_id", "segment_id", "hour"]
+    dated = trips.where(F.col("date").isin(*before, *after)).select("journey_id", "service", "date")
+    ran = trip_speeds.where(F.col("time_s") > 0).join(dated, "journey_id")
+
+    def total(column: str, days: Sequence[datetime.date]):
+        return F.sum(F.when(F.col("date").isin(*days), F.col(column)))
+
+    lines = ran.groupBy(*keys, "service").agg(
+        total("dist_m", before).alias("d0"), total("time_s", before).alias("t0"),
+        total("dist_m", after).alias("d1"), total("time_s", after).alias("t1")).where("d0 > 0 AND d1 > 0")
+    g = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("services"), F.sum("d1").alias("d"), F.sum("t1").alias("t"),
+                                 F.sum(F.col("t0") / F.col("d0") * F.col("d1")).alias("e"))
+    return g.select(*keys, "services", (3.6 * F.col("d") / F.col("e")).alias("before_kmh"),
+                    (3.6 * F.col("d") / F.col("t")).alias("after_kmh"),
+                    ((F.col("e") - F.col("t")) / 60 / len(after)).alias("saved_min"))
+
+
 def corridor_hourly_speed(seg_speeds: DataFrame, segments: DataFrame) -> DataFrame:
     j = seg_speeds.join(segments.select("corridor_id", "segment_id", "length_int"), ["corridor_id", "segment_id"])
     ok = F.col("speed_kmh").isNotNull()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from busway.functions.joins import bounded_broadcast
-from busway.operators import cleaning, passages, reports
+from busway.operators import cleaning, coach, feed, passages, reports
 from busway.plans.study import Study, StudyWindow
 from busway.sources import gtfs
 from busway.sources.store import (input_state, is_complete, key_bucket, merge_keyed, newest_run, output_root,
@@ -350,6 +350,18 @@ def infer_coach_trips_job(spark: SparkSession, data_dir: str, out_dir: str | Non
                                                "departure_ts", "arrival_ts")
 
 
+def recovered_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool | str = False) -> DataFrame:
+    """Write the trip record completed with ordinary bus trips that only their pings show; return those trips.
+
+    Trips are inferred as for coaches.  Every row of the completed record tells its source.
+    """
+    root = _out(spark, data_dir, out_dir, "recovered")
+    resume = _state(spark, data_dir, resume)
+    s = Study(spark, data_dir, f"{root}/stages/{resume}" if resume else None, inferred_type=feed.BUS_ROUTE_TYPE)
+    put(spark, root, "all_trips", coach.union_trips(s.recorded, s.unrecorded), ["source"], resume)
+    return s.unrecorded.select("trip_id", "service", "vehicle_id", "direction_id", "shape_id", "date", "departure_ts", "arrival_ts")
+
+
 def corridor_study(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    resume: bool | str = True) -> DataFrame:
     """Run every stage for all corridors in one job and return the corridor summary.

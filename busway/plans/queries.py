@@ -7,6 +7,9 @@ definitions of :class:`busway.plans.study.Study`.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -625,9 +628,37 @@ def network_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).network_speed
 
 
+def lane_effect(spark: SparkSession, data_dir: str, before: Sequence[str] = ("2025-09-08", "2025-09-09"),
+                after: Sequence[str] = ("2025-09-10", "2025-09-11")) -> DataFrame:
+    """Bus minutes saved a day per segment and hour since the road was changed between the two lists of days."""
+    days = [[datetime.date.fromisoformat(d) for d in period] for period in (before, after)]
+    return _study(spark, data_dir).lane_effect(*days)
+
+
+def corridor_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time buses take from end to end of each corridor per hour, on a usual and on a bad trip."""
+    return _study(spark, data_dir).travel_times
+
+
+def stop_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most buses at each stop at once per hour, and for how long two or more stand there."""
+    return _study(spark, data_dir).stop_queues
+
+
+def corridor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretch of every line that most planned buses share, as a proposal for the next corridor."""
+    return _study(spark, data_dir).corridor_candidates.select(
+        "base_service", "base_direction", "shape_id", "start_sample", "end_sample", "buses")
+
+
 # ------------------------------------------------------------------ plan against service, and inference against records
 
 
+def timetable_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against planned time from departure to every stop, per line and hour of departure."""
+    return _study(spark, data_dir).run_times
+
+
 def trip_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned departures and recorded trips per municipal bus line and date."""
     return _study(spark, data_dir).fulfilment

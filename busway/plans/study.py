@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busway.functions.joins import interval_join, keep_near
-from busway.operators import (cleaning, coach, corridor, feed, fulfilment, geometry, network, passages, planned, reports,
-                              speed)
+from busway.operators import (candidates, cleaning, coach, corridor, feed, fulfilment, geometry, network, passages, planned,
+                              queues, reports, speed, travel)
 from busway.session import ensure_checkpoint_dir
 from busway.sources.store import store_once
 from busway.sources.tables import WEEKDAYS, Tables
@@ -200,6 +201,16 @@ class Study:
     def extent(self) -> DataFrame:
         return geometry.corridor_extent(self.axis_edges)
 
+    @cached_property
+    def corridor_candidates(self) -> DataFrame:
+        """The stretch of every municipal line that most planned buses share."""
+        lines = self._keep(candidates.line_shapes(self.trips), "line_shapes")
+        edges = self.shape_edges.where(F.col("mode") == feed.MUNICIPAL).join(lines, "shape_id", "left_semi")
+        points = self._keep(geometry.sample_lines(edges, ["shape_id", "mode"]), "line_points")
+        departures = candidates.shape_departures(self.t.trips, self.stop_times, self.t.frequencies, self.t.calendar)
+        loads = candidates.point_loads(points, self.shape_edges, departures)
+        return lines.join(candidates.busiest_stretches(loads), "shape_id")
+
     # ------------------------------------------------------------ corridor stops
     @cached_property
     def near(self) -> DataFrame:
@@ -280,6 +291,14 @@ class Study:
     def passing_by_service(self) -> DataFrame:
         return passages.observed_by_service(self.passing_passages, self.n_days, keys=["corridor_id"])
 
+    @cached_property
+    def travel_times(self) -> DataFrame:
+        return travel.corridor_travel_times(self.passing_passages, self.seq_stops)
+
+    @cached_property
+    def stop_queues(self) -> DataFrame:
+        return queues.stop_queues(queues.stop_stays(self.matched, self.mun_stops, self.stop_lines_mun))
+
     # ------------------------------------------------------------ planned
     @cached_property
     def arrivals(self) -> DataFrame:
@@ -401,6 +420,9 @@ class Study:
     def delay(self) -> DataFrame:
         return speed.bus_delay(self.trip_speeds, self.segment_speeds, self.n_days)
 
+    def lane_effect(self, before: Sequence[datetime.date], after: Sequence[datetime.date]) -> DataFrame:
+        return speed.lane_effect(self.trip_speeds, self.recorded, before, after)
+
     @cached_property
     def network_speed(self) -> DataFrame:
         pings = cleaning.clean_pings(self.raw_pings, self.aliases, carried=("date", "service", "speed_kmh"))
@@ -544,7 +566,23 @@ class Study:
         inferred = self._keep(self.validated.where("valid").select(F.col("trip_id").alias("id"), *trip), "found_trips")
         return fulfilment.inference_accuracy(self.terminals, recorded, inferred)
 
+    @cached_property
+    def unrecorded(self) -> DataFrame:
+        """Valid inferred trips that the trip record lacks."""
+        valid = self._keep(self.validated.where("valid"), "valid_trips")
+        return self._keep(fulfilment.unrecorded(valid, self.recorded), "unrecorded")
+
     # ------------------------------------------------------------ plan against service
+    @cached_property
+    def run_times(self) -> DataFrame:
+        """Observed and planned times from departure to every stop of a line."""
+        municipal = F.col("mode") == feed.MUNICIPAL
+        departures = feed.expand_headways(self.stop_times.where(municipal), self.t.frequencies.where(municipal))
+        trips = self.trips.where(municipal).select("trip_id", "service_id", "service", "direction_id").distinct()
+        dates = self.recorded.select("date").distinct()
+        plan = travel.planned_runs(departures, trips, self.t.calendar.where(municipal), dates)
+        return travel.timetable_run_times(self.stop_passages, self.recorded, plan)
+
     @cached_property
     def fulfilment(self) -> DataFrame:
         """Planned departures and recorded trips per municipal bus line and date."""
