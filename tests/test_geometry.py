@@ -23,6 +23,18 @@ def test_utm_origin_and_round_trip(spark):
         assert abs(r.lon2 - r.lon) < 1e-9 and abs(r.lat2 - r.lat) < 1e-9
 
 
+def test_projection_is_not_repeated_in_null_checks(spark):
+    pings = spark.range(3).selectExpr("id", "-43.2 - id / 100 AS lon", "IF(id = 2, NULL, -22.9) AS lat")
+    at = with_utm(pings, "lon", "lat", "x_m", "y_m")
+    rows = {r.id: r for r in at.collect()}
+    assert at.columns == ["id", "lon", "lat", "x_m", "y_m"] and rows[2].x_m is None and rows[2].y_m is None
+    stops = at.select(F.col("id").alias("stop_id"), *[F.col(a).alias(b) for b, a in zip(("x1", "y1", "x2", "y2"), ("x_m", "y_m") * 2)])
+    pairs = grid_join(at.select("id", "x_m", "y_m"), stops, 500.0, 500.0, broadcast_segments=False)
+    assert sorted((r.id, r.stop_id) for r in pairs.collect()) == [(0, 0), (1, 1)]
+    # Each side projects its points once: one arc tangent each.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().upper().count("ATAN2(") == 2
+
+
 def test_grid_join_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     p = rng.uniform(0, 2000, size=(300, 2))
