@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -147,3 +148,20 @@ def test_stream_observed_stop_frequency_equals_batch(spark, data_root, tmp_path)
     out = str(tmp_path / "stream_freq")
     got = ping_streams.stream_observed_stop_frequency(spark, src, out)
     same(got, queries.observed_stop_frequency(spark, f"{data_root}/sf0.001"))
+
+
+def test_stream_leaves_nothing_but_its_tables(spark, tmp_path):
+    src, out = tmp_path / "in", tmp_path / "out"
+    spark.createDataFrame([("X1", "10")], "alias string, service string").write.parquet(f"{src}/aliases.parquet")
+    # Made-up reports: the second batch repeats a ping of the first, captured earlier.
+    for seen, service in (("08:00:30", "10"), ("08:00:10", "X1")):
+        spark.sql(f"""SELECT 'A1' AS vehicle_id, TIMESTAMP_NTZ'2025-09-08 08:00:00' AS ts,
+                      TIMESTAMP_NTZ'2025-09-08 {seen}' AS captured_ts, DATE'2025-09-08' AS date, '{service}' AS service,
+                      -22.9D AS lat, -43.2D AS lon, 5D AS speed_kmh, CAST(NULL AS STRING) AS place_type
+                   """).coalesce(1).write.mode("append").parquet(f"{src}/pings.parquet")
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    rows = ping_streams.stream_clean_pings(spark, str(src), str(out)).collect()
+    assert [(r.service, r.captured_ts.second) for r in rows] == [("10", 10)]
+    assert {f.name for f in out.iterdir()} <= {"table", "quarantine", "checkpoint"}
+    assert set(checkpoints.glob("rdd-*")) == before
