@@ -77,3 +77,11 @@ def test_bus_delay_against_the_fastest_hour(spark):
     got = sorted(tuple(r) for r in speed.bus_delay(trips, speeds, 1).collect())
     # Hour 9 has too few samples to set the free speed; segment 2 has none.
     assert got == [("c", 1, 7, 2, 36.0, 1.5), ("c", 1, 9, 1, 36.0, 0.0)]
+
+
+def test_nearest_way_searches_once_per_ping(spark):
+    pings = spark.createDataFrame([(1, 5.0, 5.0)], "id int, x_m double, y_m double")
+    edges = spark.createDataFrame([(7, 0.0, 0.0, 90.0, 0.0)], "way_id long, x1 double, y1 double, x2 double, y2 double")
+    found = network.nearest_way(pings, edges)
+    assert found.columns == ["id", "x_m", "y_m", "way_id"] and [tuple(r) for r in found.collect()] == [(1, 5.0, 5.0, 7)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_min(") == 1
