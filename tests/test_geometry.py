@@ -35,6 +35,15 @@ def test_projection_is_not_repeated_in_null_checks(spark):
     assert pairs._jdf.queryExecution().optimizedPlan().toString().upper().count("ATAN2(") == 2
 
 
+def test_grid_join_works_out_each_position_once(spark):
+    points = spark.createDataFrame([(1, 30.0, 40.0), (2, 30.0, 400.0)], "pid int, x_m double, y_m double")
+    edges = spark.createDataFrame([(7, 0.0, 0.0, 100.0, 0.0)], "sid int, x1 double, y1 double, x2 double, y2 double")
+    pairs = grid_join(points, edges, 50.0, cell=100.0, broadcast_segments=False)
+    assert [(r.pid, r.sid, r.t, r.foot_x, r.foot_y, r.dist_m) for r in pairs.collect()] == [(1, 7, 0.3, 30.0, 0.0, 40.0)]
+    # Only the position along the edge is clamped to 1.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().lower().count("least(1.0") == 1
+
+
 def test_grid_join_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     p = rng.uniform(0, 2000, size=(300, 2))
