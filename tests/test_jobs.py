@@ -136,17 +136,17 @@ def test_resumed_job_takes_in_new_files_and_reuses_unchanged_runs(spark, data_ro
 def test_stream_clean_pings_equals_batch_cleaning(spark, data_root, tmp_path):
     src = _split_ping_folder(spark, data_root, tmp_path)
     out = str(tmp_path / "stream")
-    got = ping_streams.stream_clean_pings(spark, src, out)
+    got = ping_streams.stream_clean_pings(spark, src, out, files_per_batch=1)
     same(got, queries.clean_pings(spark, f"{data_root}/sf0.001"))
     n = got.count()
-    again = ping_streams.stream_clean_pings(spark, src, out)
+    again = ping_streams.stream_clean_pings(spark, src, out, files_per_batch=1)
     assert again.count() == n
 
 
 def test_stream_observed_stop_frequency_equals_batch(spark, data_root, tmp_path):
     src = _split_ping_folder(spark, data_root, tmp_path)
     out = str(tmp_path / "stream_freq")
-    got = ping_streams.stream_observed_stop_frequency(spark, src, out)
+    got = ping_streams.stream_observed_stop_frequency(spark, src, out, files_per_batch=1)
     same(got, queries.observed_stop_frequency(spark, f"{data_root}/sf0.001"))
 
 
@@ -161,7 +161,15 @@ def test_stream_leaves_nothing_but_its_tables(spark, tmp_path):
                    """).coalesce(1).write.mode("append").parquet(f"{src}/pings.parquet")
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(checkpoints.glob("rdd-*"))
-    rows = ping_streams.stream_clean_pings(spark, str(src), str(out)).collect()
+    rows = ping_streams.stream_clean_pings(spark, str(src), str(out), files_per_batch=1).collect()
     assert [(r.service, r.captured_ts.second) for r in rows] == [("10", 10)]
     assert {f.name for f in out.iterdir()} <= {"table", "quarantine", "checkpoint"}
     assert set(checkpoints.glob("rdd-*")) == before
+
+
+def test_stream_takes_waiting_files_together(spark, data_root, tmp_path):
+    src = _split_ping_folder(spark, data_root, tmp_path)
+    assert len(glob.glob(f"{src}/pings.parquet/*.parquet")) > 1
+    out = tmp_path / "stream"
+    same(ping_streams.stream_clean_pings(spark, src, str(out)), queries.clean_pings(spark, f"{data_root}/sf0.001"))
+    assert len([f for f in (out / "checkpoint" / "commits").iterdir() if f.name.isdigit()]) == 1
