@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from busway.operators import passages
 from busway.plans import jobs, queries
 from busway.plans.study import Study
 from busway.sources.tables import COLUMNS
@@ -63,3 +64,15 @@ def test_study_window_equals_a_study_of_those_days_alone(spark, data_root, tmp_p
     jobs.study_window(spark, src, "2025-09-12", 1, out)
     assert sorted(glob.glob(f"{out}/2025-09-09_3/*/*/run-*/*/*.parquet")) == first
     assert {p.rsplit("/", 1)[-1] for p in glob.glob(f"{out}/*")} == {"2025-09-09_3", "2025-09-12_1"}
+
+
+def test_reports_on_both_kinds_of_passages_search_the_pings_once(spark, data_root, monkeypatch):
+    src, searches, search = f"{data_root}/sf0.001", [], passages.closest_passages
+    monkeypatch.setattr(passages, "closest_passages", lambda *args, **kw: searches.append(1) or search(*args, **kw))
+    together = Study(spark, src)
+    assert together.summary.count() == together.seq_stops.count() > 0
+    assert together.profile.count() > 0 and len(searches) == 1
+    apart = Study(spark, src)
+    for kind in ("stop_passages", "passing_passages"):
+        same(getattr(together, kind), getattr(apart, kind))
+    assert len(searches) == 3
