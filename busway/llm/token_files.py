@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from busway.functions.joins import bounded_broadcast
+from busway.llm.words import slices
 
 BLOCK = 256
 PAGE_IDS = 1 << 18
 REMEMBERED = 800_000
+SLICE_BYTES = 4 << 20
 ESCAPE = 15
 # Bits per id of each selector; a word holds 60 // bits ids.
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
+_ALNUM = np.array([chr(k).isalnum() and k < 128 for k in range(256)])
 PAGE_DDL = ("part int, page int, before bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, words binary, "
             "blocks binary")
 
@@ -120,32 +123,63 @@ class WordIds(dict):
         for token, k in self.tokenizer.get_vocab().items():
             self.ends[k] = token.endswith("</w>")
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
+        """Have ids for all these words, which start with a blank unless they are marks (see ``cut``)."""
         if len(self) + len(words) > REMEMBERED:
             self.clear()
-        new, plain = [], {}
+        new, plain, cased = [], {}, []
         for w in words:
             if w not in self:
-                core, mark = (w[:-1], w[-1]) if w[-1:] in (".", ",") else (w, "")
-                low = core.lower()
-                if low.isalpha() and (low.isascii() or max(low) < "\u0180"):
-                    plain.setdefault(low, []).append((w, mark))
-                else:
+                low = w.lower()
+                if not low[1:].isalpha() or not low.isascii() and max(low) >= "\u0180":
                     new.append(w)
+                    continue
+                if low not in self:
+                    plain[low] = None
+                if low != w:
+                    cased.append(w)
         if plain:
-            marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ("", ".", ",")}
-            ids = np.array(self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            ids = np.array(self.plain.encode_batch_fast(["".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             flat = ids.tobytes()
-            for k, forms in enumerate(plain.values()):
-                core_ids = flat[cuts[k]:cuts[k + 1]]
-                for w, m in forms:
-                    self[w] = core_ids + marks[m]
+            self.update(zip(plain, map(flat.__getitem__, map(slice, [0, *cuts], cuts))))
+        for w in cased:
+            self[w] = self[w.lower()]
         for k in range(0, len(new), 20_000):
             some = new[k:k + 20_000]
-            for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            for w, e in zip(some, self.tokenizer.encode_batch_fast([w.removeprefix(" ") for w in some], add_special_tokens=False)):
                 self[w] = np.array(e.ids, "<u4").tobytes()
 
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids before each text (one more entry than texts)."""
+        words, first = cut(texts)
+        words = words.dictionary_encode()  # each different word is looked up once
+        different, word = words.dictionary.to_pylist(), words.indices.to_numpy()
+        self.learn(different)
+        known = [self[w] for w in different]
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        start, n = (np.cumsum(size) - size)[word], size[word]
+        before = np.append(0, np.cumsum(n))
+        at = np.repeat(start - before[:-1], n) + np.arange(before[-1])
+        return np.frombuffer(b"".join(known), "<u4")[at], before[first]
+
+
+def cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Words of UTF-8 texts, each with the blank or line feed before it as a blank, and the number of words before each text.
+
+    A full stop or comma that ends a word after an ASCII letter or digit is a word of its own, without a blank.
+    """
+    data = (b" " + b" ".join(texts)).replace(b"\n", b" ")
+    char = np.frombuffer(data, np.uint8)
+    starts = char == 32
+    ends = np.append(starts[1:], True)
+    marks = np.flatnonzero(((char == 46) | (char == 44)) & ends)
+    starts[marks[_ALNUM[char[marks - 1]]]] = True
+    starts = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [
+        None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)])
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+
 
 @lru_cache(maxsize=2)
 def word_ids(spec: str) -> WordIds:
@@ -154,29 +188,28 @@ def word_ids(spec: str) -> WordIds:
 
 def _pages(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterator[pa.RecordBatch]:
     known, part, page = word_ids(spec), TaskContext.get().partitionId(), 0
-    end = np.array([end_id], "<u4").tobytes()
     docs: list[int | None] = []
-    ids: list[bytes] = []
+    ids: list[np.ndarray] = []
     held = before = 0
 
     def flush() -> pa.RecordBatch:
-        flat = np.frombuffer(b"".join(ids), "<u4")
+        lengths = [len(x) + 1 for x in ids]
+        flat = np.insert(np.concatenate(ids), np.cumsum([len(x) for x in ids]), end_id)
         words, blocks = pack(flat)
-        row = [part, page, before, docs, [len(x) // 4 for x in ids], len(flat), words.tobytes(), blocks.tobytes()]
+        row = [part, page, before, docs, lengths, len(flat), words.tobytes(), blocks.tobytes()]
         kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
                                           names=[c.split()[0] for c in PAGE_DDL.split(", ")])
 
     for batch in batches:
-        for k in range(0, len(batch), 500):
-            some = batch.slice(k, 500)
-            # White space separates tokens, so the words can be encoded one by one.
-            texts = [(t or "").replace("\n", " ").split(" ") for t in some["text"].to_pylist()]
-            known.learn({w for t in texts for w in t})
-            for doc, t in zip(some["doc_id"].to_pylist(), texts):
-                docs.append(doc)
-                ids.append(b"".join(map(known.__getitem__, t)) + end)
-                held += len(ids[-1]) // 4
+        doc_ids = batch["doc_id"].to_pylist()
+        # White space separates tokens, so the words can be encoded one by one.
+        for first, texts in slices((t.as_py() for t in batch["text"]), SLICE_BYTES):
+            flat, cuts = known.encode(texts)
+            for k in range(len(texts)):
+                docs.append(doc_ids[first + k])
+                ids.append(flat[cuts[k]:cuts[k + 1]])
+                held += len(ids[-1]) + 1
                 if held >= PAGE_IDS:
                     yield flush()
                     docs, ids, held, page, before = [], [], 0, page + 1, before + held

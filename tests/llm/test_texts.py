@@ -397,6 +397,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
     assert ids == sorted(ids)
 
 
+def test_forms_of_a_word_are_encoded_once():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as f:
+        known = token_files.word_ids.__wrapped__(f.read())
+    rng = random.Random(8)
+    odd = ["".join(rng.choice(" \n\taST'sé1.,!\u0308\xa0\x1cß") for _ in range(30)) for _ in range(400)] + ["", "a.. b, 9. c"]
+    ids, before = known.encode([t.encode() for t in odd])
+    assert [ids[a:b].tolist() for a, b in zip(before, before[1:])] == [
+        known.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    known.clear()
+    known.encode([b"Word word, word.", b"WORD, word"])
+    assert sorted(known) == [" WORD", " Word", " word", ",", "."]
+
+
 def test_byte_bpe_matches_a_public_encoder(spark, docs):
     import tiktoken
     ranks = byte_bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
