@@ -42,10 +42,11 @@ GROWTH = 1.3
 CENTRES = 2
 PER_BIN = 8  # shingles to a bin of the counts that are compared
 LEAST_BINS = 64
-BINS = 256
+BINS = 1024  # linked sets differ in fewer than there are, unless they have over 6000 shingles
 PARITIES = [f"p{k}" for k in range(BINS // 64)]  # of the counts in these bins, 64 to a number
 BROADCAST_ROWS = 500_000
 BUFFER_BYTES = 1 << 20
+PARTS = 8
 RANGE_BYTES = 16 << 20  # of text; its hashes take about four times as much
 
 
@@ -169,6 +170,24 @@ def signatures(texts: list[bytes], percent: int = PERCENT, shingle: int = SHINGL
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def met(key: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that at least two nodes share, one of which looks for partners, as the lowest bit of its name tells."""
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    common = np.append(key[1:] == key[:-1], False)[:len(key)]
+    common[1:] |= common[:-1].copy()
+    key, name = key[common], name[order][common]
+    order = np.lexsort((-(name & 1), name & ~1, key))
+    key, name = key[order], name[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (name[1:] & ~1 != name[:-1] & ~1))[:len(key)]
+    key, name = key[new], name[new]
+    head = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    length = np.diff(np.append(head, len(key)))
+    useful = (length > 1) & (np.add.reduceat(name & 1, head) > 0) if len(head) else np.zeros(0, bool)
+    keep = np.repeat(useful, length)
+    return key[keep], name[keep]
+
+
 def _nodes(shingle: int):
     """Size and node of each text's set, how many of its shingles fall in each of some bins, and parities of such counts.
 
@@ -179,8 +198,10 @@ def _nodes(shingle: int):
             for first, some in words.slices(x.as_py() for x in batch["text"]):
                 value, text, _ = sets_of(some, shingle)
                 size, node = nodes_of(value, text, len(some))
-                odd = np.bincount(text * BINS + (value % BINS).astype(np.int64), minlength=len(some) * BINS) & 1
-                odd = np.packbits(odd.astype(np.uint8).reshape(-1, BINS), axis=1).view(np.int64)
+                odd = np.zeros(len(some) * len(PARITIES), np.uint64)
+                np.bitwise_xor.at(odd, text * len(PARITIES) + (value % BINS >> np.uint64(6)).astype(np.int64),
+                                  np.uint64(1) << (value & np.uint64(63)))
+                odd = odd.view(np.int64).reshape(-1, len(PARITIES))
                 width = 1 << np.ceil(np.log2(np.maximum(size / PER_BIN, LEAST_BINS))).astype(np.int64)
                 ends = np.cumsum(width)
                 at = (ends - width)[text] + (value & (width[text] - 1).astype(np.uint64)).astype(np.int64)
@@ -272,24 +293,15 @@ def groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> D
 
     def meet(table: pa.Table) -> pa.Table:
         """Hashes that at least two nodes share, one of which looks for partners."""
-        key = np.frombuffer(b"".join(x.as_py() for x in table["keys"]), np.uint32)
-        name = np.frombuffer(b"".join(x.as_py() for x in table["names"]), np.int64)
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        common = np.append(key[1:] == key[:-1], False)
-        common[1:] |= common[:-1].copy()
-        key, name = key[common], name[order][common]
-        order = np.lexsort((-(name & 1), name & ~1, key))
-        key, name = key[order], name[order]
-        new = np.append(True, (key[1:] != key[:-1]) | (name[1:] & ~1 != name[:-1] & ~1))[:len(key)]
-        key, name = key[new], name[new]
-        head = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
-        length = np.diff(np.append(head, len(key)))
-        useful = (length > 1) & (np.add.reduceat(name & 1, head) > 0) if len(head) else np.zeros(0, bool)
-        keep = np.repeat(useful, length)
-        full = key[keep].astype(np.int64) | table["_range"][0].as_py() << 32
-        return pa.Table.from_arrays([pa.array(full, pa.int64()), pa.array(name[keep] & ~1, pa.int64()),
-                                     pa.array((name[keep] & 1).astype(bool))], names=["hash", "node", "looks"])
+        keys, names = ([np.frombuffer(x.as_buffer(), kind) for x in table[c]] for c, kind in (("keys", np.uint32), ("names", np.int64)))
+        found = []
+        for part in range(PARTS):  # by the hash's highest bits, so that only a part is copied and sorted at a time
+            mine = [np.flatnonzero(k >> np.uint32(32 - PARTS.bit_length() + 1) == part) for k in keys]
+            found.append(met(*(np.concatenate([x[m] for x, m in zip(side, mine)]) for side in (keys, names))))
+        key, name = (np.concatenate(x) for x in zip(*found))
+        full = key.astype(np.int64) | table["_range"][0].as_py() << 32
+        return pa.Table.from_arrays([pa.array(full, pa.int64()), pa.array(name & ~1, pa.int64()),
+                                     pa.array((name & 1).astype(bool))], names=["hash", "node", "looks"])
 
     shared = (docs.select("text").mapInArrow(pack, "_range int, keys binary, names binary").groupBy("_range")
               .applyInArrow(meet, "hash bigint, node bigint, looks boolean").checkpoint())

@@ -374,6 +374,19 @@ def test_edits_match_dynamic_programming():
         assert leaks.edits(p, t, len(p))[0] == min(row)
 
 
+def test_parities_rule_out_texts_too_far_apart():
+    import pyarrow as pa
+    rng = random.Random(9)
+    texts = []
+    for _ in range(20):  # 400 shingles each, of which 50 differ; linked sets differ in 32 at most
+        text = prose(rng, 403)
+        texts += [" ".join(text), " ".join(text[:353] + prose(rng, 50))]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "_th": list(range(40)), "text": texts})
+    odd = np.array([[x for d in jaccard._nodes(4)(iter([batch])) for x in d[p].to_pylist()] for p in jaccard.PARITIES], np.int64)
+    apart = np.bitwise_count((odd[:, ::2] ^ odd[:, 1::2]).view(np.uint64)).sum(0)
+    assert (apart > 15 * 800 / 185).all() and (apart <= 100).all()
+
+
 def test_packing_round_trip():
     for n in (0, 1, 255, 256, 257, 3000):
         ids = np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64) * 2 + 1
